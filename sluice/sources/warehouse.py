@@ -167,6 +167,7 @@ class Warehouse:
 
     def append_stats(self, rows: DataFrame) -> str:
         """Append statistics rows under a folder of their own; returns the attempt id."""
+        self.require_root()
         attempt = uuid.uuid4().hex
         cols = RUN_STATS.fieldNames()
         month = F.date_format("window_start", "yyyyMM").cast("int").alias("window_month")
