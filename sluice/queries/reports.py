@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import windows
+from sluice.operators import components as C
 from sluice.operators import reports as R
 from sluice.operators import runlog as RL
 from sluice.operators import staging as S
@@ -189,6 +190,11 @@ def id_reuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.id_reuse_report(tables.load_ledger(spark, tables_dir))
 
 
+def relanded_batch_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches connected through shared payload hashes, grouped into components."""
+    return C.relanded_batch_groups(_raw(spark, tables_dir))
+
+
 def error_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.error_type_summary(_validated(spark, tables_dir).where(~F.col("ok")))
 
