@@ -105,9 +105,7 @@ def _error(kind: str, loc: str | Column) -> Column:
     return F.struct(F.lit(kind).alias("type"), loc_col.alias("loc"), F.lit(ERROR_MESSAGES[kind]).alias("msg"))
 
 
-def _field_error(variant: Column, field: Field) -> Column:
-    value = jsontext.member_variant(variant, field.name)
-    kind = jsontext.json_kind(value)
+def _field_error(value: Column, kind: Column, field: Field) -> Column:
     accepted = kind == VARIANT_KINDS[field.json_type]
     if field.nullable:
         accepted = accepted | (kind == "VOID")
@@ -126,19 +124,28 @@ def validate(df: DataFrame, contract: Contract = EVENTS_V1, data_col: str = "dat
     and ``extra_keys`` (sorted member names outside the contract; empty
     unless ``ok``).  ``ok`` is never null, so every row lands on exactly one
     side.
+
+    The payload is parsed once into a column of its own, each contract
+    member is looked up once, and only codegen-friendly array functions are
+    used, so the whole projection stays in generated code.
     """
     data = F.col(data_col)
-    variant = jsontext.parse_variant(data)
-    parse_ok = jsontext.strict_parse_ok(data, variant)
-    keys = jsontext.top_level_keys(data)
-    is_object = F.when(parse_ok, keys.isNotNull())
-    field_errors = F.array_compact(F.array(*[_field_error(variant, f) for f in contract.fields]))
+    n = len(contract.fields)
+    members = {f"_m{i}": jsontext.member_variant(F.col("_v"), f.name) for i, f in enumerate(contract.fields)}
+    kinds = {f"_k{i}": jsontext.json_kind(F.col(f"_m{i}")) for i in range(n)}
+    out = (df.withColumns({"_v": jsontext.parse_variant(data), "_keys": jsontext.top_level_keys(data),
+                           "_guard": jsontext.single_value_guard(data)})
+           .withColumns(members).withColumns(kinds))
+    parse_ok = F.col("_v").isNotNull() & F.col("_guard")
+    is_object = F.when(parse_ok, F.col("_keys").isNotNull())
+    field_errors = F.array_except(
+        F.array(*[_field_error(F.col(f"_m{i}"), F.col(f"_k{i}"), f) for i, f in enumerate(contract.fields)]),
+        F.array(F.lit(None).cast(ERROR_STRUCT)))
     errors = (F.when(~parse_ok, F.array(_error("json_parse_error", "")))
               .when(~is_object, F.array(_error("model_type", "")))
               .otherwise(field_errors))
-    extra = F.array_sort(F.array_except(keys, F.array(*[F.lit(n) for n in contract.names])))
-    out = df.withColumns({
-        "payload": F.when(parse_ok, variant),
+    out = out.withColumns({
+        "payload": F.when(parse_ok, F.col("_v")),
         "parse_ok": parse_ok,
         "is_object": is_object,
         "errors": errors,
@@ -146,7 +153,9 @@ def validate(df: DataFrame, contract: Contract = EVENTS_V1, data_col: str = "dat
     out = out.withColumns({"error_count": F.size("errors").cast("int")})
     out = out.withColumns({"ok": F.col("error_count") == 0})
     empty = F.array().cast(T.ArrayType(T.StringType()))
-    return out.withColumns({"extra_keys": F.when(F.col("ok"), F.coalesce(extra, empty)).otherwise(empty)})
+    extra = F.sort_array(F.array_except(F.col("_keys"), F.array(*[F.lit(n) for n in contract.names])))
+    out = out.withColumns({"extra_keys": F.when(F.col("ok"), F.coalesce(extra, empty)).otherwise(empty)})
+    return out.drop("_v", "_keys", "_guard", *members, *kinds)
 
 
 def errors_json(errors: Column | str = "errors") -> Column:

@@ -21,8 +21,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    Validating JSON is CPU-bound; a small table stored as one row group would
+    otherwise be parsed by one task.  A large table already arrives in many
+    splits and is returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_events")
+    """The landed envelopes, spread over the cores for validation."""
+    return spread(read_table(spark, tables_dir, "raw_events"))
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,4 +64,4 @@ def event_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "events")
+    return spread(read_table(spark, tables_dir, "events"))
