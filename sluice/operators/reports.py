@@ -253,7 +253,7 @@ def audit_window(validated: DataFrame, min_rows: int = 1, min_distinct_id_ratio:
                       null_ratio.alias("message_null_ratio"), passed.alias("passed"))
 
 
-def approx_distinct_ids_per_window(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ids_per_window(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Staged rows and a HyperLogLog++ estimate of distinct ids per window."""
     agg = staged.groupBy("job_run_id").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd).alias("est"))
