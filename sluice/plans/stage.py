@@ -140,22 +140,22 @@ class StagingJob:
         stats = {s.job_run_id: {"job_run_id": s.job_run_id, "window_start": s.window_start,
                                 "window_end": s.window_end, "rows_read": 0, "rows_written_staging": 0,
                                 "rows_quarantined": 0, "unexpected_columns": []} for s in specs}
-        scanned = validated = None
+        validated = None
         try:
             stage = "ensure_tables"
             self.warehouse.ensure_tables()
 
             stage = "read"
-            scanned = self._read(specs).persist(StorageLevel.MEMORY_AND_DISK)
+            # Rows per window from the pruned scan (only loaded_at is read).
+            rows = self._read(specs)
             read_counts = {r["job_run_id"]: r["n"] for r in
-                           scanned.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+                           rows.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
             for run_id, n in read_counts.items():
                 stats[run_id]["rows_read"] = int(n)
 
             stage = "validation"
-            validated = V.validate(scanned, self.contract).persist(StorageLevel.MEMORY_AND_DISK)
+            validated = V.validate(rows, self.contract).persist(StorageLevel.MEMORY_AND_DISK)
             stats = self._stats_rows(specs, validated)
-            scanned.unpersist()
 
             processed_at = self.clock()
             stage = "staging_write"
@@ -179,9 +179,8 @@ class StagingJob:
                 pass
             raise
         finally:
-            for df in (scanned, validated):
-                if df is not None:
-                    df.unpersist()
+            if validated is not None:
+                validated.unpersist()
         return [{**{k: s[k] for k in s}, "status": "success", "error_message": None} for s in stats.values()]
 
     def _replace(self, table: str, rows: DataFrame, specs: list[WindowSpec], empty: list[str], sort_by: str):

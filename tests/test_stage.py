@@ -139,7 +139,7 @@ def test_failed_write_records_label_and_reraises(spark, scratch, table, label):
 
 def test_read_failure_is_labelled(spark, scratch):
     raw = raw_frame(spark, window_rows(2, 0, W1150)).withColumn(
-        "data", F.when(F.col("batch_id").isNotNull(), F.raise_error(F.lit("unreadable"))).cast("string"))
+        "loaded_at", F.when(F.col("batch_id").isNotNull(), F.raise_error(F.lit("unreadable"))).cast("timestamp"))
     wh = Warehouse(spark, scratch)
     with pytest.raises(Exception, match="unreadable"):
         stage.StagingJob(spark, raw, wh).stage_window(W1150)
