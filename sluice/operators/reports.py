@@ -150,7 +150,13 @@ def unexpected_key_frequency(validated: DataFrame) -> DataFrame:
 
 
 def defect_profile_by_batch(validated: DataFrame) -> DataFrame:
-    """Known defect kinds per batch, repeats counted."""
+    """Known defect kinds per batch, repeats counted.
+
+    One pass: rows collapse to distinct payloads per batch (keeping their
+    count), then to ids per batch (an id carried by two or more distinct
+    payloads is repeated), then to batches.  Every step aggregates partially
+    on the map side.
+    """
     v = F.col("payload")
     obj = F.coalesce(F.col("is_object"), F.lit(False))
 
@@ -158,31 +164,27 @@ def defect_profile_by_batch(validated: DataFrame) -> DataFrame:
         return jsontext.member_variant(v, name).isNotNull()
 
     kind = {name: jsontext.json_kind(jsontext.member_variant(v, name)) for name in ("id", "message")}
+    flags = {
+        "parse_errors": ~F.col("parse_ok"),
+        "not_objects": F.col("parse_ok") & ~obj,
+        "null_message": obj & (kind["message"] == "VOID"),
+        "missing_event_ts": obj & ~has("event_ts"),
+        "renamed_event_type": obj & has("type") & ~has("event_type"),
+        "extra_user_id": obj & has("user_id"),
+    }
     rows = validated.select(
-        "batch_id", "data",
-        (~F.col("parse_ok")).alias("parse_error"),
-        (F.col("parse_ok") & ~obj).alias("not_object"),
-        (obj & (kind["message"] == "VOID")).alias("null_message"),
-        (obj & ~has("event_ts")).alias("missing_event_ts"),
-        (obj & has("type") & ~has("event_type")).alias("renamed_event_type"),
-        (obj & has("user_id")).alias("extra_user_id"),
-        F.when(obj & (kind["id"] == "BIGINT"), F.try_variant_get(v, "$.id", "bigint")).alias("int_id"),
-    )
-    # Ids carried by two or more distinct payloads of one batch.
-    shared = (rows.where(F.col("int_id").isNotNull())
-              .groupBy("batch_id", "int_id")
-              .agg(F.count_distinct("data").alias("payloads"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("payloads") >= 2)
-              .groupBy("batch_id").agg(F.sum("n").alias("repeated_ids")))
-    counts = rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(c).alias(c + "s" if c in ("parse_error", "not_object") else c) for c in
-          ("parse_error", "not_object", "null_message", "missing_event_ts", "renamed_event_type",
-           "extra_user_id")])
-    return counts.join(shared, "batch_id", "left").select(
-        "batch_id", "rows", "parse_errors", "not_objects", "null_message", "missing_event_ts",
-        "renamed_event_type", "extra_user_id",
-        F.coalesce(F.col("repeated_ids"), F.lit(0)).cast("bigint").alias("repeated_ids"))
+        "batch_id", "data", *[c.cast("int").alias(k) for k, c in flags.items()],
+        F.when(obj & (kind["id"] == "BIGINT"), F.try_variant_get(v, "$.id", "bigint")).alias("int_id"))
+    payloads = rows.groupBy("batch_id", "data").agg(
+        F.count(F.lit(1)).alias("n"), F.first("int_id").alias("int_id"),
+        *[F.first(k).alias(k) for k in flags])
+    ids = payloads.groupBy("batch_id", "int_id").agg(
+        F.count(F.lit(1)).alias("payloads"), F.sum("n").alias("n"),
+        *[F.sum(F.col(k) * F.col("n")).alias(k) for k in flags])
+    repeated = F.when(F.col("int_id").isNotNull() & (F.col("payloads") >= 2), F.col("n")).otherwise(0)
+    batches = ids.groupBy("batch_id").agg(
+        F.sum("n").alias("rows"), *[F.sum(k).alias(k) for k in flags], F.sum(repeated).alias("repeated_ids"))
+    return batches.select("batch_id", *[F.col(c).cast("bigint") for c in ["rows", *flags, "repeated_ids"]])
 
 
 # ------------------------------------------------------------ staged rows

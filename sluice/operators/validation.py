@@ -127,7 +127,7 @@ def validate(df: DataFrame, contract: Contract = EVENTS_V1, data_col: str = "dat
 
     The payload is parsed once into a column of its own, each contract
     member is looked up once, and only codegen-friendly array functions are
-    used, so the whole projection stays in generated code.
+    used, so the projection stays in generated code.
     """
     data = F.col(data_col)
     n = len(contract.fields)
@@ -144,18 +144,23 @@ def validate(df: DataFrame, contract: Contract = EVENTS_V1, data_col: str = "dat
     errors = (F.when(~parse_ok, F.array(_error("json_parse_error", "")))
               .when(~is_object, F.array(_error("model_type", "")))
               .otherwise(field_errors))
-    out = out.withColumns({
-        "payload": F.when(parse_ok, F.col("_v")),
-        "parse_ok": parse_ok,
-        "is_object": is_object,
-        "errors": errors,
-    })
-    out = out.withColumns({"error_count": F.size("errors").cast("int")})
-    out = out.withColumns({"ok": F.col("error_count") == 0})
+    out = out.withColumns({"_errors": errors})
+    ok = F.size("_errors") == 0
     empty = F.array().cast(T.ArrayType(T.StringType()))
     extra = F.sort_array(F.array_except(F.col("_keys"), F.array(*[F.lit(n) for n in contract.names])))
-    out = out.withColumns({"extra_keys": F.when(F.col("ok"), F.coalesce(extra, empty)).otherwise(empty)})
-    return out.drop("_v", "_keys", "_guard", *members, *kinds)
+    result = F.struct(
+        F.when(parse_ok, F.col("_v")).alias("payload"),
+        parse_ok.alias("parse_ok"),
+        is_object.alias("is_object"),
+        F.col("_errors").alias("errors"),
+        F.size("_errors").cast("int").alias("error_count"),
+        ok.alias("ok"),
+        F.when(ok, F.coalesce(extra, empty)).otherwise(empty).alias("extra_keys"),
+    )
+    # The result comes out of a one-row generator.  A later filter on ``ok``
+    # then stays above it instead of being pushed down with the whole
+    # validation inlined into the scan, so each payload is validated once.
+    return out.select(*df.columns, F.inline(F.array(result)))
 
 
 def errors_json(errors: Column | str = "errors") -> Column:

@@ -76,8 +76,7 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, **audit) ->
     rows = staged.join(F.broadcast(wanted), "job_run_id", "left_semi")
     wh.ensure_tables(("production",))
     wh.replace_partitions("production", rows, [], sort_by="id")
-    for run_id in promoted:
-        wh.drop_partition("staging", run_id)
+    wh.drop_partitions("staging", promoted)
     return promoted
 
 
@@ -88,8 +87,7 @@ def production_rows(wh: Warehouse, run_ids: list[str]) -> DataFrame:
 
 def drop_staged(wh: Warehouse, run_ids: list[str]) -> None:
     """Drop staged windows; windows already gone are ignored and production is untouched."""
-    for run_id in run_ids:
-        wh.drop_partition("staging", run_id)
+    wh.drop_partitions("staging", run_ids)
 
 
 def swap_partition(wh: Warehouse, table: str, run_id: str, rows: DataFrame, sort_by: str,
@@ -123,8 +121,8 @@ def expire_quarantine(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
     deleted, so it reports the state the decision was made on.
     """
     expiry = RL.quarantine_expiry(wh.read("quarantine"), windows.utc_instant(as_of), retention_days).checkpoint()
-    for r in expiry.where(F.col("expired")).select("job_run_id").collect():
-        wh.drop_partition("quarantine", r["job_run_id"])
+    expired = [r["job_run_id"] for r in expiry.where(F.col("expired")).select("job_run_id").collect()]
+    wh.drop_partitions("quarantine", expired)
     return expiry
 
 

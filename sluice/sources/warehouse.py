@@ -158,8 +158,15 @@ class Warehouse:
         (rows.select(*cols).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", sort_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("job_run_id").parquet(self.path(table)))
-        for run_id in empty_run_ids:
-            self.drop_partition(table, run_id)
+        self.drop_partitions(table, empty_run_ids)
+
+    def drop_partitions(self, table: str, run_ids: list[str]) -> list[str]:
+        """Delete the listed window partitions that exist (one listing, then one delete each)."""
+        present = set(self.window_partitions(table))
+        dropped = [r for r in run_ids if r in present]
+        for run_id in dropped:
+            self._delete_dir(self.partition_path(table, run_id))
+        return dropped
 
     def drop_partition(self, table: str, job_run_id: str) -> bool:
         """Delete one window partition; an absent partition is not an error."""
