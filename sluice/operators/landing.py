@@ -33,7 +33,7 @@ def global_rank(df: DataFrame, order: list[str | Column], rank_col: str = "rank"
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keyed = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = (keyed.repartitionByRange(n, *order_cols, F.col("_tie"))

@@ -278,3 +278,16 @@ def contract_outcome_diff(data_validated_a: DataFrame, data_validated_b: DataFra
     b = data_validated_b.select("data", F.col("ok").alias("ok_b"), V.error_types("errors").alias("error_types_b"))
     return a.join(b, "data").where(F.col("ok_a") != F.col("ok_b")).select(
         "data", "ok_a", "ok_b", "error_types_a", "error_types_b")
+
+
+def payload_size_profile(raw: DataFrame, large_bytes: int = 32_768) -> DataFrame:
+    """Per UTC day of load: stored rows, payload bytes (UTF-8), the largest payload and oversized rows.
+
+    Sizes partitions and spots payloads that approach storage or message limits.
+    """
+    size = F.octet_length("data")
+    return raw.groupBy(F.to_date("loaded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(size).cast("bigint").alias("total_bytes"),
+        F.max(size).cast("bigint").alias("max_bytes"),
+        F.count_if(size > large_bytes).alias("large_rows"))

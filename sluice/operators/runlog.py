@@ -164,3 +164,28 @@ def request_windows(requests: DataFrame) -> DataFrame:
     return agg.select(windows.run_id("window_start").alias("job_run_id"), "window_start",
                       windows.window_end("window_start").alias("window_end"),
                       F.col("request_count").cast("bigint"), "last_requested_at")
+
+
+def staging_freshness(run_log: DataFrame) -> DataFrame:
+    """How soon after each window closed a staging attempt first succeeded.
+
+    One row per window with at least one successful attempt: the window's
+    end, the completion of its first and latest successful attempts, the
+    delay from window end to the first success in seconds, and how many
+    attempts were created before that first success.  A row stored twice
+    counts once.
+    """
+    runs = run_log.dropDuplicates()
+    ok = F.col("status") == "success"
+    first_ok = runs.where(ok).groupBy("job_run_id").agg(
+        F.min(F.struct("created_at", "run_completed_at")).alias("_first"),
+        F.max("run_completed_at").alias("latest_success_at"),
+        F.max("window_end").alias("window_end"))
+    joined = runs.select("job_run_id", F.col("created_at").alias("_created")).join(first_ok, "job_run_id")
+    agg = joined.groupBy("job_run_id", "window_end", "_first", "latest_success_at").agg(
+        F.count_if(F.col("_created") < F.col("_first.created_at")).alias("attempts_before_success"))
+    first_at = F.col("_first.run_completed_at")
+    delay = (F.unix_micros(first_at) - F.unix_micros("window_end")) / F.lit(1_000_000.0)
+    return agg.select("job_run_id", "window_end", first_at.alias("first_success_at"), "latest_success_at",
+                      delay.alias("seconds_to_first_success"),
+                      F.col("attempts_before_success").cast("bigint"))

@@ -287,6 +287,16 @@ def quarantine_error_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RL.quarantine_error_fields(RL.latest_quarantine_rows(tables.quarantine_events(spark, tables_dir)))
 
 
+def staging_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from each window's end to its first successful staging."""
+    return RL.staging_freshness(_run_log(spark, tables_dir))
+
+
+def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily payload volume and size extremes of the landed rows."""
+    return R.payload_size_profile(_raw(spark, tables_dir))
+
+
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return RL.request_windows(tables.run_requests(spark, tables_dir))
