@@ -30,7 +30,7 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 def _job(spark: SparkSession, tables_dir: str, wh: Warehouse) -> stage.StagingJob:
-    return stage.StagingJob(spark, tables.raw_events(spark, tables_dir), wh)
+    return stage.StagingJob(spark, tables.spread(tables.raw_events(spark, tables_dir)), wh)
 
 
 def stage_window(spark: SparkSession, tables_dir: str,
@@ -77,21 +77,22 @@ def swap_partition(spark: SparkSession, tables_dir: str,
     """Restage one window's staging partition through a scratch location.
 
     The window is staged normally, then its accepted rows are written again
-    to a per-run folder and swapped in; readers see either the old or the new
-    partition.  Returns the partition's rows afterwards.
+    to a per-run folder and swapped in through the catalog; readers of the
+    catalog table see either the old or the new partition.  Returns the
+    partition's rows afterwards, read through the catalog table.
     """
     wh = new_warehouse(spark, "swap")
     job = _job(spark, tables_dir, wh)
     spec = stage.window_spec(window_start)
     job.stage_window(window_start)
     fresh = lifecycle.staged_rows_of_window(spark, tables.raw_events(spark, tables_dir), spec)
-    lifecycle.swap_partition(wh, "staging", spec.job_run_id, fresh, sort_by="id")
-    return wh.read_partition("staging", spec.job_run_id).select(*STAGED_COLUMNS)
+    name = lifecycle.swap_partition(wh, "staging", spec.job_run_id, fresh, sort_by="id")
+    return spark.table(name).where(F.col("job_run_id") == spec.job_run_id).select(*STAGED_COLUMNS)
 
 
 def _stage_everything(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
     """Stage every window that holds raw rows (the staging state promotion starts from)."""
-    raw = tables.raw_events(spark, tables_dir)
+    raw = tables.spread(tables.raw_events(spark, tables_dir))
     starts = lifecycle.window_starts_of(RL.window_row_counts(raw))
     stage.StagingJob(spark, raw, wh).run(stage.specs_from_frame(starts))
 

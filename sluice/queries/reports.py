@@ -32,7 +32,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, tables_dir: str, contract: V.Contract = V.EVENTS_V1) -> DataFrame:
-    return S.validated_envelopes(_raw(spark, tables_dir), contract)
+    """Every stored row validated; a scan in fewer splits than cores is spread first."""
+    return S.validated_envelopes(tables.spread(_raw(spark, tables_dir)), contract)
 
 
 def _distinct_payloads(spark: SparkSession, tables_dir: str, contract: V.Contract = V.EVENTS_V1) -> DataFrame:
