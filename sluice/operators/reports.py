@@ -71,9 +71,11 @@ def ledger_reconciliation(ledger: DataFrame, raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ledger_runs"),
         F.count_if(F.col("status") == "failed").alias("failed_runs"),
         F.sum("rows_requested").alias("rows_requested"))
+    # Distinct payloads are counted by their SHA-256 digest, so the shuffle
+    # carries 32-byte digests instead of the payload text.
     landed = raw.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_landed"),
-        F.count_distinct("data", "hashed_json").alias("distinct_landed"))
+        F.count_distinct(F.unhex(jsontext.content_hash("data")), "hashed_json").alias("distinct_landed"))
     joined = runs.join(landed, "batch_id", "full_outer")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -172,10 +174,13 @@ def defect_profile_by_batch(validated: DataFrame) -> DataFrame:
         "renamed_event_type": obj & has("type") & ~has("event_type"),
         "extra_user_id": obj & has("user_id"),
     }
+    # Payloads are told apart by their SHA-256 digest, so the shuffles carry
+    # 32-byte digests instead of the payload text.
     rows = validated.select(
-        "batch_id", "data", *[c.cast("int").alias(k) for k, c in flags.items()],
+        "batch_id", F.unhex(jsontext.content_hash("data")).alias("digest"),
+        *[c.cast("int").alias(k) for k, c in flags.items()],
         F.when(obj & (kind["id"] == "BIGINT"), F.try_variant_get(v, "$.id", "bigint")).alias("int_id"))
-    payloads = rows.groupBy("batch_id", "data").agg(
+    payloads = rows.groupBy("batch_id", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.first("int_id").alias("int_id"),
         *[F.first(k).alias(k) for k in flags])
     ids = payloads.groupBy("batch_id", "int_id").agg(
