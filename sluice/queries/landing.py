@@ -43,12 +43,14 @@ def sequential_ids(spark: SparkSession, tables_dir: str, start: int = 1000) -> D
 
 
 def id_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last id handed out by committed loads; zero without history."""
     use_utc(spark)
     return L.high_water_mark(tables.load_ledger(spark, tables_dir))
 
 
 def exact_count_sample(spark: SparkSession, tables_dir: str, k: int | str = 100,
                        salt: str = "seed-1") -> DataFrame:
+    """Exactly ``min(k, n)`` stored outbox rows, reproducibly for a salt."""
     return D.exact_count_sample(_outbox(spark, tables_dir), k, salt)
 
 
@@ -76,31 +78,37 @@ def _one_defect(spark, tables_dir, name, k, run_time) -> DataFrame:
 
 def defect_null_message(spark: SparkSession, tables_dir: str, k: int | str = 50,
                         run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized with ``message`` null on exactly ``k`` of them."""
     return _one_defect(spark, tables_dir, "null_message", k, run_time)
 
 
 def defect_duplicate_id(spark: SparkSession, tables_dir: str, k: int | str = 10,
                         run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized with exactly ``k`` of them carrying the first record's id."""
     return _one_defect(spark, tables_dir, "duplicate_id", k, run_time)
 
 
 def defect_extra_user_id(spark: SparkSession, tables_dir: str, k: int | str = 37,
                          run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized with an extra ``user_id`` member on exactly ``k`` of them."""
     return _one_defect(spark, tables_dir, "extra_user_id", k, run_time)
 
 
 def defect_missing_event_ts(spark: SparkSession, tables_dir: str, k: int | str = 23,
                             run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized without ``event_ts`` on exactly ``k`` of them."""
     return _one_defect(spark, tables_dir, "missing_event_ts", k, run_time)
 
 
 def defect_rename_event_type(spark: SparkSession, tables_dir: str, k: int | str = 29,
                              run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized with ``event_type`` renamed to ``type`` on exactly ``k``."""
     return _one_defect(spark, tables_dir, "rename_event_type", k, run_time)
 
 
 def defect_mix(spark: SparkSession, tables_dir: str, counts: dict | None = None,
                run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Outbox records serialized with all five defects at independent exact counts."""
     return _defected(spark, tables_dir, counts or DEFAULT_DEFECTS, run_time)
 
 

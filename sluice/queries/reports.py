@@ -153,40 +153,49 @@ def parse_event_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- landed data
 
 def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed batch: stored rows (repeats included) and earliest load time, in load order."""
     return R.batch_summary(_raw(spark, tables_dir))
 
 
 def raw_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` raw rows in (loaded_at, batch_id, hashed_json, data) order, for inspection."""
     return R.raw_preview(_raw(spark, tables_dir), n)
 
 
 def verify_content_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose stored hash is not the SHA-256 of their payload, with copy counts."""
     return R.verify_content_hash(_raw(spark, tables_dir))
 
 
 def retry_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows that occur more than once, the traces of retried insert chunks."""
     return R.retry_duplicate_rows(_raw(spark, tables_dir))
 
 
 def cross_batch_payload_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored hashes landed under two or more batches: re-landed data and shared junk."""
     return R.cross_batch_payload_repeats(_raw(spark, tables_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger runs against landed rows per batch, exposing partial failures and retried chunks."""
     use_utc(spark)
     return R.ledger_reconciliation(tables.load_ledger(spark, tables_dir), _raw(spark, tables_dir))
 
 
 def heaviest_windows(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` windows with the most stored rows and their share of all rows."""
     return R.heaviest_windows(_raw(spark, tables_dir), k)
 
 
 def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed loads whose commit came at or after their window closed."""
     use_utc(spark)
     return R.late_loads(tables.load_ledger(spark, tables_dir))
 
 
 def id_reuse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of load runs whose reserved id ranges overlap (a failed load's ids handed out again)."""
     use_utc(spark)
     return R.id_reuse_report(tables.load_ledger(spark, tables_dir))
 
@@ -197,14 +206,17 @@ def relanded_batch_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation errors of rejected stored rows, counted by window, error type and field."""
     return R.error_type_summary(_validated(spark, tables_dir).where(~F.col("ok")))
 
 
 def unexpected_key_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each extra key appears in accepted rows, in how many windows, and since when."""
     return R.unexpected_key_frequency(_validated(spark, tables_dir))
 
 
 def defect_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: parse errors, non-objects and the known defect kinds, repeats counted."""
     return R.defect_profile_by_batch(_validated(spark, tables_dir))
 
 
@@ -222,26 +234,32 @@ def daily_quality_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids staged more than once in a window, with their number of distinct payloads."""
     return R.duplicate_id_report(staged_rows(spark, tables_dir))
 
 
 def event_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of load: how far event time trails load time in staged rows."""
     return R.event_lag_profile(staged_rows(spark, tables_dir))
 
 
 def dedup_downstream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows without retry copies and with one row per id (the latest load wins)."""
     return R.dedup_downstream(staged_rows(spark, tables_dir))
 
 
 def audit_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset audit of each window's staged rows: count, distinct-id ratio, null ratio, pass flag."""
     return R.audit_window(_validated(spark, tables_dir))
 
 
 def approx_distinct_ids_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows and a sketch estimate of distinct ids per window."""
     return R.approx_distinct_ids_per_window(staged_rows(spark, tables_dir))
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 99th-percentile message length per event type in staged rows."""
     return R.approx_message_length_quantiles(staged_rows(spark, tables_dir))
 
 
@@ -253,22 +271,27 @@ def _run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of each window: its latest statistics row, whatever its status."""
     return RL.latest_run_stats(_run_log(spark, tables_dir))
 
 
 def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window: attempts, failures, first start, last write and current status."""
     return RL.run_history_summary(_run_log(spark, tables_dir))
 
 
 def failure_label_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed staging attempts per UTC day and stage label, with distinct windows."""
     return RL.failure_label_daily(_run_log(spark, tables_dir))
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: attempts and approximate p50, p90 and p99 of run latency."""
     return RL.approx_latency_percentiles(_run_log(spark, tables_dir))
 
 
 def stale_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that need restaging: never run, latest attempt failed, or rows changed since."""
     return RL.stale_windows(_run_log(spark, tables_dir), _raw(spark, tables_dir))
 
 
@@ -279,11 +302,13 @@ def publish_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest stored quarantine row per window and payload hash."""
     use_utc(spark)
     return RL.latest_quarantine_rows(tables.quarantine_events(spark, tables_dir))
 
 
 def quarantine_error_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored quarantine errors of the latest rows, by type and location."""
     use_utc(spark)
     return RL.quarantine_error_fields(RL.latest_quarantine_rows(tables.quarantine_events(spark, tables_dir)))
 
@@ -299,10 +324,12 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct aligned windows that valid orchestrator requests cover, with demand per window."""
     use_utc(spark)
     return RL.request_windows(tables.run_requests(spark, tables_dir))
 
 
 def invalid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orchestrator requests with a missing end, an empty range or bounds off the grid."""
     use_utc(spark)
     return RL.invalid_requests(tables.run_requests(spark, tables_dir))

@@ -24,12 +24,14 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-window counts of read, accepted and rejected rows over the landing stream."""
     root = scratch_root(spark, "stream-counts")
     ST.window_counts(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return ST.read_window_counts(spark, f"{root}/out")
 
 
 def stream_quarantine_alerts(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """Windows whose rejected share exceeds ``share``, as the landing stream fills them."""
     root = scratch_root(spark, "stream-alerts")
     ST.window_counts(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint",
                      alert_share=share).awaitTermination()
@@ -37,12 +39,14 @@ def stream_quarantine_alerts(spark: SparkSession, tables_dir: str, share: float
 
 
 def stream_dedup_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct landed row once from the stream, retried copies dropped."""
     root = scratch_root(spark, "stream-dedup")
     ST.dedup_envelopes(_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/out")
 
 
 def stream_stage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage windows continuously as envelopes arrive; returns the latest statistics per window."""
     wh = new_warehouse(spark, "stream-stage")
     raw = ST.envelope_table(spark, tables_dir, RAW_FILES)
     ST.stage_windows(_stream(spark, tables_dir), raw, wh, f"{wh.root}/_checkpoint").awaitTermination()
