@@ -24,9 +24,7 @@ from sluice.sources.warehouse import Warehouse
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """An empty warehouse of this run under the checkpoint folder."""
     use_utc(spark)
-    wh = Warehouse(spark, scratch_root(spark, label))
-    wh._mkdirs(wh.root)
-    return wh
+    return Warehouse.create(spark, scratch_root(spark, label))
 
 
 def _job(spark: SparkSession, tables_dir: str, wh: Warehouse) -> stage.StagingJob:

@@ -68,6 +68,13 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse whose root is created now, explicitly (for a new deployment or a scratch run)."""
+        wh = cls(spark, root)
+        wh._mkdirs(wh.root)
+        return wh
+
     # ------------------------------------------------------------ file system
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm

@@ -173,10 +173,8 @@ def test_backfill_equals_windows_one_by_one(spark, scratch, sf001):
     raw = tables.raw_events(spark, sf001)
     starts = [dt.datetime(2026, 3, 17, 1, 50, tzinfo=UTC) + dt.timedelta(minutes=10 * i) for i in range(4)]
     specs = [stage.window_spec(s) for s in starts]
-    together = Warehouse(spark, f"{scratch}/a")
-    together._mkdirs(together.root)
-    apart = Warehouse(spark, f"{scratch}/b")
-    apart._mkdirs(apart.root)
+    together = Warehouse.create(spark, f"{scratch}/a")
+    apart = Warehouse.create(spark, f"{scratch}/b")
     r_all = stage.StagingJob(spark, raw, together).run(specs)
     r_one = [stage.StagingJob(spark, raw, apart).stage_window(s) for s in reversed(starts)]
     assert sorted(r_all, key=lambda r: r["job_run_id"]) == sorted(r_one, key=lambda r: r["job_run_id"])

@@ -66,8 +66,7 @@ def test_dedup_survives_restart(spark, sf001, tmp_path):
 def test_stream_staging_equals_batch_staging(spark, sf001, tmp_path):
     landing = str(tmp_path / "l3")
     _split(spark, sf001, landing)
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh._mkdirs(wh.root)
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
     ckpt = str(tmp_path / "ckpt")
     watched = f"{landing}/watched"
 
