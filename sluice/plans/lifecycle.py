@@ -19,7 +19,7 @@ from sluice.operators import runlog as RL
 from sluice.operators import staging as S
 from sluice.operators import validation as V
 from sluice.sources.schemas import STAGED_COLUMNS, STAGING_TABLE
-from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse
+from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse, checked_run_id
 
 AUDIT_DEFAULTS = {"min_rows": 1, "min_distinct_id_ratio": 0.9, "max_message_null_ratio": 0.0}
 
@@ -100,6 +100,7 @@ def swap_partition(wh: Warehouse, table: str, run_id: str, rows: DataFrame, sort
     rows or the new ones.  Returns the catalog table name.
     """
     spark = wh.spark
+    run_id = checked_run_id(run_id)
     cols = [c for c in TABLE_SCHEMAS[table].fieldNames() if c != "job_run_id"]
     fresh_dir = f"{wh.root}/_swap/{table}/job_run_id={run_id}/{uuid.uuid4().hex}"
     rows.select(*cols).sortWithinPartitions(sort_by).write.mode("errorifexists").parquet(fresh_dir)

@@ -27,6 +27,7 @@ rows in place.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,16 @@ PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
 }
 
 
+RUN_ID_PATTERN = re.compile(r"^w\d{12}$")
+
+
+def checked_run_id(job_run_id: str) -> str:
+    """A window run id (``w`` + 12 digits); anything else is refused before touching storage."""
+    if not isinstance(job_run_id, str) or not RUN_ID_PATTERN.match(job_run_id):
+        raise ValueError(f"not a window run id: {job_run_id!r}")
+    return job_run_id
+
+
 class StorageRootMissing(FileNotFoundError):
     """The warehouse root does not exist; it is never created implicitly."""
 
@@ -104,7 +115,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def partition_path(self, table: str, job_run_id: str) -> str:
-        return f"{self.path(table)}/job_run_id={job_run_id}"
+        return f"{self.path(table)}/job_run_id={checked_run_id(job_run_id)}"
 
     def require_root(self) -> None:
         if not self.exists(self.root):
@@ -168,7 +179,14 @@ class Warehouse:
         self.drop_partitions(table, empty_run_ids)
 
     def drop_partitions(self, table: str, run_ids: list[str]) -> list[str]:
-        """Delete the listed window partitions that exist (one listing, then one delete each)."""
+        """Delete the listed window partitions that exist (one listing, then one delete each).
+
+        Only ``job_run_id=<run id>`` folders of this warehouse's window tables
+        are ever deleted; run ids are checked before any path is built.
+        """
+        if table not in WINDOW_TABLES:
+            raise ValueError(f"{table} is not a window-partitioned table")
+        run_ids = [checked_run_id(r) for r in run_ids]
         present = set(self.window_partitions(table))
         dropped = [r for r in run_ids if r in present]
         for run_id in dropped:
@@ -177,7 +195,7 @@ class Warehouse:
 
     def drop_partition(self, table: str, job_run_id: str) -> bool:
         """Delete one window partition; an absent partition is not an error."""
-        return self._delete_dir(self.partition_path(table, job_run_id))
+        return bool(self.drop_partitions(table, [job_run_id]))
 
     def append_stats(self, rows: DataFrame) -> str:
         """Append statistics rows under a folder of their own; returns the attempt id."""

@@ -19,7 +19,7 @@ from sluice.sources import tables
 from sluice.sources.schemas import QUARANTINE_TABLE
 from sluice.sources.warehouse import Warehouse
 
-import reference_impl as ref
+import python_oracle as ref
 
 UTC = dt.timezone.utc
 

@@ -13,7 +13,7 @@ import pytest
 from sluice.queries import reports
 from sluice.sources import tables
 
-import reference_impl as ref
+import python_oracle as ref
 
 UTC = dt.timezone.utc
 FOLDERS = ["sf0.01", "odd"]

@@ -9,7 +9,7 @@ from sluice.operators import validation as V
 from sluice.queries import reports
 from sluice.sources import tables
 
-import reference_impl as ref
+import python_oracle as ref
 
 # Payloads made up for the test, covering the parser's and the contract's edges.
 EDGE_PAYLOADS = [
