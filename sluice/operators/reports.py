@@ -111,15 +111,22 @@ def late_loads(ledger: DataFrame) -> DataFrame:
                     "committed_at", lateness.alias("lateness_seconds")))
 
 
-def id_reuse_report(ledger: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+def id_reuse_report(ledger: DataFrame, bucket_size: int | None = None) -> DataFrame:
     """Pairs of load runs whose reserved id ranges overlap.
 
-    A range join: each run is listed under every id bucket its range touches,
-    runs meet only within shared buckets, and a pair is kept only in the
-    bucket that holds the start of its overlap, so each pair appears once.
+    A range join: the id line is cut into buckets about as long as a typical
+    range (the median length, unless ``bucket_size`` is given), each run is
+    listed under the buckets its range touches, runs meet only within shared
+    buckets, and a pair is kept only in the bucket that holds the start of its
+    overlap, so each pair appears once.  With buckets sized to the ranges, a
+    bucket holds a handful of runs, so candidate pairs stay close to the true
+    overlaps.
     """
     runs = ledger.select("load_id", "status", "first_id", "last_id").where(
         F.col("first_id") <= F.col("last_id"))
+    if bucket_size is None:
+        median = runs.agg(F.percentile_approx(F.col("last_id") - F.col("first_id") + 1, 0.5)).collect()[0][0]
+        bucket_size = max(1, int(median or 1))
     bucket = F.explode(F.sequence(F.floor(F.col("first_id") / bucket_size),
                                   F.floor(F.col("last_id") / bucket_size))).alias("bucket")
     a = runs.select(*[F.col(c).alias(f"{c}_a") for c in runs.columns], bucket)
