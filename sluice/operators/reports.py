@@ -87,18 +87,18 @@ def ledger_reconciliation(ledger: DataFrame, raw: DataFrame) -> DataFrame:
 def heaviest_windows(raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` windows with the most stored rows, with their share of all rows.
 
-    The ranking runs over one row per window, never over raw rows.
+    The total row count is one number computed first (a metadata-light
+    count); the ranking is a top-k over one row per window, merged from
+    per-partition top-k lists, so no task sees all windows.
     """
+    total = raw.count()
     per_window = raw.groupBy(windows.window_run_id("loaded_at").alias("job_run_id")).agg(
         F.count(F.lit(1)).alias("rows_read"))
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.desc("rows_read"), F.asc("job_run_id"))
-    ranked = per_window.select(
-        "job_run_id", "rows_read",
-        (F.col("rows_read") / F.sum("rows_read").over(everything)).alias("share"),
-        F.row_number().over(order).alias("rank"))
-    return ranked.where(F.col("rank") <= k).select(
-        "job_run_id", F.col("rows_read").cast("bigint"), "share", F.col("rank").cast("int"))
+    top = per_window.orderBy(F.desc("rows_read"), F.asc("job_run_id")).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows_read"), F.asc("job_run_id"))))
+    return ranked.select("job_run_id", F.col("rows_read").cast("bigint"),
+                         (F.col("rows_read") / F.lit(float(total) if total else None)).alias("share"),
+                         F.col("rank").cast("int"))
 
 
 def late_loads(ledger: DataFrame) -> DataFrame:
