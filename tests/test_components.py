@@ -43,7 +43,7 @@ def _spark_groups(spark, raw):
 
 
 def test_long_chain_and_hub(spark):
-    # A chain b00-b01-...-b30 through hashes h_i, plus a hub hash shared by c0..c9, plus a loner.
+    # Batches and hashes made up for the test: a chain b00-b01-...-b30 through hashes h_i, plus a hub hash shared by c0..c9, plus a loner.
     rows = []
     for i in range(30):
         rows += [(f"b{i:02d}", f"h{i}"), (f"b{i + 1:02d}", f"h{i}")]

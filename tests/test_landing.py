@@ -92,6 +92,7 @@ def test_sequential_ids_keep_repeated_deliveries(spark, odd):
 
 
 def _records(spark, n):
+    """Records made up for the test."""
     return spark.range(1, n + 1).select(
         F.col("id"), F.lit("event_one").alias("event_type"), F.lit("2026-01-01T12:00:00+00:00").alias("event_ts"),
         F.concat(F.lit("m"), F.col("id").cast("string")).alias("message"))

@@ -19,6 +19,7 @@ W1150 = dt.datetime(2026, 6, 5, 11, 50, tzinfo=UTC)
 W1220 = dt.datetime(2026, 6, 5, 12, 20, tzinfo=UTC)
 
 
+# Records and envelopes below are made up for the test.
 def record(i, **over):
     rec = {"id": i, "event_type": "event_one", "event_ts": "2026-06-05T11:50:00+00:00", "message": f"hello {i}"}
     rec.update(over)
