@@ -303,3 +303,21 @@ def payload_size_profile(raw: DataFrame, large_bytes: int = 32_768) -> DataFrame
         F.sum(size).cast("bigint").alias("total_bytes"),
         F.max(size).cast("bigint").alias("max_bytes"),
         F.count_if(size > large_bytes).alias("large_rows"))
+
+
+def late_rows_by_window(raw: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per window: stored rows that came from loads committed after the window closed.
+
+    Such rows may have been missed by the window's staging run.  Rows are
+    first reduced to counts per (window, batch); only those small counts meet
+    the late loads of the ledger.
+    """
+    per_batch = raw.groupBy(windows.window_run_id("loaded_at").alias("job_run_id"), "batch_id").agg(
+        F.count(F.lit(1)).alias("rows"))
+    late = late_loads(ledger).groupBy("batch_id", "job_run_id").agg(
+        F.count(F.lit(1)).alias("loads"), F.max("lateness_seconds").alias("lateness"))
+    joined = per_batch.join(late, ["batch_id", "job_run_id"])
+    return joined.groupBy("job_run_id").agg(
+        F.sum("rows").cast("bigint").alias("late_rows"),
+        F.sum("loads").cast("bigint").alias("late_loads"),
+        F.max("lateness").alias("max_lateness_seconds"))

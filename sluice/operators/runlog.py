@@ -189,3 +189,15 @@ def staging_freshness(run_log: DataFrame) -> DataFrame:
     return agg.select("job_run_id", "window_end", first_at.alias("first_success_at"), "latest_success_at",
                       delay.alias("seconds_to_first_success"),
                       F.col("attempts_before_success").cast("bigint"))
+
+
+def redrive_candidates(latest_rows: DataFrame, validated_under_new: DataFrame) -> DataFrame:
+    """Per quarantine window: envelopes that a corrected contract would now accept.
+
+    ``latest_rows`` are the latest quarantine rows per (window, hash);
+    ``validated_under_new`` is the same rows validated under the new contract.
+    """
+    return validated_under_new.groupBy("job_run_id").agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.count_if(F.col("ok")).alias("would_stage"),
+        F.count_if(~F.col("ok")).alias("still_rejected"))

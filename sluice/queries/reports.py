@@ -323,6 +323,22 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.payload_size_profile(_raw(spark, tables_dir))
 
 
+def late_rows_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window: stored rows from loads committed after the window closed."""
+    use_utc(spark)
+    return R.late_rows_by_window(_raw(spark, tables_dir), tables.load_ledger(spark, tables_dir))
+
+
+def redrive_candidates(spark: SparkSession, tables_dir: str, contract_id: str = "events_v2") -> DataFrame:
+    """Per quarantine window: latest envelopes that the corrected contract would accept."""
+    use_utc(spark)
+    latest = RL.latest_quarantine_rows(tables.quarantine_events(spark, tables_dir))
+    contract = V.contract_from_table(tables.event_contracts(spark, tables_dir), contract_id)
+    validated = V.validate(latest.select("job_run_id", "hashed_json", "data"), contract)
+    return RL.redrive_candidates(latest, validated).select(
+        "job_run_id", *[F.col(c).cast("bigint").alias(c) for c in ("envelopes", "would_stage", "still_rejected")])
+
+
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct aligned windows that valid orchestrator requests cover, with demand per window."""
     use_utc(spark)

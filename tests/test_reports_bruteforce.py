@@ -316,3 +316,22 @@ def test_id_reuse_report_matches_all_pairs(spark, bucket):
             if i < j and fa <= la and fb <= lb and fa <= lb and fb <= la:
                 want[(i, j)] = (max(fa, fb), min(la, lb))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_redrive_candidates(spark, data_root, folder):
+    q = tables.quarantine_events(spark, f"{data_root}/{folder}").collect()
+    latest = {}
+    for r in q:
+        key = (r["job_run_id"], r["hashed_json"])
+        if key not in latest or r["quarantined_at"] > latest[key]["quarantined_at"]:
+            latest[key] = r
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for (run_id, _), r in latest.items():
+        ok = ref.validate(r["data"], ref.EVENTS_V2)[0]
+        w = want[run_id]
+        w[0] += 1
+        w[1 if ok else 2] += 1
+    got = {r["job_run_id"]: [r["envelopes"], r["would_stage"], r["still_rejected"]]
+           for r in reports.redrive_candidates(spark, f"{data_root}/{folder}").collect()}
+    assert got == dict(want)
