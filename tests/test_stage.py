@@ -234,3 +234,25 @@ def test_swap_partition_replaces_rows_through_the_catalog(spark, scratch):
     fresh = wh.read("staging").where(F.col("id") <= 2)
     name = lifecycle.swap_partition(wh, "staging", "w202606051150", fresh, "id")
     assert spark.table(name).where(F.col("job_run_id") == "w202606051150").count() == 2
+
+
+def test_windows_staged_side_by_side_lose_nothing(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+    starts = [W1150 + dt.timedelta(minutes=10 * i) for i in range(6)]
+    rows = []
+    for i, s in enumerate(starts):
+        rows += window_rows(20 + i, 2, s, batch=f"batch-{i}")
+    raw = raw_frame(spark, rows)
+    wh = Warehouse(spark, scratch)
+    wh.ensure_tables()
+
+    def run(start):
+        return stage.StagingJob(spark, raw, wh).stage_window(start)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(run, starts))
+    assert [r["rows_written_staging"] for r in results] == [20 + i for i in range(6)]
+    counts = {r["job_run_id"]: r["count"] for r in wh.read("staging").groupBy("job_run_id").count().collect()}
+    assert counts == {stage.window_spec(s).job_run_id: 20 + i for i, s in enumerate(starts)}
+    assert wh.read("quarantine").count() == 6 * 2
+    assert wh.read("run_stats").count() == 6
