@@ -1,10 +1,11 @@
 """Landing a batch: reserve ids in the ledger, append envelopes, record the load.
 
 The ledger is the id sequence: the next load's ids start after the greatest
-``last_id`` of committed runs.  A run first writes its reservation (status
+``last_id`` of committed runs.  A run first appends its reservation (status
 ``reserved``), then appends its envelopes to its own folder of the raw
-table, then rewrites its ledger entry as ``committed`` with the commit time,
-or as ``failed`` if the append raised.  A failed run never moves the mark,
+table, then appends its final entry, ``committed`` with the commit time, or
+``failed`` if the append raised; the final entry supersedes the
+reservation.  A failed run never moves the mark,
 so the next run hands its ids out again.  Runs are expected to come from one
 loader at a time, as with the single id sequence they share.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import defects as D
 from sluice.operators import landing as L
-from sluice.sources.schemas import LOAD_LEDGER
+from sluice.sources.schemas import ENVELOPE_COLUMNS, LOAD_LEDGER
 from sluice.sources.warehouse import Warehouse
 
 DEFAULT_CHUNK_ROWS = 50_000
@@ -31,8 +32,8 @@ def _ledger_row(spark: SparkSession, **values) -> DataFrame:
 
 
 def next_load(wh: Warehouse) -> tuple[int, int]:
-    """(high-water mark, next load id) from the warehouse ledger."""
-    ledger = wh.read("load_ledger")
+    """(high-water mark, next load id) from the warehouse ledger's current state."""
+    ledger = wh.ledger_state()
     row = ledger.agg(
         F.coalesce(F.max(F.when(F.col("status") == "committed", F.col("last_id"))), F.lit(0)).alias("mark"),
         F.coalesce(F.max("load_id"), F.lit(0)).alias("last_load")).collect()[0]
@@ -51,7 +52,7 @@ def land_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame, batch_id:
     n = records.count()
     common = dict(load_id=load_id, batch_id=batch_id, first_id=mark + 1, last_id=mark + n, rows_requested=n,
                   chunk_size=chunk_rows, loaded_at=loaded_at, attempts=1, loader_host=socket.gethostname())
-    wh.write_ledger_row(_ledger_row(spark, **common, status="reserved"), load_id)
+    wh.write_ledger_rows(_ledger_row(spark, **common, status="reserved"))
     if defect_counts:
         serialized = D.inject_defects(records, defect_counts, salt=salt, start_id=mark, n=n).select("id", "data")
     else:
@@ -61,11 +62,12 @@ def land_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame, batch_id:
     try:
         wh.append_raw_batch(envelopes, batch_id, month, chunk_rows)
     except Exception:
-        wh.write_ledger_row(_ledger_row(spark, **common, status="failed"), load_id)
+        wh.write_ledger_rows(_ledger_row(spark, **common, status="failed"))
         raise
     committed = dt.datetime.now(dt.timezone.utc)
-    wh.write_ledger_row(_ledger_row(spark, **common, status="committed", committed_at=committed), load_id)
-    return wh.read("raw_events").where(F.col("batch_id") == batch_id)
+    wh.write_ledger_rows(_ledger_row(spark, **common, status="committed", committed_at=committed))
+    landed = wh.read("raw_events", keep_partition_columns=True).where(F.col("load") == batch_id)
+    return landed.select(*ENVELOPE_COLUMNS)
 
 
 def append_envelopes(wh: Warehouse, envelopes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> int:

@@ -116,7 +116,7 @@ def land_outbox_batch(spark: SparkSession, tables_dir: str, batch_id: str | None
                       loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Land the outbox as one batch after the ledger's mark, into a fresh warehouse."""
     wh = new_warehouse(spark, "land")
-    wh.import_ledger(tables.load_ledger(spark, tables_dir))
+    wh.write_ledger_rows(tables.load_ledger(spark, tables_dir))
     bid = batch_id or L.default_batch_id(loaded_at)
     return land.land_outbox(spark, wh, _outbox(spark, tables_dir), bid, loaded_at)
 
@@ -125,7 +125,7 @@ def land_with_defects(spark: SparkSession, tables_dir: str, counts: dict | None
                       batch_id: str | None = None, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """As land_outbox_batch, with exact counts of the five defects."""
     wh = new_warehouse(spark, "land-defects")
-    wh.import_ledger(tables.load_ledger(spark, tables_dir))
+    wh.write_ledger_rows(tables.load_ledger(spark, tables_dir))
     bid = batch_id or L.default_batch_id(loaded_at, "defects")
     return land.land_outbox(spark, wh, _outbox(spark, tables_dir), bid, loaded_at,
                             defect_counts=counts or DEFAULT_DEFECTS)

@@ -7,14 +7,14 @@ under it:
 =================  ==========================================  ==============
 table              layout                                      write mode
 =================  ==========================================  ==============
-raw_events         ``load_month=<yyyyMM>/batch_id=<B>/``       append, one
+raw_events         ``load=<L>/load_month=<yyyyMM>/``           append, one
                                                                folder per load
 staging            ``job_run_id=<J>/``                         replace window
 quarantine         ``job_run_id=<J>/``                         replace window
 production         ``job_run_id=<J>/``                         replace window
 run_stats          ``attempt=<uuid>/window_month=<yyyyMM>/``   append
-load_ledger        ``load_id=<L>/``                            one folder per
-                                                               load run
+load_ledger        ``entry=<uuid>/``                           append, latest
+                                                               state per load
 =================  ==========================================  ==============
 
 Every write goes to a folder of its own (a window's partition, a load's
@@ -49,12 +49,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 # Folder-level partition columns of each table, outermost first.
 PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
-    "raw_events": [("load_month", T.IntegerType()), ("batch_id", T.StringType())],
+    "raw_events": [("load", T.StringType()), ("load_month", T.IntegerType())],
     "staging": [("job_run_id", T.StringType())],
     "quarantine": [("job_run_id", T.StringType())],
     "production": [("job_run_id", T.StringType())],
     "run_stats": [("attempt", T.StringType()), ("window_month", T.IntegerType())],
-    "load_ledger": [("load_id", T.LongType())],
+    "load_ledger": [("entry", T.StringType())],
 }
 
 
@@ -207,35 +207,49 @@ class Warehouse:
          .partitionBy("window_month").parquet(f"{self.path('run_stats')}/attempt={attempt}"))
         return attempt
 
-    def append_raw(self, envelopes: DataFrame, chunk_rows: int) -> None:
-        """Append envelopes, each load under its own folder, files of at most ``chunk_rows``."""
+    def append_raw(self, envelopes: DataFrame, chunk_rows: int, load: str | None = None) -> str:
+        """Append envelopes under a folder of their own, files of at most ``chunk_rows``.
+
+        The folder is ``load=<load>`` (a new id when not given), split by load
+        month inside, so simultaneous appends never share an output folder.
+        Returns the load folder's key.
+        """
         if chunk_rows <= 0:
             raise ValueError("chunk size must be positive")
+        self.require_root()
+        key = load or f"append-{uuid.uuid4().hex}"
         month = F.date_format("loaded_at", "yyyyMM").cast("int").alias("load_month")
         (envelopes.select(*ENVELOPE.fieldNames(), month)
-         .hint("rebalance", "load_month", "batch_id").sortWithinPartitions("loaded_at", "batch_id")
+         .hint("rebalance", "load_month").sortWithinPartitions("loaded_at", "batch_id")
          .write.mode("append").option("maxRecordsPerFile", chunk_rows)
-         .partitionBy("load_month", "batch_id").parquet(self.path("raw_events")))
+         .partitionBy("load_month").parquet(f"{self.path('raw_events')}/load={key}"))
+        return key
 
     def append_raw_batch(self, envelopes: DataFrame, batch_id: str, load_month: int, chunk_rows: int) -> None:
         """Append one load's envelopes into that load's own folder."""
         if chunk_rows <= 0:
             raise ValueError("chunk size must be positive")
-        target = f"{self.path('raw_events')}/load_month={load_month}/batch_id={batch_id}"
-        (envelopes.select("data", "hashed_json", "loaded_at")
+        target = f"{self.path('raw_events')}/load={batch_id}/load_month={load_month}"
+        (envelopes.select(*ENVELOPE.fieldNames())
          .write.mode("append").option("maxRecordsPerFile", chunk_rows).parquet(target))
 
-    def write_ledger_row(self, row: DataFrame, load_id: int) -> None:
-        """Write (or rewrite) the ledger entry of one load run."""
-        cols = [c for c in LOAD_LEDGER.fieldNames() if c != "load_id"]
-        row.select(*cols).coalesce(1).write.mode("overwrite").parquet(f"{self.path('load_ledger')}/load_id={load_id}")
+    def write_ledger_rows(self, rows: DataFrame) -> None:
+        """Append ledger entries (a reservation, a final state or an import) as one new entry folder."""
+        self.require_root()
+        (rows.select(*LOAD_LEDGER.fieldNames()).coalesce(1)
+         .write.mode("append").parquet(f"{self.path('load_ledger')}/entry={uuid.uuid4().hex}"))
+
+    def ledger_state(self) -> DataFrame:
+        """The current entry of every load run: a final status wins over its reservation."""
+        entries = self.read("load_ledger")
+        final = (F.col("status") != "reserved").cast("int")
+        rest = [c for c in LOAD_LEDGER.fieldNames() if c != "load_id"]
+        best = entries.groupBy("load_id").agg(F.max(F.struct(final.alias("_final"), *rest)).alias("_b"))
+        return best.select(*[F.col("load_id") if c == "load_id" else F.col(f"_b.{c}").alias(c)
+                             for c in LOAD_LEDGER.fieldNames()])
 
     def import_table(self, table: str, rows: DataFrame) -> None:
         """Load existing rows into a window-partitioned table in one job."""
         cols = TABLE_SCHEMAS[table].fieldNames()
         (rows.select(*cols).hint("rebalance", "job_run_id")
          .write.mode("append").partitionBy("job_run_id").parquet(self.path(table)))
-
-    def import_ledger(self, ledger: DataFrame) -> None:
-        (ledger.select(*LOAD_LEDGER.fieldNames()).hint("rebalance", "load_id")
-         .write.mode("append").partitionBy("load_id").parquet(self.path("load_ledger")))

@@ -72,7 +72,7 @@ def test_land_with_defects_counts(spark, scratch, sf001):
     ids = collections.Counter(p["id"] for p in parsed)
     assert ids[1] == 11 and len(ids) == n - 10
     assert all(hashlib.sha256(r["data"].encode()).hexdigest() == r["hashed_json"] for r in rows)
-    ledger = wh.read("load_ledger").collect()
+    ledger = wh.ledger_state().collect()
     assert ledger[0]["status"] == "committed" and ledger[0]["last_id"] == n
 
 

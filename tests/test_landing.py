@@ -171,7 +171,7 @@ def test_two_landings_continue_the_sequence(spark, sf001, scratch):
     ids1 = sorted(json.loads(r["data"])["id"] for r in first.collect())
     ids2 = sorted(json.loads(r["data"])["id"] for r in second.collect())
     assert ids1 == list(range(1, n + 1)) and ids2 == list(range(n + 1, 2 * n + 1))
-    ledger = wh.read("load_ledger").orderBy("load_id").collect()
+    ledger = wh.ledger_state().orderBy("load_id").collect()
     assert [r["status"] for r in ledger] == ["committed", "committed"]
     assert ledger[1]["last_id"] == 2 * n
     for r in first.collect():
@@ -182,3 +182,21 @@ def test_landing_rejects_bad_chunk_size(spark, scratch):
     with pytest.raises(ValueError):
         land.land_outbox(spark, Warehouse(spark, scratch), None, "a" * 32, dt.datetime(2026, 4, 1, tzinfo=UTC),
                          chunk_rows=0)
+
+
+def test_failed_landing_keeps_the_mark(spark, sf001, scratch):
+    wh = Warehouse(spark, scratch)
+    outbox = tables.outbox(spark, sf001)
+
+    class Refusing(Warehouse):
+        def append_raw_batch(self, *args, **kwargs):
+            raise OSError("append refused")
+
+    refusing = Refusing(spark, scratch)
+    with pytest.raises(OSError):
+        land.land_outbox(spark, refusing, outbox, "d" * 32, dt.datetime(2026, 4, 1, tzinfo=UTC))
+    state = wh.ledger_state().collect()
+    assert [r["status"] for r in state] == ["failed"]
+    assert land.next_load(wh) == (0, 2)
+    rows = land.land_outbox(spark, wh, outbox, "e" * 32, dt.datetime(2026, 4, 1, 1, tzinfo=UTC)).collect()
+    assert min(json.loads(r["data"])["id"] for r in rows) == 1
