@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import socket
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ from sluice.sources.warehouse import Warehouse
 DEFAULT_CHUNK_ROWS = 50_000
 
 
+@dataclass(frozen=True)
+class LandedBatch:
+    """What a landing wrote: its ledger entry, the rows written and the envelopes, read back."""
+
+    load_id: int
+    batch_id: str
+    first_id: int
+    last_id: int
+    rows_written: int
+    envelopes: DataFrame
+
+
 def _ledger_row(spark: SparkSession, **values) -> DataFrame:
     row = tuple(values.get(f.name) for f in LOAD_LEDGER.fields)
     return spark.createDataFrame([row], LOAD_LEDGER)
@@ -42,8 +55,8 @@ def next_load(wh: Warehouse) -> tuple[int, int]:
 
 def land_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame, batch_id: str, loaded_at: dt.datetime,
                 defect_counts: dict[str, int | str] | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                salt: str = "defects") -> DataFrame:
-    """Land distinct outbox rows as one batch; returns the landed envelopes read back."""
+                salt: str = "defects") -> LandedBatch:
+    """Land distinct outbox rows as one batch; returns the ledger range, row count and envelopes."""
     if chunk_rows <= 0:
         raise ValueError("chunk size must be positive")
     wh.require_root()
@@ -67,7 +80,7 @@ def land_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame, batch_id:
     committed = dt.datetime.now(dt.timezone.utc)
     wh.write_ledger_rows(_ledger_row(spark, **common, status="committed", committed_at=committed))
     landed = wh.read("raw_events", keep_partition_columns=True).where(F.col("load") == batch_id)
-    return landed.select(*ENVELOPE_COLUMNS)
+    return LandedBatch(load_id, batch_id, mark + 1, mark + n, n, landed.select(*ENVELOPE_COLUMNS))
 
 
 def append_envelopes(wh: Warehouse, envelopes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> int:

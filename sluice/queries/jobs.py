@@ -8,6 +8,7 @@ cluster), then returns what the job produced, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from sluice.sources import tables
 from sluice.sources.schemas import RUN_RESULT_COLUMNS, STAGED_COLUMNS
 from sluice.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     """An empty warehouse of this run under the checkpoint folder."""
@@ -42,7 +45,11 @@ def stage_window(spark: SparkSession, tables_dir: str,
 def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every window the orchestrator's valid requests ask for, once each."""
     wh = new_warehouse(spark, "backfill")
-    requested = RL.request_windows(tables.run_requests(spark, tables_dir))
+    requests = tables.run_requests(spark, tables_dir)
+    rejected = RL.invalid_requests(requests).groupBy("reason").count().collect()
+    for r in rejected:
+        log.warning("backfill: %d requests rejected as %s and not staged", r["count"], r["reason"])
+    requested = RL.request_windows(requests)
     specs = stage.specs_from_frame(requested)
     results = _job(spark, tables_dir, wh).run(specs)
     return stage.results_frame(spark, results)

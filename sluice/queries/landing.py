@@ -118,7 +118,7 @@ def land_outbox_batch(spark: SparkSession, tables_dir: str, batch_id: str | None
     wh = new_warehouse(spark, "land")
     wh.write_ledger_rows(tables.load_ledger(spark, tables_dir))
     bid = batch_id or L.default_batch_id(loaded_at)
-    return land.land_outbox(spark, wh, _outbox(spark, tables_dir), bid, loaded_at)
+    return land.land_outbox(spark, wh, _outbox(spark, tables_dir), bid, loaded_at).envelopes
 
 
 def land_with_defects(spark: SparkSession, tables_dir: str, counts: dict | None = None,
@@ -128,7 +128,7 @@ def land_with_defects(spark: SparkSession, tables_dir: str, counts: dict | None
     wh.write_ledger_rows(tables.load_ledger(spark, tables_dir))
     bid = batch_id or L.default_batch_id(loaded_at, "defects")
     return land.land_outbox(spark, wh, _outbox(spark, tables_dir), bid, loaded_at,
-                            defect_counts=counts or DEFAULT_DEFECTS)
+                            defect_counts=counts or DEFAULT_DEFECTS).envelopes
 
 
 def append_raw(spark: SparkSession, tables_dir: str, chunk_rows: int = land.DEFAULT_CHUNK_ROWS) -> DataFrame:

@@ -62,7 +62,7 @@ def test_land_with_defects_counts(spark, scratch, sf001):
     counts = {"null_message": 50, "duplicate_id": 10, "extra_user_id": 37, "missing_event_ts": 23,
               "rename_event_type": "ALL"}
     rows = land.land_outbox(spark, wh, outbox, "c" * 32, dt.datetime(2026, 4, 1, tzinfo=UTC),
-                            defect_counts=counts).collect()
+                            defect_counts=counts).envelopes.collect()
     parsed = [json.loads(r["data"]) for r in rows]
     assert len(parsed) == n
     assert sum(1 for p in parsed if "message" in p and p["message"] is None) >= 50

@@ -166,8 +166,10 @@ def test_two_landings_continue_the_sequence(spark, sf001, scratch):
     outbox = tables.outbox(spark, sf001)
     n = outbox.dropDuplicates(["outbox_id"]).count()
     t1 = dt.datetime(2026, 4, 1, tzinfo=UTC)
-    first = land.land_outbox(spark, wh, outbox, "a" * 32, t1)
-    second = land.land_outbox(spark, wh, outbox, "b" * 32, t1 + dt.timedelta(hours=1))
+    first_batch = land.land_outbox(spark, wh, outbox, "a" * 32, t1)
+    assert (first_batch.rows_written, first_batch.first_id, first_batch.last_id) == (n, 1, n)
+    first = first_batch.envelopes
+    second = land.land_outbox(spark, wh, outbox, "b" * 32, t1 + dt.timedelta(hours=1)).envelopes
     ids1 = sorted(json.loads(r["data"])["id"] for r in first.collect())
     ids2 = sorted(json.loads(r["data"])["id"] for r in second.collect())
     assert ids1 == list(range(1, n + 1)) and ids2 == list(range(n + 1, 2 * n + 1))
@@ -198,5 +200,5 @@ def test_failed_landing_keeps_the_mark(spark, sf001, scratch):
     state = wh.ledger_state().collect()
     assert [r["status"] for r in state] == ["failed"]
     assert land.next_load(wh) == (0, 2)
-    rows = land.land_outbox(spark, wh, outbox, "e" * 32, dt.datetime(2026, 4, 1, 1, tzinfo=UTC)).collect()
+    rows = land.land_outbox(spark, wh, outbox, "e" * 32, dt.datetime(2026, 4, 1, 1, tzinfo=UTC)).envelopes.collect()
     assert min(json.loads(r["data"])["id"] for r in rows) == 1
