@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sluice.functions import windows
 from sluice.operators import staging as S
 from sluice.operators import validation as V
-from sluice.session import use_utc
+from sluice.session import checkpoint_dir, use_utc
 from sluice.sources.schemas import ENVELOPE_COLUMNS, RUN_RESULT_COLUMNS, RUN_STATS
 from sluice.sources.warehouse import Warehouse
 
@@ -97,49 +97,51 @@ class StagingJob:
             rows = rows.join(wanted, "job_run_id", "left_semi")
         return rows
 
-    def _stats_rows(self, specs: list[WindowSpec], validated: DataFrame) -> dict[str, dict]:
-        """Per-window counts of this run: a few numbers per window, brought to the driver."""
-        found = {r["job_run_id"]: r.asDict() for r in S.run_stats(validated).collect()}
-        out = {}
-        for s in specs:
-            r = found.get(s.job_run_id)
-            out[s.job_run_id] = {
-                "job_run_id": s.job_run_id, "window_start": s.window_start, "window_end": s.window_end,
-                "rows_read": int(r["rows_read"]) if r else 0,
-                "rows_written_staging": int(r["rows_written_staging"]) if r else 0,
-                "rows_quarantined": int(r["rows_quarantined"]) if r else 0,
-                "unexpected_columns": list(r["unexpected_columns"]) if r else [],
-            }
-        return out
-
-    def _stats_frame(self, stats: list[dict], status: str, error: str | None,
-                     started: dt.datetime) -> DataFrame:
+    def _window_stats(self, windows_df: DataFrame, per_window: DataFrame) -> DataFrame:
+        """One statistics row per requested window; windows without rows get zeros."""
+        counts = ["rows_read", "rows_written_staging", "rows_quarantined"]
+        joined = windows_df.join(per_window.select("job_run_id", *counts, "unexpected_columns"), "job_run_id", "left")
+        empty = F.array().cast("array<string>")
+        return joined.select(
+            "job_run_id", "window_start", "window_end",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+            F.coalesce(F.col("unexpected_columns"), empty).alias("unexpected_columns"))
+
+    def _with_clocks(self, stats: DataFrame, status: str, error: str | None, started: dt.datetime) -> DataFrame:
         completed = self.clock()
-        latency = (completed - started).total_seconds()
-        rows = []
-        for s in stats:
-            failed = status == "failed"
-            rows.append((
-                s["job_run_id"], self.source_table, s["window_start"], s["window_end"], started, completed,
-                latency, s["rows_read"], 0 if failed else s["rows_written_staging"],
-                0 if failed else s["rows_quarantined"], [] if failed else s["unexpected_columns"],
-                status, error, self.clock(),
-            ))
-        return self.spark.createDataFrame(rows, RUN_STATS)
+        failed = status == "failed"
+        zero = F.lit(0).cast("bigint")
+        return stats.select(
+            "job_run_id", F.lit(self.source_table).alias("source_table"), "window_start", "window_end",
+            F.lit(started).alias("run_started_at"), F.lit(completed).alias("run_completed_at"),
+            F.lit((completed - started).total_seconds()).alias("latency_seconds"),
+            F.col("rows_read").cast("bigint"),
+            zero.alias("rows_written_staging") if failed else F.col("rows_written_staging"),
+            zero.alias("rows_quarantined") if failed else F.col("rows_quarantined"),
+            F.array().cast("array<string>").alias("unexpected_columns") if failed else F.col("unexpected_columns"),
+            F.lit(status).alias("status"), F.lit(error).cast("string").alias("error_message"),
+            F.lit(self.clock()).alias("created_at"))
 
     # ------------------------------------------------------------ run
-    def run(self, specs: list[WindowSpec]) -> list[dict]:
-        """Stage ``specs``; returns one statistics dict per window (clock columns left out)."""
+    def run(self, specs: list[WindowSpec]) -> DataFrame:
+        """Stage ``specs``; returns the run's statistics, one row per window (no clock columns).
+
+        Per-window statistics stay in DataFrames: they are checkpointed to
+        materialize each step under its label and appended to the statistics
+        table as they are.  Only the run ids of windows left without staged
+        or quarantined rows reach the driver, to clear those partitions.
+        """
         if not specs:
-            return []
+            return results_frame(self.spark, [])
         if len(specs) > MAX_WINDOWS_PER_RUN:
             raise ValueError(f"at most {MAX_WINDOWS_PER_RUN} windows per run; split the backfill")
         specs = sorted({s.job_run_id: s for s in specs}.values(), key=lambda s: s.window_start)
+        checkpoint_dir(self.spark)
         started = self.clock()
         stage = None
-        stats = {s.job_run_id: {"job_run_id": s.job_run_id, "window_start": s.window_start,
-                                "window_end": s.window_end, "rows_read": 0, "rows_written_staging": 0,
-                                "rows_quarantined": 0, "unexpected_columns": []} for s in specs}
+        windows_df = self._windows_frame(specs)
+        # Zero counts until the read step has counted the windows' rows.
+        stats = self._window_stats(windows_df, self._counts_only(self._windows_frame([]), "rows_read"))
         validated = None
         try:
             stage = "ensure_tables"
@@ -148,40 +150,53 @@ class StagingJob:
             stage = "read"
             # Rows per window from the pruned scan (only loaded_at is read).
             rows = self._read(specs)
-            read_counts = {r["job_run_id"]: r["n"] for r in
-                           rows.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-            for run_id, n in read_counts.items():
-                stats[run_id]["rows_read"] = int(n)
+            read = rows.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("rows_read"))
+            stats = self._window_stats(windows_df, self._counts_only(read, "rows_read")).checkpoint()
 
             stage = "validation"
             validated = V.validate(rows, self.contract).persist(StorageLevel.MEMORY_AND_DISK)
-            stats = self._stats_rows(specs, validated)
+            stats = self._window_stats(windows_df, S.run_stats(validated)).checkpoint()
 
             processed_at = self.clock()
             stage = "staging_write"
             staged = S.flatten_staging(validated, self.contract).withColumn("processed_at", F.lit(processed_at))
-            no_staged = [j for j, s in stats.items() if s["rows_written_staging"] == 0]
-            self._replace("staging", staged, specs, no_staged, "id")
+            self._replace("staging", staged, specs, self._empty(stats, "rows_written_staging", specs), "id")
 
             stage = "quarantine_write"
             bad = S.quarantine_dedup(S.quarantine_rows(validated)).withColumn(
                 "quarantined_at", F.lit(self.clock()))
-            no_bad = [j for j, s in stats.items() if s["rows_quarantined"] == 0]
-            self._replace("quarantine", bad, specs, no_bad, "hashed_json")
+            self._replace("quarantine", bad, specs, self._empty(stats, "rows_quarantined", specs), "hashed_json")
 
             stage = "stats_write"
-            self.warehouse.append_stats(self._stats_frame(list(stats.values()), "success", None, started))
+            self.warehouse.append_stats(self._with_clocks(stats, "success", None, started))
         except Exception:
             label = failure_label(stage)
             try:
-                self.warehouse.append_stats(self._stats_frame(list(stats.values()), "failed", label, started))
+                self.warehouse.append_stats(self._with_clocks(stats, "failed", label, started))
             except Exception:
                 pass
             raise
         finally:
             if validated is not None:
                 validated.unpersist()
-        return [{**{k: s[k] for k in s}, "status": "success", "error_message": None} for s in stats.values()]
+        return stats.select(*RUN_RESULT_COLUMNS[:-2], F.lit("success").alias("status"),
+                            F.lit(None).cast("string").alias("error_message"))
+
+    @staticmethod
+    def _counts_only(df: DataFrame, known: str) -> DataFrame:
+        """``df`` with its ``known`` count column and zeros for the other statistics."""
+        others = [c for c in ("rows_read", "rows_written_staging", "rows_quarantined") if c != known]
+        return df.select("job_run_id", F.col(known).cast("bigint").alias(known) if known in df.columns
+                         else F.lit(0).cast("bigint").alias(known),
+                         *[F.lit(0).cast("bigint").alias(c) for c in others],
+                         F.array().cast("array<string>").alias("unexpected_columns"))
+
+    @staticmethod
+    def _empty(stats: DataFrame, column: str, specs: list[WindowSpec]) -> list[str]:
+        """Run ids of this run's windows with no rows for a table (only needed for many windows)."""
+        if len(specs) == 1:
+            return []
+        return [r["job_run_id"] for r in stats.where(F.col(column) == 0).select("job_run_id").collect()]
 
     def _replace(self, table: str, rows: DataFrame, specs: list[WindowSpec], empty: list[str], sort_by: str):
         if len(specs) == 1:
@@ -190,7 +205,8 @@ class StagingJob:
             self.warehouse.replace_partitions(table, rows, empty, sort_by)
 
     def stage_window(self, window_start: dt.datetime) -> dict:
-        return self.run([window_spec(window_start)])[0]
+        """Stage one window; returns its statistics as a dict (one row)."""
+        return self.run([window_spec(window_start)]).collect()[0].asDict()
 
 
 def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:

@@ -38,8 +38,7 @@ def stage_window(spark: SparkSession, tables_dir: str,
                  window_start: dt.datetime = DEFAULT_WINDOW_START) -> DataFrame:
     """Stage one window of raw_events; returns its statistics row."""
     wh = new_warehouse(spark, "stage-window")
-    result = _job(spark, tables_dir, wh).stage_window(window_start)
-    return stage.results_frame(spark, [result])
+    return _job(spark, tables_dir, wh).run([stage.window_spec(window_start)])
 
 
 def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +50,7 @@ def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         log.warning("backfill: %d requests rejected as %s and not staged", r["count"], r["reason"])
     requested = RL.request_windows(requests)
     specs = stage.specs_from_frame(requested)
-    results = _job(spark, tables_dir, wh).run(specs)
-    return stage.results_frame(spark, results)
+    return _job(spark, tables_dir, wh).run(specs)
 
 
 def restage_late_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +59,7 @@ def restage_late_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     stale = RL.stale_windows(tables.run_log(spark, tables_dir), tables.raw_events(spark, tables_dir))
     starts = lifecycle.window_starts_of(stale)
-    results = _job(spark, tables_dir, wh).run(stage.specs_from_frame(starts))
-    return stage.results_frame(spark, results)
+    return _job(spark, tables_dir, wh).run(stage.specs_from_frame(starts))
 
 
 def append_stats(spark: SparkSession, tables_dir: str,

@@ -160,7 +160,7 @@ def test_crash_then_rerun_alongside_another_window_heals(spark, scratch):
     with pytest.raises(OSError):
         stage.StagingJob(spark, raw, crashing).stage_window(W1150)
     wh = Warehouse(spark, scratch)
-    results = stage.StagingJob(spark, raw, wh).run([stage.window_spec(W1150), stage.window_spec(W1220)])
+    results = stage.StagingJob(spark, raw, wh).run([stage.window_spec(W1150), stage.window_spec(W1220)]).collect()
     assert [r["status"] for r in results] == ["success", "success"]
     counts = {r["job_run_id"]: r["count"] for r in wh.read("staging").groupBy("job_run_id").count().collect()}
     assert counts == {"w202606051150": 9, "w202606051220": 8}
@@ -176,7 +176,7 @@ def test_backfill_equals_windows_one_by_one(spark, scratch, sf001):
     specs = [stage.window_spec(s) for s in starts]
     together = Warehouse.create(spark, f"{scratch}/a")
     apart = Warehouse.create(spark, f"{scratch}/b")
-    r_all = stage.StagingJob(spark, raw, together).run(specs)
+    r_all = [r.asDict() for r in stage.StagingJob(spark, raw, together).run(specs).collect()]
     r_one = [stage.StagingJob(spark, raw, apart).stage_window(s) for s in reversed(starts)]
     assert sorted(r_all, key=lambda r: r["job_run_id"]) == sorted(r_one, key=lambda r: r["job_run_id"])
     for table in ("staging", "quarantine"):
