@@ -43,6 +43,18 @@ FAILURE_LABELS = (
 STAGES = ("ensure_tables", "read", "validation", "staging_write", "quarantine_write", "stats_write")
 # Windows per backfill run are listed on the driver (run ids only, never rows).
 MAX_WINDOWS_PER_RUN = 200_000
+# Most separate load-time ranges pushed to the scan for one run.
+MAX_SCAN_INTERVALS = 64
+
+
+def range_months(start: dt.datetime, end: dt.datetime) -> list[int]:
+    """``yyyyMM`` of every month that ``[start, end)`` touches."""
+    months, y, m = [], start.year, start.month
+    last = (end - dt.timedelta(microseconds=1))
+    while (y, m) <= (last.year, last.month):
+        months.append(y * 100 + m)
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
 
 
 def failure_label(stage: str | None) -> str:
@@ -85,11 +97,32 @@ class StagingJob:
         return self.spark.createDataFrame(rows, "job_run_id string, window_start timestamp, window_end timestamp")
 
     def _read(self, specs: list[WindowSpec]) -> DataFrame:
-        lo = min(s.window_start for s in specs)
-        hi = max(s.window_end for s in specs)
-        rows = self.raw.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
+        """The envelope rows of ``specs``, tagged with their window.
+
+        Adjacent windows are merged into load-time intervals and the
+        intervals become range predicates that reach the Parquet scan, so a
+        restage of scattered windows reads only their row groups (beyond
+        ``MAX_SCAN_INTERVALS`` intervals, one covering range is used).  A
+        broadcast semi-join on the driver-side window list then keeps exactly
+        the requested windows.
+        """
+        intervals: list[list[dt.datetime]] = []
+        for spec in specs:
+            if intervals and intervals[-1][1] == spec.window_start:
+                intervals[-1][1] = spec.window_end
+            else:
+                intervals.append([spec.window_start, spec.window_end])
+        if len(intervals) > MAX_SCAN_INTERVALS:
+            intervals = [[intervals[0][0], intervals[-1][1]]]
+        ts = F.col("loaded_at")
+        cond = None
+        for lo, hi in intervals:
+            part = (ts >= F.lit(lo)) & (ts < F.lit(hi))
+            cond = part if cond is None else cond | part
+        rows = self.raw.where(cond)
         if "load_month" in self.raw.columns:
-            rows = rows.where(F.col("load_month").between(int(lo.strftime("%Y%m")), int(hi.strftime("%Y%m"))))
+            months = range_months(intervals[0][0], intervals[-1][1])
+            rows = rows.where(F.col("load_month").isin(months))
         rows = S.with_window(rows.select(*ENVELOPE_COLUMNS))
         if len(specs) > 1:
             # The window list is a driver-side list of bounded size, so it is broadcast.

@@ -256,3 +256,19 @@ def test_windows_staged_side_by_side_lose_nothing(spark, scratch):
     assert counts == {stage.window_spec(s).job_run_id: 20 + i for i, s in enumerate(starts)}
     assert wh.read("quarantine").count() == 6 * 2
     assert wh.read("run_stats").count() == 6
+
+
+def test_scattered_windows_push_interval_ranges(spark, scratch):
+    starts = [W1150, W1150 + dt.timedelta(minutes=10), W1150 + dt.timedelta(hours=5)]
+    rows = []
+    for s in starts + [W1150 + dt.timedelta(hours=2)]:
+        rows += window_rows(3, 1, s)
+    job = stage.StagingJob(spark, raw_frame(spark, rows), Warehouse(spark, scratch))
+    read = job._read([stage.window_spec(s) for s in starts])
+    assert {r["job_run_id"] for r in read.select("job_run_id").distinct().collect()} == {
+        stage.window_spec(s).job_run_id for s in starts}
+    assert read.count() == 12
+    assert stage.range_months(dt.datetime(2026, 12, 31, 23, 50, tzinfo=UTC),
+                              dt.datetime(2027, 1, 1, 0, 0, tzinfo=UTC)) == [202612]
+    assert stage.range_months(dt.datetime(2026, 11, 30, tzinfo=UTC),
+                              dt.datetime(2027, 2, 1, 0, 10, tzinfo=UTC)) == [202611, 202612, 202701, 202702]
