@@ -101,10 +101,11 @@ class StagingJob:
 
         Adjacent windows are merged into load-time intervals and the
         intervals become range predicates that reach the Parquet scan, so a
-        restage of scattered windows reads only their row groups (beyond
-        ``MAX_SCAN_INTERVALS`` intervals, one covering range is used).  A
-        broadcast semi-join on the driver-side window list then keeps exactly
-        the requested windows.
+        restage of scattered windows reads only their row groups.  Beyond
+        ``MAX_SCAN_INTERVALS`` intervals one covering range is scanned and a
+        broadcast semi-join on the driver-side window list keeps exactly the
+        requested windows.  A raw table that carries its ``load_month``
+        partition column is also pruned by month.
         """
         intervals: list[list[dt.datetime]] = []
         for spec in specs:
@@ -112,7 +113,8 @@ class StagingJob:
                 intervals[-1][1] = spec.window_end
             else:
                 intervals.append([spec.window_start, spec.window_end])
-        if len(intervals) > MAX_SCAN_INTERVALS:
+        exact = len(intervals) <= MAX_SCAN_INTERVALS
+        if not exact:
             intervals = [[intervals[0][0], intervals[-1][1]]]
         ts = F.col("loaded_at")
         cond = None
@@ -124,7 +126,7 @@ class StagingJob:
             months = range_months(intervals[0][0], intervals[-1][1])
             rows = rows.where(F.col("load_month").isin(months))
         rows = S.with_window(rows.select(*ENVELOPE_COLUMNS))
-        if len(specs) > 1:
+        if not exact:
             # The window list is a driver-side list of bounded size, so it is broadcast.
             wanted = F.broadcast(self._windows_frame(specs).select("job_run_id"))
             rows = rows.join(wanted, "job_run_id", "left_semi")

@@ -143,6 +143,10 @@ class Warehouse:
         df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
         return df.select(*cols)
 
+    def raw_envelopes(self) -> DataFrame:
+        """The raw table with its ``load_month`` partition column, so window reads prune by month."""
+        return self.read("raw_events", keep_partition_columns=True).select(*ENVELOPE.fieldNames(), "load_month")
+
     def read_partition(self, table: str, job_run_id: str) -> DataFrame:
         return self.read(table).where(F.col("job_run_id") == job_run_id)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -272,3 +273,19 @@ def test_scattered_windows_push_interval_ranges(spark, scratch):
                               dt.datetime(2027, 1, 1, 0, 0, tzinfo=UTC)) == [202612]
     assert stage.range_months(dt.datetime(2026, 11, 30, tzinfo=UTC),
                               dt.datetime(2027, 2, 1, 0, 10, tzinfo=UTC)) == [202611, 202612, 202701, 202702]
+
+
+def test_staging_from_the_warehouse_raw_table_prunes_by_month(spark, scratch, sf001):
+    from sluice.plans import land
+    from sluice.sources import tables
+    wh = Warehouse(spark, scratch)
+    land.append_envelopes(wh, tables.raw_events(spark, sf001), 1000)
+    job = stage.StagingJob(spark, wh.raw_envelopes(), wh)
+    spec = stage.window_spec(dt.datetime(2026, 3, 17, 2, 0, tzinfo=UTC))
+    plan = job._read([spec])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*load_month#\d+ = 202603", plan)
+    got = job.stage_window(spec.window_start)
+    from sluice.queries import reports
+    want = reports.run_stats(spark, sf001).where(F.col("job_run_id") == spec.job_run_id).collect()[0]
+    assert (got["rows_read"], got["rows_written_staging"], got["rows_quarantined"]) == (
+        want["rows_read"], want["rows_written_staging"], want["rows_quarantined"])
