@@ -28,7 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise be parsed by one task.  A large table already arrives in many
     splits and is returned unchanged, without a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
