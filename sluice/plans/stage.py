@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from sluice.functions import windows
 from sluice.operators import staging as S
 from sluice.operators import validation as V
-from sluice.session import checkpoint_dir, use_utc
+from sluice.session import use_utc
 from sluice.sources.schemas import ENVELOPE_COLUMNS, RUN_RESULT_COLUMNS, RUN_STATS
 from sluice.sources.warehouse import Warehouse
 
@@ -159,11 +159,11 @@ class StagingJob:
 
     # ------------------------------------------------------------ run
     def run(self, specs: list[WindowSpec]) -> DataFrame:
-        """Stage ``specs``; returns the run's statistics, one row per window (no clock columns).
+        """Stage ``specs``; returns the run's statistics as written, one row per window (no clock columns).
 
-        Per-window statistics stay in DataFrames: they are checkpointed to
-        materialize each step under its label and appended to the statistics
-        table as they are.  Only the run ids of windows left without staged
+        Per-window statistics stay in DataFrames: they are computed and kept
+        (one small row per window) to materialize each step under its label,
+        and appended to the statistics table as they are.  Only the run ids of windows left without staged
         or quarantined rows reach the driver, to clear those partitions.
         """
         if not specs:
@@ -171,8 +171,8 @@ class StagingJob:
         if len(specs) > MAX_WINDOWS_PER_RUN:
             raise ValueError(f"at most {MAX_WINDOWS_PER_RUN} windows per run; split the backfill")
         specs = sorted({s.job_run_id: s for s in specs}.values(), key=lambda s: s.window_start)
-        checkpoint_dir(self.spark)
         started = self.clock()
+        self._kept: list[DataFrame] = []
         stage = None
         windows_df = self._windows_frame(specs)
         # Zero counts until the read step has counted the windows' rows.
@@ -186,11 +186,11 @@ class StagingJob:
             # Rows per window from the pruned scan (only loaded_at is read).
             rows = self._read(specs)
             read = rows.groupBy("job_run_id").agg(F.count(F.lit(1)).alias("rows_read"))
-            stats = self._window_stats(windows_df, self._counts_only(read, "rows_read")).checkpoint()
+            stats = self._materialize(self._window_stats(windows_df, self._counts_only(read, "rows_read")))
 
             stage = "validation"
             validated = V.validate(rows, self.contract).persist(StorageLevel.MEMORY_AND_DISK)
-            stats = self._window_stats(windows_df, S.run_stats(validated)).checkpoint()
+            stats = self._materialize(self._window_stats(windows_df, S.run_stats(validated)))
 
             processed_at = self.clock()
             stage = "staging_write"
@@ -203,7 +203,7 @@ class StagingJob:
             self._replace("quarantine", bad, specs, self._empty(stats, "rows_quarantined", specs), "hashed_json")
 
             stage = "stats_write"
-            self.warehouse.append_stats(self._with_clocks(stats, "success", None, started))
+            attempt = self.warehouse.append_stats(self._with_clocks(stats, "success", None, started))
         except Exception:
             label = failure_label(stage)
             try:
@@ -212,10 +212,18 @@ class StagingJob:
                 pass
             raise
         finally:
-            if validated is not None:
-                validated.unpersist()
-        return stats.select(*RUN_RESULT_COLUMNS[:-2], F.lit("success").alias("status"),
-                            F.lit(None).cast("string").alias("error_message"))
+            for df in [validated, *self._kept]:
+                if df is not None:
+                    df.unpersist()
+        written = self.warehouse.read("run_stats", keep_partition_columns=True)
+        return written.where(F.col("attempt") == attempt).select(*RUN_RESULT_COLUMNS)
+
+    def _materialize(self, stats: DataFrame) -> DataFrame:
+        """Compute a small per-window frame now (so a failure gets this step's label) and keep it."""
+        kept = stats.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        self._kept.append(kept)
+        return kept
 
     @staticmethod
     def _counts_only(df: DataFrame, known: str) -> DataFrame:
