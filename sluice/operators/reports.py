@@ -321,3 +321,18 @@ def late_rows_by_window(raw: DataFrame, ledger: DataFrame) -> DataFrame:
         F.sum("rows").cast("bigint").alias("late_rows"),
         F.sum("loads").cast("bigint").alias("late_loads"),
         F.max("lateness").alias("max_lateness_seconds"))
+
+
+def batch_window_spread(raw: DataFrame) -> DataFrame:
+    """Batches whose stored rows fall into more than one window.
+
+    A rerun of one window replays only part of such a batch.  One row per
+    batch: stored rows, distinct windows, and the first and last window.
+    """
+    tagged = raw.select("batch_id", windows.window_run_id("loaded_at").alias("job_run_id"))
+    return (tagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("job_run_id").alias("windows"),
+        F.min("job_run_id").alias("first_window"),
+        F.max("job_run_id").alias("last_window"))
+        .where(F.col("windows") > 1))

@@ -323,6 +323,11 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.payload_size_profile(_raw(spark, tables_dir))
 
 
+def batch_window_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches whose rows fall into more than one window."""
+    return R.batch_window_spread(_raw(spark, tables_dir))
+
+
 def late_rows_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window: stored rows from loads committed after the window closed."""
     use_utc(spark)

@@ -335,3 +335,14 @@ def test_redrive_candidates(spark, data_root, folder):
     got = {r["job_run_id"]: [r["envelopes"], r["would_stage"], r["still_rejected"]]
            for r in reports.redrive_candidates(spark, f"{data_root}/{folder}").collect()}
     assert got == dict(want)
+
+
+def test_batch_window_spread(spark):
+    from sluice.operators import reports as R
+    from sluice.sources.schemas import ENVELOPE
+    t = dt.datetime(2026, 3, 1, 0, 9, 59, tzinfo=UTC)
+    # Envelopes made up for the test: batch a straddles a window boundary, b does not.
+    rows = [("a", "{}", "h", t), ("a", "{}", "h", t + dt.timedelta(seconds=1)), ("a", "{}", "h", t),
+            ("b", "{}", "h", t), ("b", "{}", "h", t)]
+    got = [tuple(r) for r in R.batch_window_spread(spark.createDataFrame(rows, ENVELOPE)).collect()]
+    assert got == [("a", 3, 2, "w202603010000", "w202603010010")]
