@@ -8,6 +8,7 @@ WITH valid AS (
                                 INTERVAL 10 MINUTE)) AS ws, requested_at
   FROM valid
 )
-SELECT strftime(ws, 'w%Y%m%d%H%M') AS job_run_id, ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end,
+SELECT strftime(ws, 'w%Y%m%d%H%M') AS job_run_id, timezone('UTC', ws) AS window_start,
+       timezone('UTC', ws + INTERVAL 10 MINUTE) AS window_end,
        CAST(count(*) AS BIGINT) AS request_count, max(requested_at) AS last_requested_at
 FROM covered GROUP BY ws
