@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: validation, routing, landing, defects and reports."""

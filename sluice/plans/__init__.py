@@ -1,0 +1 @@
+"""Jobs with side effects: staging windows, landing batches and the window lifecycle."""

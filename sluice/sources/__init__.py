@@ -1,0 +1 @@
+"""Table schemas, readers and the partitioned Parquet warehouse."""
