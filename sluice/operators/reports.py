@@ -336,3 +336,19 @@ def batch_window_spread(raw: DataFrame) -> DataFrame:
         F.min("job_run_id").alias("first_window"),
         F.max("job_run_id").alias("last_window"))
         .where(F.col("windows") > 1))
+
+
+def error_type_trend(validated: DataFrame) -> DataFrame:
+    """Per UTC day of load and error type: rejected rows carrying it and their share of the day's rows.
+
+    Shows whether a defect is growing before it fills quarantine.  A row with
+    two errors of different types counts once for each type.
+    """
+    day = F.to_date("loaded_at").alias("day")
+    totals = validated.groupBy(day).agg(F.count(F.lit(1)).alias("day_rows"))
+    types = (validated.where(~F.col("ok"))
+             .select(day, F.explode(F.array_distinct(F.transform("errors", lambda e: e["type"])))
+                     .alias("error_type"))
+             .groupBy("day", "error_type").agg(F.count(F.lit(1)).alias("rows")))
+    return types.join(totals, "day").select(
+        "day", "error_type", F.col("rows").cast("bigint"), (F.col("rows") / F.col("day_rows")).alias("share"))

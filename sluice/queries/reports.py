@@ -323,6 +323,11 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.payload_size_profile(_raw(spark, tables_dir))
 
 
+def error_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and error type: rejected rows and their share of the day's stored rows."""
+    return R.error_type_trend(_validated(spark, tables_dir))
+
+
 def batch_window_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batches whose rows fall into more than one window."""
     return R.batch_window_spread(_raw(spark, tables_dir))

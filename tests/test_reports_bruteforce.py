@@ -346,3 +346,23 @@ def test_batch_window_spread(spark):
             ("b", "{}", "h", t), ("b", "{}", "h", t)]
     got = [tuple(r) for r in R.batch_window_spread(spark.createDataFrame(rows, ENVELOPE)).collect()]
     assert got == [("a", 3, 2, "w202603010000", "w202603010010")]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_error_type_trend(spark, data_root, landed, folder):
+    rows, verdicts = landed[folder]
+    day_rows = collections.Counter()
+    typed = collections.Counter()
+    for r in rows:
+        day = r["loaded_at"].date()
+        day_rows[day] += 1
+        ok, errors, _ = verdicts[r["data"]]
+        if not ok:
+            for t in {t for t, _ in errors}:
+                typed[(day, t)] += 1
+    want = {k: (n, n / day_rows[k[0]]) for k, n in typed.items()}
+    got = {(r["day"], r["error_type"]): (r["rows"], r["share"])
+           for r in reports.error_type_trend(spark, f"{data_root}/{folder}").collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1])
