@@ -366,3 +366,29 @@ def test_error_type_trend(spark, data_root, landed, folder):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payload_level_queries(spark, data_root, landed, folder):
+    rows, verdicts = landed[folder]
+    tdir = f"{data_root}/{folder}"
+    by_table = {r["data"]: (r["ok"], [tuple(e) for e in r["errors"]])
+                for r in reports.contract_validate_by_table(spark, tdir, "events_v1").collect()}
+    builtin = {r["data"]: (r["ok"], [tuple(e) for e in r["errors"]]) for r in reports.contract_validate(spark, tdir).collect()}
+    assert by_table == builtin
+    assert builtin == {d: (v[0], v[1]) for d, v in verdicts.items()}
+    rendered = {r["data"]: (json.loads(r["validation_errors"]), r["error_count"])
+                for r in reports.validation_errors(spark, tdir).collect()}
+    assert set(rendered) == {d for d, v in verdicts.items() if not v[0]}
+    for d, (errs, count) in rendered.items():
+        assert [(e["type"], e["loc"]) for e in errs] == verdicts[d][1] and count == len(errs)
+        assert all(isinstance(e["msg"], str) and e["msg"] for e in errs)
+    extra = {r["data"]: list(r["extra_keys"]) for r in reports.extra_keys(spark, tdir).collect()}
+    assert extra == {d: v[2] for d, v in verdicts.items() if v[0]}
+    sides = collections.Counter((r["data"], r["side"]) for r in reports.route_rows(spark, tdir).collect())
+    want = collections.Counter((r["data"], "staging" if verdicts[r["data"]][0] else "quarantine") for r in rows)
+    assert sides == want
+    parsed = {r["data"]: (r["parse_ok"], r["is_object"]) for r in reports.json_parse(spark, tdir).collect()}
+    for d, (ok, is_obj) in parsed.items():
+        p_ok, p_obj, _ = ref.parse(d)
+        assert (ok, is_obj) == (p_ok, p_obj if p_ok else None)
