@@ -392,3 +392,20 @@ def test_payload_level_queries(spark, data_root, landed, folder):
     for d, (ok, is_obj) in parsed.items():
         p_ok, p_obj, _ = ref.parse(d)
         assert (ok, is_obj) == (p_ok, p_obj if p_ok else None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_latency_percentiles_within_rank_error(spark, data_root, folder):
+    log = tables.run_log(spark, f"{data_root}/{folder}").distinct().collect()
+    by_day = collections.defaultdict(list)
+    for r in log:
+        by_day[r["window_start"].date()].append(r["latency_seconds"])
+    got = {r["day"]: r for r in reports.approx_latency_percentiles(spark, f"{data_root}/{folder}").collect()}
+    assert set(got) == set(by_day)
+    for day, values in by_day.items():
+        values.sort()
+        n = len(values)
+        assert got[day]["attempts"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[day][col]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
