@@ -86,3 +86,23 @@ def _split(spark, sf001, landing):
     raw = tables.raw_events(spark, sf001).withColumn("part", F.pmod(F.xxhash64("data", "batch_id"), F.lit(PARTS)))
     for p in range(PARTS):
         raw.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{landing}/staging_area/part{p}")
+
+
+def test_alerts_skip_windows_exactly_at_the_threshold(spark, tmp_path):
+    import datetime as dt
+    import hashlib
+    from sluice.sources.schemas import ENVELOPE
+    utc = dt.timezone.utc
+    t1 = dt.datetime(2026, 3, 1, 0, 5, tzinfo=utc)
+    t2 = dt.datetime(2026, 3, 1, 0, 15, tzinfo=utc)
+    good = '{"id": 1, "event_type": "a", "event_ts": "t", "message": "m"}'
+    bad = '{"id": 1}'
+    # Envelopes made up for the test: window 1 is half rejected, window 2 two thirds.
+    rows = [(good, t1), (bad, t1), (good, t2), (bad, t2), (bad, t2)]
+    df = spark.createDataFrame([("b" * 32, d, hashlib.sha256(d.encode()).hexdigest(), t) for d, t in rows], ENVELOPE)
+    df.coalesce(1).write.parquet(str(tmp_path / "in"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ST.window_counts(ST.envelope_stream(spark, str(tmp_path / "in"), "*.parquet"), out, ckpt,
+                     alert_share=0.5).awaitTermination()
+    alerts = [tuple(r) for r in ST.read_alerts(spark, out).collect()]
+    assert alerts == [("w202603010010", 3, 2, 2 / 3)]
