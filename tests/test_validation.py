@@ -100,3 +100,13 @@ def test_every_row_gets_one_side(spark, odd):
     raw = tables.raw_events(spark, odd)
     assert routed.count() == raw.count()
     assert routed.where(F.col("side").isNull()).count() == 0
+
+
+def test_spread_leaves_many_split_scans_alone(spark):
+    parallelism = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=parallelism * 2)
+    assert tables.spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = tables.spread(narrow)
+    assert spread.rdd.getNumPartitions() == parallelism
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
