@@ -110,3 +110,10 @@ def test_spread_leaves_many_split_scans_alone(spark):
     spread = tables.spread(narrow)
     assert spread.rdd.getNumPartitions() == parallelism
     assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+
+
+def test_contract_errors_are_clear(spark, sf001):
+    with pytest.raises(ValueError, match="not found"):
+        V.contract_from_table(tables.event_contracts(spark, sf001), "no_such_contract")
+    with pytest.raises(ValueError, match="unsupported json_type"):
+        V.Field("x", "number")
