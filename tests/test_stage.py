@@ -289,3 +289,16 @@ def test_staging_from_the_warehouse_raw_table_prunes_by_month(spark, scratch, sf
     want = reports.run_stats(spark, sf001).where(F.col("job_run_id") == spec.job_run_id).collect()[0]
     assert (got["rows_read"], got["rows_written_staging"], got["rows_quarantined"]) == (
         want["rows_read"], want["rows_written_staging"], want["rows_quarantined"])
+
+
+def test_partition_paths_accept_only_window_run_ids(spark, scratch):
+    from sluice.sources.warehouse import checked_run_id
+    wh = Warehouse.create(spark, f"{scratch}/wh")
+    for bad in ["../staging", "w2026", "w202606051150/..", "", None, "x202606051150"]:
+        with pytest.raises(ValueError):
+            checked_run_id(bad)
+    with pytest.raises(ValueError):
+        wh.drop_partitions("staging", ["../../etc"])
+    with pytest.raises(ValueError):
+        wh.drop_partitions("run_stats", ["w202606051150"])
+    assert wh.drop_partitions("staging", ["w202606051150"]) == []
