@@ -12,11 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, packing, simhash
+from sluice.llm import chat, decontaminate, language, packing, quality, simhash, topk, urls, warc
 from sluice.llm import token_counts as counts
+from sluice.session import checkpoint_dir, scratch_root
 
 #: Token budget of one training sequence.
 SEQUENCE_TOKENS = 2048
+#: Score from which a document counts as good.
+LEAST_QUALITY = 0.3
+#: URL rules of the crawl, longest fitting one first: where pages are taken from and where not.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+             ("com/fr/", "allow"), ("com/de/", "block")]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,12 +33,23 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def bucket_of(doc_id: Column, buckets: int) -> Column:
+    """A fixed part of the documents, to hold some back from training."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(buckets))
+
+
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one sequence."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return counts.token_counts(docs, vocabulary("word_bpe_49k.json"), SEQUENCE_TOKENS).drop("text")
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    vectors = topk.fixed_point(table(spark, tables_dir, "embeddings"), scale=1024)
+    return topk.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items each document holds ten words in a row of, and how many of its words are theirs."""
     found = decontaminate.contamination(
@@ -53,3 +70,52 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"),
                                   SEQUENCE_TOKENS, end_id=1)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A model of the labelled documents, without the fifth of them that is held back."""
+    known = labels.where(bucket_of(F.col("doc_id"), 5) != 0).select(F.col("doc_id").alias("_id"), "quality")
+    return quality.train_quality(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is good text."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(docs, table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", (bucket_of(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the documents with a known language, without the third of them that is held back."""
+    return language.train_language(docs.where(bucket_of(F.col("doc_id"), 3) != 1))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely language of every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify_languages(docs.drop("lang"), language_model(docs))
+    return found.select("doc_id", (bucket_of(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and tell what each record holds."""
+    folder = scratch_root(spark, "archives")
+    store, path = warc.filesystem(folder)
+    store.create_dir(path)
+    index = warc.write_bundles(table(spark, tables_dir, "pages"), folder).checkpoint()
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def chat_training_digests(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """What training sees of each conversation, read back from the formatted tokens."""
+    return chat.chat_digests(conversations, vocabulary("byte_bpe_50k.json"), 4 * SEQUENCE_TOKENS)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to take each page, by the crawl's rules or, where none fits, by what they have in common."""
+    checkpoint_dir(spark)
+    pages = table(spark, tables_dir, "pages")
+    titles = urls.word_counts(pages, F.regexp_extract("html", "(?i)<title[^>]*+>([^<]*+)", 1))
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return urls.judge_urls(pages.select("page_id", "url"), rules, titles).select("page_id", "host", "path", "rule", "verdict")
