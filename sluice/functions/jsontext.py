@@ -58,7 +58,8 @@ def member_path(name: str) -> str:
     """A variant path that names one top-level member exactly."""
     if name.isidentifier():
         return f"$.{name}"
-    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+    quote = '"' if "'" in name else "'"
+    return f"$[{quote}{name}{quote}]"
 
 
 def member_variant(variant: Column, name: str) -> Column:

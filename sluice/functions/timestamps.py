@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted form: date, upper-case T, time, optional 1-6 fraction
-# digits, then Z or a +HH:MM / -HH:MM offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# digits, then Z or a +HH:MM / -HH:MM offset.  \z, unlike $, allows no newline after it.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_iso_instant(text: Column | str) -> Column:

@@ -25,8 +25,6 @@ from sluice.operators.landing import global_rank, record_json
 ALL = "ALL"
 DEFECTS = ("null_message", "duplicate_id", "extra_user_id", "missing_event_ts", "rename_event_type")
 USER_ID_RANGE = 10_000_000
-# Largest sample kept by a top-k plan; larger ones use a distributed rank.
-TOP_K_LIMIT = 100_000
 
 
 def resolve_count(k: int | str, n: int) -> int:
@@ -75,8 +73,6 @@ def exact_count_sample(df: DataFrame, k: int | str, salt: str = "seed-1") -> Dat
     key = F.xxhash64(F.lit(salt), *[F.col(c) for c in cols]).alias("_h")
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in cols]
     keyed = df.withColumn("_h", key)
-    if k <= TOP_K_LIMIT:
-        return keyed.orderBy(*order).limit(k).select(*cols)
     return global_rank(keyed, order, "_r").where(F.col("_r") <= k).select(*cols)
 
 

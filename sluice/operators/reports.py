@@ -176,7 +176,7 @@ def defect_profile_by_batch(validated: DataFrame) -> DataFrame:
     flags = {
         "parse_errors": ~F.col("parse_ok"),
         "not_objects": F.col("parse_ok") & ~obj,
-        "null_message": obj & (kind["message"] == "VOID"),
+        "null_message": obj & F.coalesce(kind["message"] == "VOID", F.lit(False)),
         "missing_event_ts": obj & ~has("event_ts"),
         "renamed_event_type": obj & has("type") & ~has("event_type"),
         "extra_user_id": obj & has("user_id"),
@@ -267,7 +267,7 @@ def audit_window(validated: DataFrame, min_rows: int = 1, min_distinct_id_ratio:
                       null_ratio.alias("message_null_ratio"), passed.alias("passed"))
 
 
-def approx_distinct_ids_per_window(staged: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_ids_per_window(staged: DataFrame, rsd: float = 0.019) -> DataFrame:
     """Staged rows and a HyperLogLog++ estimate of distinct ids per window."""
     agg = staged.groupBy("job_run_id").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd).alias("est"))
@@ -284,14 +284,6 @@ def approx_message_length_quantiles(staged: DataFrame, accuracy: int = 10_000) -
                       F.col("q")[1].cast("bigint").alias("p99_length"))
 
 
-def contract_outcome_diff(data_validated_a: DataFrame, data_validated_b: DataFrame) -> DataFrame:
-    """Distinct payloads whose outcome differs between two validations of the same data."""
-    a = data_validated_a.select("data", F.col("ok").alias("ok_a"), V.error_types("errors").alias("error_types_a"))
-    b = data_validated_b.select("data", F.col("ok").alias("ok_b"), V.error_types("errors").alias("error_types_b"))
-    return a.join(b, "data").where(F.col("ok_a") != F.col("ok_b")).select(
-        "data", "ok_a", "ok_b", "error_types_a", "error_types_b")
-
-
 def payload_size_profile(raw: DataFrame, large_bytes: int = 32_768) -> DataFrame:
     """Per UTC day of load: stored rows, payload bytes (UTF-8), the largest payload and oversized rows.
 

@@ -114,7 +114,8 @@ def latest_quarantine_rows(quarantine: DataFrame) -> DataFrame:
     return latest_per_key(quarantine.select(*cols), ["job_run_id", "hashed_json"], ["quarantined_at"])
 
 
-STORED_ERRORS = "array<struct<type:string,loc:array<string>,msg:string>>"
+# ``loc`` is read as text, since it is one name in some records and a list of parts in others.
+STORED_ERRORS = "array<struct<type:string,loc:string,msg:string>>"
 
 
 def quarantine_error_fields(latest_rows: DataFrame) -> DataFrame:
@@ -122,9 +123,11 @@ def quarantine_error_fields(latest_rows: DataFrame) -> DataFrame:
     errs = latest_rows.select(
         "job_run_id", "hashed_json",
         F.explode(F.from_json("validation_errors", STORED_ERRORS)).alias("e"))
+    parts = F.from_json("e.loc", "array<string>")
+    loc = F.when(F.startswith("e.loc", F.lit("[")), F.array_join(parts, ".")).otherwise(F.col("e.loc"))
     pairs = errs.select(
         "job_run_id", "hashed_json", F.col("e.type").alias("error_type"),
-        F.coalesce(F.array_join(F.col("e.loc"), "."), F.lit("")).alias("loc")).dropDuplicates()
+        F.coalesce(loc, F.lit("")).alias("loc")).dropDuplicates()
     return pairs.groupBy("error_type", "loc").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("job_run_id").alias("windows"))
 

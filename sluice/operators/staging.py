@@ -79,12 +79,9 @@ def quarantine_dedup(quarantined: DataFrame) -> DataFrame:
 
 def unexpected_columns(validated: DataFrame) -> DataFrame:
     """Per window with stored rows: sorted distinct extra keys of its accepted rows."""
-    return validated.groupBy("job_run_id").agg(_unexpected_agg().alias("unexpected_columns"))
+    return run_stats(validated).select("job_run_id", "unexpected_columns")
 
 
-def _unexpected_agg():
-    sets = F.collect_set(F.when(F.size("extra_keys") > 0, F.col("extra_keys")))
-    return F.coalesce(F.array_sort(F.array_distinct(F.flatten(sets))), _empty_keys())
 
 
 def run_stats(validated: DataFrame) -> DataFrame:
@@ -93,12 +90,19 @@ def run_stats(validated: DataFrame) -> DataFrame:
     ``rows_quarantined`` counts distinct stored hashes among rejected rows,
     which is exactly the number of rows :func:`quarantine_dedup` keeps, so
     the counts need not add up to ``rows_read``.
+
+    Raw rows are only counted, by their rejected hash or their extra keys; the
+    per-window totals and key lists are built from these counts.
     """
-    agg = validated.groupBy("job_run_id", "window_start").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("ok")).alias("rows_written_staging"),
-        F.count_distinct(F.when(~F.col("ok"), F.col("hashed_json"))).alias("rows_quarantined"),
-        _unexpected_agg().alias("unexpected_columns"),
+    kinds = validated.select(
+        "job_run_id", "window_start", F.when(~F.col("ok"), F.col("hashed_json")).alias("rejected"), "ok",
+        F.when(F.col("ok") & (F.size("extra_keys") > 0), F.col("extra_keys")).alias("extra")).groupBy(
+        "job_run_id", "window_start", "ok", "rejected", "extra").agg(F.count(F.lit(1)).alias("n"))
+    agg = kinds.groupBy("job_run_id", "window_start").agg(
+        F.sum("n").alias("rows_read"),
+        F.sum(F.when(F.col("ok"), F.col("n")).otherwise(0)).alias("rows_written_staging"),
+        F.count("rejected").alias("rows_quarantined"),
+        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.collect_set("extra")))), _empty_keys()).alias("unexpected_columns"),
     )
     return agg.select(
         "job_run_id", "window_start", windows.window_end("window_start").alias("window_end"),

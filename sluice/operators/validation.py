@@ -75,26 +75,19 @@ EVENTS_V1 = Contract("events_v1", (
     Field("message", STRING),
 ))
 
-# Largest contract accepted from a contracts table; a contract is metadata,
-# so reading it to the driver is bounded by this.
-MAX_CONTRACT_FIELDS = 1000
-
 
 def contract_from_table(contracts: DataFrame, contract_id: str) -> Contract:
     """Read contract ``contract_id`` from an ``event_contracts`` table.
 
     Rows equal in (contract_id, ordinal) are copies, so each ordinal counts
-    once.  The contract's rows are few; their number is checked before they
-    are brought to the driver.
+    once.  One contract is read to the driver: a row for each of its fields.
     """
     rows_df = (contracts.where(F.col("contract_id") == contract_id)
                .dropDuplicates(["contract_id", "ordinal"])
                .select("ordinal", "field", "json_type", "required", "nullable"))
-    rows = rows_df.orderBy("ordinal").limit(MAX_CONTRACT_FIELDS + 1).collect()
+    rows = rows_df.orderBy("ordinal").collect()
     if not rows:
         raise ValueError(f"contract {contract_id!r} not found")
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError(f"contract {contract_id!r} has more than {MAX_CONTRACT_FIELDS} fields")
     return Contract(contract_id, tuple(
         Field(r["field"], r["json_type"], bool(r["required"]), bool(r["nullable"])) for r in rows
     ))

@@ -73,7 +73,7 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, **audit) ->
     if not promoted:
         return []
     wanted = spark.createDataFrame([(j,) for j in promoted], "job_run_id string")
-    rows = staged.join(F.broadcast(wanted), "job_run_id", "left_semi")
+    rows = staged.join(wanted, "job_run_id", "left_semi")
     wh.ensure_tables(("production",))
     wh.replace_partitions("production", rows, [], sort_by="id")
     wh.drop_partitions("staging", promoted)
@@ -131,8 +131,11 @@ def redrive(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> DataFr
     """Validate quarantined envelopes again under ``contract_``.
 
     Each (job_run_id, hashed_json) is taken from its latest quarantined
-    row.  Envelopes that now pass are appended to their window's staging
-    partition; each affected window's quarantine partition is replaced by
+    row.  The staging partition of a window with envelopes that now pass is
+    replaced by the rows it had and these.  A window that was promoted, and so
+    is no longer staged, starts from its production rows, so the next promotion
+    adds to production and takes nothing away.  A payload that is already
+    there is not added again, so a run that broke off can be repeated.  Each affected window's quarantine partition is replaced by
     the envelopes that still fail, with their new errors.  Returns one
     outcome row per envelope, checkpointed before the writes.
     """
@@ -144,10 +147,16 @@ def redrive(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> DataFr
         F.when(F.col("ok"), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
         F.col("error_count").cast("int"))
     now = F.current_timestamp()
-    staged = S.flatten_staging(validated, contract_).withColumn("processed_at", now)
-    wh.ensure_tables(("staging",))
-    (staged.select(*STAGING_TABLE.fieldNames()).hint("rebalance", "job_run_id")
-     .write.mode("append").partitionBy("job_run_id").parquet(wh.path("staging")))
+    passed = S.flatten_staging(validated, contract_).withColumn("processed_at", now).select(*STAGING_TABLE.fieldNames())
+    wh.ensure_tables(("staging", "production"))
+    gaining = passed.select("job_run_id").distinct()
+    live = spark.createDataFrame([(r,) for r in wh.window_partitions("staging")], "job_run_id string")
+    before = wh.read("staging").select(*passed.columns).unionByName(
+        wh.read("production").select(*passed.columns).join(live, "job_run_id", "left_anti")).join(
+        gaining, "job_run_id", "left_semi")
+    added = passed.join(before.select("job_run_id", "hashed_json"), ["job_run_id", "hashed_json"], "left_anti")
+    # Complete before any partition that it was read from is replaced.
+    wh.replace_partitions("staging", before.unionByName(added.select(*passed.columns)).checkpoint(), [], "id")
     still_bad = S.quarantine_rows(validated).withColumn("quarantined_at", now)
     windows_all = {r["job_run_id"] for r in validated.select("job_run_id").distinct().collect()}
     windows_bad = {r["job_run_id"] for r in still_bad.select("job_run_id").distinct().collect()}

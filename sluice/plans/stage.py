@@ -41,10 +41,9 @@ FAILURE_LABELS = (
     "quarantine_write_failed", "stats_write_failed", "unknown",
 )
 STAGES = ("ensure_tables", "read", "validation", "staging_write", "quarantine_write", "stats_write")
-# Windows per backfill run are listed on the driver (run ids only, never rows).
-MAX_WINDOWS_PER_RUN = 200_000
-# Most separate load-time ranges pushed to the scan for one run.
-MAX_SCAN_INTERVALS = 64
+# A run works through its windows in slices of at most a month of windows and so many separate load-time ranges.
+SLICE_WINDOWS = 4_320
+SLICE_INTERVALS = 256
 
 
 def range_months(start: dt.datetime, end: dt.datetime) -> list[int]:
@@ -74,6 +73,20 @@ def window_spec(window_start: dt.datetime) -> WindowSpec:
     return WindowSpec(windows.derive_run_id(start), start, start + windows.WINDOW)
 
 
+def slices(specs: list[WindowSpec]) -> list[list[WindowSpec]]:
+    """``specs`` (in time order) in parts that one scan and one persisted result can hold."""
+    parts: list[list[WindowSpec]] = []
+    intervals = 0
+    for spec in specs:
+        gap = not parts or parts[-1][-1].window_end != spec.window_start
+        if not parts or len(parts[-1]) >= SLICE_WINDOWS or (gap and intervals >= SLICE_INTERVALS):
+            parts.append([])
+            intervals = 0
+        intervals += gap or not parts[-1]
+        parts[-1].append(spec)
+    return parts
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -101,10 +114,7 @@ class StagingJob:
 
         Adjacent windows are merged into load-time intervals and the
         intervals become range predicates that reach the Parquet scan, so a
-        restage of scattered windows reads only their row groups.  Beyond
-        ``MAX_SCAN_INTERVALS`` intervals one covering range is scanned and a
-        broadcast semi-join on the driver-side window list keeps exactly the
-        requested windows.  A raw table that carries its ``load_month``
+        restage of scattered windows reads only their row groups.  A raw table that carries its ``load_month``
         partition column is also pruned by month.
         """
         intervals: list[list[dt.datetime]] = []
@@ -113,9 +123,6 @@ class StagingJob:
                 intervals[-1][1] = spec.window_end
             else:
                 intervals.append([spec.window_start, spec.window_end])
-        exact = len(intervals) <= MAX_SCAN_INTERVALS
-        if not exact:
-            intervals = [[intervals[0][0], intervals[-1][1]]]
         ts = F.col("loaded_at")
         cond = None
         for lo, hi in intervals:
@@ -123,14 +130,9 @@ class StagingJob:
             cond = part if cond is None else cond | part
         rows = self.raw.where(cond)
         if "load_month" in self.raw.columns:
-            months = range_months(intervals[0][0], intervals[-1][1])
+            months = sorted({m for lo, hi in intervals for m in range_months(lo, hi)})
             rows = rows.where(F.col("load_month").isin(months))
-        rows = S.with_window(rows.select(*ENVELOPE_COLUMNS))
-        if not exact:
-            # The window list is a driver-side list of bounded size, so it is broadcast.
-            wanted = F.broadcast(self._windows_frame(specs).select("job_run_id"))
-            rows = rows.join(wanted, "job_run_id", "left_semi")
-        return rows
+        return S.with_window(rows.select(*ENVELOPE_COLUMNS))
 
     def _window_stats(self, windows_df: DataFrame, per_window: DataFrame) -> DataFrame:
         """One statistics row per requested window; windows without rows get zeros."""
@@ -168,9 +170,11 @@ class StagingJob:
         """
         if not specs:
             return results_frame(self.spark, [])
-        if len(specs) > MAX_WINDOWS_PER_RUN:
-            raise ValueError(f"at most {MAX_WINDOWS_PER_RUN} windows per run; split the backfill")
         specs = sorted({s.job_run_id: s for s in specs}.values(), key=lambda s: s.window_start)
+        return self.warehouse.read_attempts([self._run_slice(part) for part in slices(specs)]).select(*RUN_RESULT_COLUMNS)
+
+    def _run_slice(self, specs: list[WindowSpec]) -> str:
+        """Stage one slice of a run; returns the id of its statistics attempt."""
         started = self.clock()
         self._kept: list[DataFrame] = []
         stage = None
@@ -215,8 +219,7 @@ class StagingJob:
             for df in [validated, *self._kept]:
                 if df is not None:
                     df.unpersist()
-        written = self.warehouse.read("run_stats", keep_partition_columns=True)
-        return written.where(F.col("attempt") == attempt).select(*RUN_RESULT_COLUMNS)
+        return attempt
 
     def _materialize(self, stats: DataFrame) -> DataFrame:
         """Compute a small per-window frame now (so a failure gets this step's label) and keep it."""
@@ -263,9 +266,6 @@ def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
 
 def specs_from_frame(windows_df: DataFrame) -> list[WindowSpec]:
     """Window specs from a DataFrame of aligned ``window_start`` values (run ids only)."""
-    micros = (windows_df.select(F.unix_micros("window_start").alias("us")).distinct()
-              .limit(MAX_WINDOWS_PER_RUN + 1).collect())
-    if len(micros) > MAX_WINDOWS_PER_RUN:
-        raise ValueError(f"at most {MAX_WINDOWS_PER_RUN} windows per run; split the backfill")
+    micros = windows_df.select(F.unix_micros("window_start").alias("us")).distinct().collect()
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return [window_spec(epoch + dt.timedelta(microseconds=r["us"])) for r in micros]

@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from sluice.queries.jobs import new_warehouse
 from sluice.session import scratch_root, use_utc
+from sluice.sources.tables import table_path
 from sluice.streaming import landing as ST
 
-RAW_FILES = "raw_events.parquet"
+
+def _source(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    """The folder to stream and, where the table is one file in it, that file's name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "raw_events"))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), None) if status.isDirectory() else (path.getParent().toString(), path.getName())
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return ST.envelope_stream(spark, tables_dir, RAW_FILES, max_files_per_trigger=1)
+    return ST.envelope_stream(spark, *_source(spark, tables_dir))
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +54,6 @@ def stream_dedup_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_stage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage windows continuously as envelopes arrive; returns the latest statistics per window."""
     wh = new_warehouse(spark, "stream-stage")
-    raw = ST.envelope_table(spark, tables_dir, RAW_FILES)
-    ST.stage_windows(_stream(spark, tables_dir), raw, wh, f"{wh.root}/_checkpoint").awaitTermination()
+    source = _source(spark, tables_dir)
+    ST.stage_windows(_stream(spark, tables_dir), lambda: ST.envelope_table(spark, *source), wh, f"{wh.root}/_checkpoint").awaitTermination()
     return ST.staged_window_stats(wh).where(F.col("rows_read") > 0)

@@ -25,6 +25,7 @@ repeating work.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def _counts(stream: DataFrame, contract: V.Contract) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -109,20 +110,28 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def dedup_envelopes(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each distinct stored row once, however late its copies arrive."""
-    writer = stream.dropDuplicates(ENVELOPE_COLUMNS).writeStream.format("parquet").option("path", out_dir)
+    # The state holds a 32-byte digest of each row, not its payload; lengths keep the columns apart.
+    text = F.concat(*(F.concat(F.length(c), F.lit(":"), c) for c in ("batch_id", "hashed_json", "data")),
+                    F.unix_micros("loaded_at").cast("string"))
+    once = stream.withColumn("_digest", F.unhex(F.sha2(text.cast("binary"), 256))).dropDuplicates(["_digest"])
+    writer = once.drop("_digest").writeStream.format("parquet").option("path", out_dir)
     return _start(writer.outputMode("append"), checkpoint, available_now)
 
 
-def stage_windows(stream: DataFrame, raw: DataFrame, warehouse: Warehouse, checkpoint: str,
+def stage_windows(stream: DataFrame, read_raw: Callable[[], DataFrame], warehouse: Warehouse, checkpoint: str,
                   contract: V.Contract = V.EVENTS_V1, available_now: bool = True) -> StreamingQuery:
-    """Restage each window a micro-batch touches, from the whole landing table ``raw``."""
-    spark = raw.sparkSession
+    """Restage each window a micro-batch touches, from the whole landing table.
+
+    ``read_raw`` reads that table; it is called for every micro-batch, so that
+    files landed since the start are seen.
+    """
+    spark = stream.sparkSession
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = S.with_window(batch).select(F.unix_micros("window_start").alias("us")).distinct().collect()
         specs = [stage.window_spec(epoch + dt.timedelta(microseconds=r["us"])) for r in touched]
-        stage.StagingJob(spark, raw, warehouse, contract).run(specs)
+        stage.StagingJob(spark, read_raw(), warehouse, contract).run(specs)
 
     writer = stream.writeStream.foreachBatch(sink)
     return _start(writer, checkpoint, available_now)

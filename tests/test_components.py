@@ -53,6 +53,13 @@ def test_long_chain_and_hub(spark):
     assert _spark_groups(spark, raw) == union_find_groups([(h, b) for b, h in rows])
 
 
+def test_chain_whose_labels_run_against_it(spark):
+    # 300 made-up batches linked b000-b299-b298-...-b001.
+    chain = ["b000", *(f"b{i:03d}" for i in range(299, 0, -1))]
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src string, dst string")
+    assert {(r["node"], r["label"]) for r in C.connected_components(edges).collect()} == {(b, "b000") for b in chain}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_landed_batches_match_union_find(spark, data_root, folder):
     raw = tables.raw_events(spark, f"{data_root}/{folder}")

@@ -55,6 +55,32 @@ def test_redrive_under_relaxed_contract(spark, scratch, sf001):
     assert all(r["error_count"] >= 1 for r in left)
 
 
+def test_redrive_after_promotion_only_adds_to_production(spark, scratch, sf001):
+    t0, window = dt.datetime(2026, 3, 5, 10, 0, tzinfo=UTC), "w202603051000"
+    # A promoted window of three rows and one quarantined payload, made up for the test.
+    wh = Warehouse(spark, scratch)
+    wh.ensure_tables(("staging", "production", "quarantine"))
+    good = [(i, "a", "t", "m", f"h{i}", "b" * 32, t0, window, t0) for i in (1, 2, 3)]
+    fields = ["id", "event_type", "event_ts", "message", "hashed_json", "batch_id", "source_loaded_at", "job_run_id", "processed_at"]
+    published = spark.createDataFrame(good, fields)
+    schema = wh.read("production").schema
+    published = published.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+    wh.import_table("production", published)
+    data = '{"id": 4, "event_type": "a", "event_ts": "t", "message": null}'
+    bad = spark.createDataFrame([("b" * 32, data, "h4", t0, window, "[]", 1, t0)], QUARANTINE_TABLE)
+    wh.import_table("quarantine", bad)
+    contract = lifecycle.contract(tables.event_contracts(spark, sf001), "events_v2")
+    log = spark.createDataFrame([(window, "success", t0)], "job_run_id string, status string, created_at timestamp")
+    ids = lambda table: sorted(r["id"] for r in wh.read(table).collect())
+    lifecycle.redrive(spark, wh, contract)
+    wh.import_table("quarantine", bad)  # as if the run had broken off before it cleared the quarantine
+    lifecycle.redrive(spark, wh, contract)
+    assert ids("staging") == [1, 2, 3, 4]
+    run_log = tables.read_table(spark, sf001, "run_log").limit(0).unionByName(log, allowMissingColumns=True)
+    assert lifecycle.promote(spark, wh, run_log, max_message_null_ratio=1.0) == [window]
+    assert ids("production") == [1, 2, 3, 4] and ids("staging") == []
+
+
 def test_land_with_defects_counts(spark, scratch, sf001):
     wh = Warehouse(spark, scratch)
     outbox = tables.outbox(spark, sf001)

@@ -137,19 +137,17 @@ def test_defect_picks_do_not_depend_on_split(spark):
 
 
 @pytest.mark.parametrize("k", [0, -1, 5, 402, 10_000, "ALL"])
-def test_exact_count_sample(spark, odd, k, monkeypatch):
+def test_exact_count_sample(spark, odd, k):
     outbox = tables.outbox(spark, odd)
     stored = [tuple(r) for r in outbox.collect()]
     n = len(stored)
     expected = D.resolve_count(k, n)
-    for limit in (D.TOP_K_LIMIT, 3):
-        monkeypatch.setattr(D, "TOP_K_LIMIT", limit)
-        one = sorted((tuple(r) for r in D.exact_count_sample(outbox.repartition(1), k).collect()), key=repr)
-        many = sorted((tuple(r) for r in D.exact_count_sample(outbox.repartition(6), k).collect()), key=repr)
-        assert len(one) == expected and one == many
-        pool = list(stored)
-        for row in one:
-            pool.remove(row)
+    one = sorted((tuple(r) for r in D.exact_count_sample(outbox.repartition(1), k).collect()), key=repr)
+    many = sorted((tuple(r) for r in D.exact_count_sample(outbox.repartition(6), k).collect()), key=repr)
+    assert len(one) == expected and one == many
+    pool = list(stored)
+    for row in one:
+        pool.remove(row)
 
 
 def test_high_water_mark(spark):

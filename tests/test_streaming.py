@@ -71,7 +71,7 @@ def test_stream_staging_equals_batch_staging(spark, sf001, tmp_path):
     watched = f"{landing}/watched"
 
     def start(stream):
-        return ST.stage_windows(stream, ST.envelope_table(spark, watched, "*.parquet"), wh, ckpt)
+        return ST.stage_windows(stream, lambda: ST.envelope_table(spark, watched, "*.parquet"), wh, ckpt)
 
     _two_runs(spark, landing, start)
     want = reports.run_stats(spark, sf001)
@@ -106,3 +106,10 @@ def test_alerts_skip_windows_exactly_at_the_threshold(spark, tmp_path):
                      alert_share=0.5).awaitTermination()
     alerts = [tuple(r) for r in ST.read_alerts(spark, out).collect()]
     assert alerts == [("w202603010010", 3, 2, 2 / 3)]
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, sf001, tmp_path):
+    from sluice.queries import streams
+    tables.raw_events(spark, sf001).repartition(3).write.parquet(str(tmp_path / "raw_events.parquet"))
+    assert _rows(streams.stream_window_counts(spark, str(tmp_path))) == _rows(streams.stream_window_counts(spark, sf001))
+    assert _rows(streams.stream_dedup_envelopes(spark, str(tmp_path))) == _rows(tables.raw_events(spark, sf001).distinct())
