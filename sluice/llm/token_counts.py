@@ -38,7 +38,7 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 #: Characters of a text that one chunk holds.
 CHUNK_CHARS = 1 << 16
-#: Distinct units whose counts a worker remembers before it starts afresh.
+#: Distinct units, words and states that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
 
@@ -50,6 +50,10 @@ class WordTransducer:
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.parts = {a + b: (a, b) for a, b in reversed(merges)}
         self.openings = {token[:n] for token in vocab for n in range(1, len(token) + 1)}
+        self.restart()
+
+    def restart(self) -> None:
+        """Forget all compiled states."""
         self.edges: dict[tuple, dict] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.start = self.state(("", (None,), (0,)))
@@ -157,6 +161,8 @@ class TokenCounter(dict):
             self.clear()
         if len(self.words) >= REMEMBERED:
             self.words.clear()
+        if len(self.transducer.edges) >= REMEMBERED:
+            self.transducer.restart()
         self[unit] = total
         return total
 

@@ -50,3 +50,13 @@ def test_nulls_repeats_and_clashing_columns(spark, path):
     assert sorted(map(tuple, got.select(F.coalesce("doc_id", F.lit(0)), "n_bytes", "n_tokens", "over_limit").collect())) == [
         (0, 9, 2, True), (1, 0, 0, False), (1, 0, 0, False)]
     assert T.token_counts(docs.limit(0), path, 1).count() == 0
+
+
+def test_bounded_memory_changes_no_count(path, monkeypatch):
+    counter = T.TokenCounter(open(path, encoding="utf-8").read())
+    texts = odd_texts()[:300]
+    want = [counter.count(text) for text in texts]
+    monkeypatch.setattr(T, "REMEMBERED", 20)
+    small = T.TokenCounter(open(path, encoding="utf-8").read())
+    assert [small.count(text) for text in texts] == want
+    assert len(small) <= 20 and len(small.transducer.edges) < 200
