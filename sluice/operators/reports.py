@@ -158,6 +158,21 @@ def unexpected_key_frequency(validated: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_seen"))
 
 
+def contract_drift_by_day(validated: DataFrame) -> DataFrame:
+    """Per UTC day of load and extra key: accepted rows carrying the key and their share of the day's accepted rows.
+
+    Rows are first counted by day and list of extra keys, so only these counts
+    are exploded and joined.
+    """
+    kinds = (validated.where(F.col("ok")).groupBy(F.to_date("loaded_at").alias("day"), "extra_keys")
+             .agg(F.count(F.lit(1)).alias("n")))
+    days = kinds.groupBy("day").agg(F.sum("n").alias("accepted_rows"))
+    keys = kinds.select("day", "n", F.explode("extra_keys").alias("key_name")).groupBy("day", "key_name").agg(
+        F.sum("n").alias("rows"))
+    return keys.join(days, "day").select(
+        "day", "key_name", "rows", "accepted_rows", (F.col("rows") / F.col("accepted_rows")).alias("share"))
+
+
 def defect_profile_by_batch(validated: DataFrame) -> DataFrame:
     """Known defect kinds per batch, repeats counted.
 

@@ -215,6 +215,11 @@ def unexpected_key_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unexpected_key_frequency(_validated(spark, tables_dir))
 
 
+def contract_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the share of accepted rows carrying each extra key, to time a contract change."""
+    return R.contract_drift_by_day(_validated(spark, tables_dir))
+
+
 def defect_profile_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: parse errors, non-objects and the known defect kinds, repeats counted."""
     return R.defect_profile_by_batch(_validated(spark, tables_dir))

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from sluice.functions import jsontext
 from sluice.functions.timestamps import parse_iso_instant
 from sluice.operators import reports, runlog, staging, validation
 from sluice.plans import stage
-from pyspark.sql import functions as F
+from sluice.queries import reports as queries
+from sluice.sources import tables
+
+import python_oracle as ref
 
 
 def test_timestamp_with_a_newline_is_none(spark):
@@ -51,3 +58,15 @@ def test_large_contracts_are_read_whole(spark):
     rows = [("big", i, f"f{i}", "string", True, False) for i in range(1200)]
     table = spark.createDataFrame(rows, "contract_id string, ordinal int, field string, json_type string, required boolean, nullable boolean")
     assert len(validation.contract_from_table(table, "big").fields) == 1200
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_by_day_counts_every_accepted_row(spark, data_root, folder):
+    accepted, carrying = Counter(), Counter()
+    for r in tables.raw_events(spark, f"{data_root}/{folder}").select("data", F.to_date("loaded_at").alias("day")).collect():
+        ok, _, extra = ref.validate(r["data"], ref.EVENTS_V1)
+        if ok:
+            accepted[r["day"]] += 1
+            carrying.update((r["day"], key) for key in extra)
+    want = {(day, key, n, accepted[day], n / accepted[day]) for (day, key), n in carrying.items()}
+    assert {tuple(r) for r in queries.contract_drift_by_day(spark, f"{data_root}/{folder}").collect()} == want
