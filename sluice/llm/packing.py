@@ -160,9 +160,11 @@ def solve_patterns(demand: np.ndarray, capacity: int) -> list[tuple[int, np.ndar
     if len(sizes):
         need = demand[sizes].astype(float)
         basis = np.diag(capacity // (sizes + 1)).astype(float)
-        inverse = np.linalg.inv(basis)
-        times = inverse @ need
-        for turn in range(40 * len(sizes)):
+        inverse = np.diag(1 / np.diag(basis))
+        # einsum runs in this thread alone; a threaded matrix product can block in a process that has started a JVM.
+        apply = lambda vector: np.einsum("ij,j->i", inverse, vector)
+        times = apply(need)
+        for _ in range(40 * len(sizes)):
             duals = inverse.sum(axis=0)
             priced = np.full(len(demand), -1.0)
             priced[sizes] = duals
@@ -170,17 +172,14 @@ def solve_patterns(demand: np.ndarray, capacity: int) -> list[tuple[int, np.ndar
             if worth <= 1 + GAP:  # duals / worth are feasible, so no plan is shorter than this one / worth
                 break
             column = pattern[sizes].astype(float)
-            move = inverse @ column
-            ratio = np.where(move > 1e-9, times / np.where(move > 1e-9, move, 1), np.inf)
+            move = apply(column)
+            ratio = np.where(move > 1e-7, times / np.where(move > 1e-7, move, 1), np.inf)
             out = int(ratio.argmin())
             basis[:, out] = column
-            if turn % 64 == 63:  # against rounding errors
-                inverse = np.linalg.inv(basis)
-            else:
-                row = inverse[out] / move[out]
-                inverse -= np.outer(move, row)
-                inverse[out] = row
-            times = np.maximum(inverse @ need, 0)
+            row = inverse[out] / move[out]
+            inverse -= np.outer(move, row)
+            inverse[out] = row
+            times = np.maximum(apply(need), 0)
         for k in np.argsort(-times, kind="stable"):
             pattern = np.zeros(len(demand), np.int64)
             pattern[sizes] = np.rint(basis[:, k])
