@@ -116,14 +116,14 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     for _ in range(EPOCHS):
         for truth, at, x in learned:
             weights = leader(at)
-            error = softmax(x @ weights)
+            error = softmax(np.einsum("i,ij->j", x, weights))  # in this thread: threaded products can block beside the JVM
             error[truth] -= 1
             gradient = x[:, None] * error
             after = squares[at] + gradient**2
             z[at] += gradient - (np.sqrt(after) - np.sqrt(squares[at])) / ALPHA * weights
             squares[at] = after
     weights = leader(np.arange(BUCKETS + 1))
-    scores = np.stack([x @ weights[at] for _, at, x in held_back])
+    scores = np.stack([np.einsum("i,ij->j", x, weights[at]) for _, at, x in held_back])
     truths = np.array([truth for truth, _, _ in held_back])
     sharpness = np.geomspace(0.1, 30, 200)  # one over the temperature
     losses = [-np.log(softmax(scores * s)[np.arange(len(truths)), truths] + 1e-12).mean() for s in sharpness]

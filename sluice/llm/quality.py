@@ -69,9 +69,10 @@ def fit_curve(features: np.ndarray, label: np.ndarray) -> tuple[float, ...]:
     scale[scale == 0] = 1.0
     x = np.column_stack([features, np.ones(len(features))]) / scale
     weights, pull = np.zeros(len(scale)), np.r_[np.full(len(scale) - 1, 1e-2), 1e-6]
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (label - p) - pull * weights)
+    for _ in range(50):  # einsum stays in this thread: threaded products can block beside the JVM
+        p = 1 / (1 + np.exp(-np.clip(np.einsum("ni,i->n", x, weights), -30, 30)))
+        bend = np.einsum("n,ni,nj->ij", p * (1 - p), x, x) + np.diag(pull)
+        step = np.linalg.solve(bend, np.einsum("ni,n->i", x, label - p) - pull * weights)
         weights += step
         if abs(step).max() < 1e-8:
             break
