@@ -22,6 +22,13 @@ def parse_iso_instant(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
 
 
+def iso_utc_column(ts: Column | str) -> Column:
+    """A timestamp column as `iso_utc_text` writes one value; assumes a UTC session."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    fraction = F.when(F.pmod(F.unix_micros(t), F.lit(1_000_000)) != 0, F.date_format(t, ".SSSSSS")).otherwise("")
+    return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
+
+
 def iso_utc_text(value: dt.datetime) -> str:
     """``value`` in UTC as ``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00``.
 

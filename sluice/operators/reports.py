@@ -158,6 +158,52 @@ def unexpected_key_frequency(validated: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_seen"))
 
 
+def payload_type_profile(validated: DataFrame) -> DataFrame:
+    """Per top-level member and JSON type: rows, their share of all objects, batches, first and last load time.
+
+    Rows are counted by batch first, so the distinct count meets only these counts.
+    """
+    objects = validated.where("is_object").select("batch_id", "loaded_at", "payload")
+    members = objects.select(
+        "batch_id", "loaded_at", F.explode(F.col("payload").cast("map<string,variant>")).alias("member", "value"))
+    kind = jsontext.json_kind(F.col("value"))
+    json_type = (F.when(kind == "BIGINT", "integer").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+                 .when(kind == "VOID", "null").when(kind.startswith("ARRAY"), "array")
+                 .when(kind.startswith("OBJECT"), "object").otherwise("number"))
+    by_batch = members.groupBy("member", json_type.alias("json_type"), "batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    all_rows = objects.agg(F.count(F.lit(1))).scalar()
+    return by_batch.groupBy("member", "json_type").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("batches"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen")).select(
+        "member", "json_type", "rows", (F.col("rows") / all_rows).alias("row_share"), "batches", "first_seen", "last_seen")
+
+
+def missing_event_ids(validated: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Unbroken stretches of ids that a committed load reserved and none of its payloads carries.
+
+    A stretch lies between two neighbouring landed ids of a load, where the
+    ids just outside the reserved range count as landed.  Neighbours are found
+    within blocks of 65,536 ids and then between the ends of blocks, so that a
+    load of any size is spread over many tasks.
+    """
+    loads = ledger.where("status = 'committed' and first_id <= last_id").select("load_id", "batch_id", "first_id", "last_id")
+    number = jsontext.member_variant(F.col("payload"), "id")
+    landed = validated.where(F.col("is_object") & (jsontext.json_kind(number) == "BIGINT")).select(
+        "batch_id", F.try_variant_get("payload", "$.id", "bigint").alias("id")).distinct()
+    inside = loads.join(landed, "batch_id").where(F.col("id").between(F.col("first_id"), F.col("last_id")))
+    outside = loads.withColumn("id", F.explode(F.array(F.col("first_id") - 1, F.col("last_id") + 1)))
+    ids = inside.select("load_id", "batch_id", "id").unionByName(outside.select("load_id", "batch_id", "id")).withColumn(
+        "block", F.shiftright("id", 16))
+    within = ids.withColumn("before", F.lag("id").over(Window.partitionBy("load_id", "block").orderBy("id")))
+    blocks = ids.groupBy("load_id", "batch_id", "block").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    between = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("load_id").orderBy("block")))
+    columns = ["load_id", "batch_id", "before", "id"]
+    return within.select(columns).unionByName(between.select(columns)).where("id - before > 1").select(
+        "load_id", "batch_id", (F.col("before") + 1).alias("first_missing_id"), (F.col("id") - 1).alias("last_missing_id"),
+        (F.col("id") - F.col("before") - 1).alias("missing"))
+
+
 def contract_drift_by_day(validated: DataFrame) -> DataFrame:
     """Per UTC day of load and extra key: accepted rows carrying the key and their share of the day's accepted rows.
 

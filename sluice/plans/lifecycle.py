@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import windows
 from sluice.operators import runlog as RL
 from sluice.operators import staging as S
 from sluice.operators import validation as V
+from sluice.operators.repairs import undo_defects
 from sluice.sources.schemas import STAGED_COLUMNS, STAGING_TABLE
 from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse, checked_run_id
 
@@ -80,11 +83,6 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, **audit) ->
     return promoted
 
 
-def production_rows(wh: Warehouse, run_ids: list[str]) -> DataFrame:
-    prod = wh.read("production")
-    return prod.where(F.col("job_run_id").isin(run_ids)).select(*STAGED_COLUMNS)
-
-
 def drop_staged(wh: Warehouse, run_ids: list[str]) -> None:
     """Drop staged windows; windows already gone are ignored and production is untouched."""
     wh.drop_partitions("staging", run_ids)
@@ -94,10 +92,12 @@ def swap_partition(wh: Warehouse, table: str, run_id: str, rows: DataFrame, sort
                    catalog_table: str | None = None) -> str:
     """Replace one window partition with no empty gap visible to catalog readers.
 
-    The new rows are written completely to a per-run scratch folder first;
-    then the catalog entry of the partition is pointed at that folder in one
-    metadata operation.  Readers of the catalog table see either the old
-    rows or the new ones.  Returns the catalog table name.
+    The new rows are written completely to a per-run scratch folder, and the
+    catalog entry of the partition is pointed there in one metadata operation.
+    While catalog readers see these rows, the partition's own folder is
+    replaced by them; then the entry points to that folder again, so the catalog
+    and the warehouse's own readers hold the same rows.  Returns the catalog
+    table's name; it has all windows of ``table``.
     """
     spark = wh.spark
     run_id = checked_run_id(run_id)
@@ -108,9 +108,17 @@ def swap_partition(wh: Warehouse, table: str, run_id: str, rows: DataFrame, sort
     ddl_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table].fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_cols}) USING parquet "
               f"PARTITIONED BY (job_run_id) LOCATION '{wh.path(table)}'")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (job_run_id='{run_id}')")
-    spark.sql(f"ALTER TABLE {name} PARTITION (job_run_id='{run_id}') SET LOCATION '{fresh_dir}'")
-    spark.catalog.refreshTable(name)
+
+    def point_to(folder: str) -> None:
+        spark.sql(f"ALTER TABLE {name} PARTITION (job_run_id='{run_id}') SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+
+    point_to(fresh_dir)
+    fresh = spark.read.schema(wh.schema(table)).parquet(fresh_dir)
+    wh.replace_partition(table, run_id, fresh, sort_by)
+    point_to(wh.partition_path(table, run_id))
     return name
 
 
@@ -127,25 +135,16 @@ def expire_quarantine(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
     return expiry
 
 
-def redrive(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> DataFrame:
-    """Validate quarantined envelopes again under ``contract_``.
+def settle_quarantine(spark: SparkSession, wh: Warehouse, validated: DataFrame, contract_: V.Contract) -> None:
+    """Move quarantined envelopes that now pass to staging and keep the others with their new errors.
 
-    Each (job_run_id, hashed_json) is taken from its latest quarantined
-    row.  The staging partition of a window with envelopes that now pass is
+    The staging partition of a window with envelopes that now pass is
     replaced by the rows it had and these.  A window that was promoted, and so
     is no longer staged, starts from its production rows, so the next promotion
-    adds to production and takes nothing away.  A payload that is already
-    there is not added again, so a run that broke off can be repeated.  Each affected window's quarantine partition is replaced by
-    the envelopes that still fail, with their new errors.  Returns one
-    outcome row per envelope, checkpointed before the writes.
+    adds to production and takes nothing away.  A row that is already there is
+    not added again, so a run that broke off can be repeated.  Each affected
+    window's quarantine partition is replaced by the envelopes that still fail.
     """
-    latest = RL.latest_quarantine_rows(wh.read("quarantine"))
-    envelopes = latest.select("batch_id", "data", "hashed_json", "loaded_at", "job_run_id")
-    validated = V.validate(envelopes, contract_).checkpoint()
-    outcome = validated.select(
-        "job_run_id", "hashed_json", "batch_id", "loaded_at",
-        F.when(F.col("ok"), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
-        F.col("error_count").cast("int"))
     now = F.current_timestamp()
     passed = S.flatten_staging(validated, contract_).withColumn("processed_at", now).select(*STAGING_TABLE.fieldNames())
     wh.ensure_tables(("staging", "production"))
@@ -154,11 +153,78 @@ def redrive(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> DataFr
     before = wh.read("staging").select(*passed.columns).unionByName(
         wh.read("production").select(*passed.columns).join(live, "job_run_id", "left_anti")).join(
         gaining, "job_run_id", "left_semi")
-    added = passed.join(before.select("job_run_id", "hashed_json"), ["job_run_id", "hashed_json"], "left_anti")
+    there = before.select(*[F.col(c).alias(f"_{c}") for c in STAGED_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAGED_COLUMNS])
+    added = passed.join(there, same, "left_anti")
     # Complete before any partition that it was read from is replaced.
-    wh.replace_partitions("staging", before.unionByName(added.select(*passed.columns)).checkpoint(), [], "id")
+    wh.replace_partitions("staging", before.unionByName(added).checkpoint(), [], "id")
     still_bad = S.quarantine_rows(validated).withColumn("quarantined_at", now)
     windows_all = {r["job_run_id"] for r in validated.select("job_run_id").distinct().collect()}
     windows_bad = {r["job_run_id"] for r in still_bad.select("job_run_id").distinct().collect()}
     wh.replace_partitions("quarantine", still_bad, sorted(windows_all - windows_bad), "hashed_json")
-    return outcome
+
+
+def quarantined_envelopes(wh: Warehouse) -> DataFrame:
+    """Each quarantined (job_run_id, hashed_json) once, as its latest row has it."""
+    return RL.latest_quarantine_rows(wh.read("quarantine")).select(
+        "batch_id", "data", "hashed_json", "loaded_at", "job_run_id")
+
+
+def outcome_columns() -> list[Column]:
+    outcome = F.when(F.col("ok"), "staged").otherwise("quarantined").alias("outcome")
+    return [outcome, F.col("error_count").cast("int")]
+
+
+def redrive(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> DataFrame:
+    """Validate quarantined envelopes again under ``contract_`` and settle them.
+
+    Returns one outcome row per envelope, checkpointed before the writes.
+    """
+    validated = V.validate(quarantined_envelopes(wh), contract_).checkpoint()
+    settle_quarantine(spark, wh, validated, contract_)
+    return validated.select("job_run_id", "hashed_json", "batch_id", "loaded_at", *outcome_columns())
+
+
+def repair_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Undo the known defects of quarantined payloads, validate them again and settle them.
+
+    Envelopes that still fail stay as they were landed.  Returns one outcome
+    row per envelope, with the repairs and, if it is now staged, its values.
+    """
+    validated = V.validate(undo_defects(quarantined_envelopes(wh)), data_col="mended").checkpoint()
+    settle_quarantine(spark, wh, validated, V.EVENTS_V1)
+    types = {V.INTEGER: "bigint", V.STRING: "string"}
+    values = [F.when(F.col("ok"), F.try_variant_get("payload", f"$.{f.name}", types[f.json_type])).alias(f.name)
+              for f in V.EVENTS_V1.fields]
+    return validated.select("job_run_id", "hashed_json", "batch_id", "loaded_at", "repairs",
+                            *outcome_columns(), *values)
+
+
+def roll_out_contract(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> None:
+    """Apply a corrected contract to what is quarantined, and publish the windows that gain rows.
+
+    A gaining window is published whole, with the rows it had.  If the gained
+    rows repeat too many ids it waits in staging, and production keeps what it
+    has.  Whether messages may be null is the contract's matter, not the audit's.
+    """
+    redrive(spark, wh, contract_)
+    promote(spark, wh, wh.read("run_stats"), max_message_null_ratio=1.0)
+
+
+def recall_failed_loads(wh: Warehouse, ledger: DataFrame) -> DataFrame:
+    """Take the rows of loads that never committed out of production.
+
+    A batch is recalled when the ledger knows it and none of its entries is
+    committed.  Only partitions that hold such rows are replaced; one left
+    without rows is dropped.  Returns the rows recalled from each batch.
+    """
+    never = ledger.groupBy("batch_id").agg(F.max(F.col("status") == "committed").alias("committed")).where(
+        "not committed").select("batch_id")
+    production = wh.read("production")
+    recalled = production.join(never, "batch_id").groupBy("job_run_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("rows")).checkpoint()
+    touched = recalled.select("job_run_id").distinct()
+    kept = production.join(touched, "job_run_id", "left_semi").join(never, "batch_id", "left_anti").checkpoint()
+    emptied = [r["job_run_id"] for r in touched.join(kept, "job_run_id", "left_anti").collect()]
+    wh.replace_partitions("production", kept, emptied, sort_by="id")
+    return recalled.groupBy("batch_id").agg(F.sum("rows").alias("rows"))

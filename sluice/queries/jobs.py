@@ -108,8 +108,8 @@ def promote_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     wh = new_warehouse(spark, "promote")
     _stage_everything(spark, tables_dir, wh)
-    promoted = lifecycle.promote(spark, wh, tables.run_log(spark, tables_dir))
-    return lifecycle.production_rows(wh, promoted)
+    lifecycle.promote(spark, wh, tables.run_log(spark, tables_dir))
+    return wh.read("production").select(*STAGED_COLUMNS)
 
 
 def drop_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +133,34 @@ def redrive_quarantine(spark: SparkSession, tables_dir: str, contract_id: str =
     wh.import_table("quarantine", tables.quarantine_events(spark, tables_dir))
     contract = lifecycle.contract(tables.event_contracts(spark, tables_dir), contract_id)
     return lifecycle.redrive(spark, wh, contract)
+
+
+def repair_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo the known defects of quarantined payloads and stage those that then pass."""
+    wh = new_warehouse(spark, "repair")
+    wh.import_table("quarantine", tables.quarantine_events(spark, tables_dir))
+    return lifecycle.repair_quarantine(spark, wh)
+
+
+def _publish_everything(spark: SparkSession, tables_dir: str, wh: Warehouse) -> None:
+    """Stage every window and promote those that pass the audit."""
+    _stage_everything(spark, tables_dir, wh)
+    lifecycle.promote(spark, wh, wh.read("run_stats"))
+
+
+def roll_out_contract(spark: SparkSession, tables_dir: str, contract_id: str = "events_v2") -> DataFrame:
+    """Publish all windows, then what a corrected contract accepts besides; returns production."""
+    wh = new_warehouse(spark, "rollout")
+    _publish_everything(spark, tables_dir, wh)
+    lifecycle.roll_out_contract(spark, wh, lifecycle.contract(tables.event_contracts(spark, tables_dir), contract_id))
+    return wh.read("production").select(*STAGED_COLUMNS)
+
+
+def recall_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all windows, then take out the rows of loads that never committed; returns production."""
+    wh = new_warehouse(spark, "recall")
+    _publish_everything(spark, tables_dir, wh)
+    recalled = lifecycle.recall_failed_loads(wh, tables.load_ledger(spark, tables_dir))
+    total = recalled.agg(F.count("*").alias("batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
+    log.info("recalled %d rows of %d batches that never committed", total["rows"], total["batches"])
+    return wh.read("production").select(*STAGED_COLUMNS)

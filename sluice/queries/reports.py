@@ -354,6 +354,16 @@ def redrive_candidates(spark: SparkSession, tables_dir: str, contract_id: str =
         "job_run_id", *[F.col(c).cast("bigint").alias(c) for c in ("envelopes", "would_stage", "still_rejected")])
 
 
+def payload_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which members landed payloads carry, and with which JSON types."""
+    return R.payload_type_profile(_validated(spark, tables_dir))
+
+
+def missing_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that committed loads reserved and no readable landed payload carries."""
+    return R.missing_event_ids(_validated(spark, tables_dir), tables.load_ledger(spark, tables_dir))
+
+
 def request_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct aligned windows that valid orchestrator requests cover, with demand per window."""
     use_utc(spark)

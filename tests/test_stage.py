@@ -235,6 +235,7 @@ def test_swap_partition_replaces_rows_through_the_catalog(spark, scratch):
     fresh = wh.read("staging").where(F.col("id") <= 2)
     name = lifecycle.swap_partition(wh, "staging", "w202606051150", fresh, "id")
     assert spark.table(name).where(F.col("job_run_id") == "w202606051150").count() == 2
+    assert wh.read("staging").count() == spark.table(name).count() == 2
 
 
 def test_windows_staged_side_by_side_lose_nothing(spark, scratch):
