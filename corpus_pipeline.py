@@ -21,7 +21,7 @@ LEAST_CERTAINTY = 0.5
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are probably good text, judged by the labelled ones among them."""
     model = queries.quality_model(docs, queries.table(spark, tables_dir, "labels"))
-    return quality.score_quality(docs, model, score="_score").where(F.col("_score") >= queries.LEAST_QUALITY).drop("_score")
+    return docs.where(quality.good_probability(F.col("text"), model) >= queries.LEAST_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,8 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = queries.language_model(docs)
     if not model.languages:
         return docs
-    found = language.predicted_language(F.col("text"), model)
-    return docs.withColumn("_score", found["score"]).where(F.col("_score") >= LEAST_CERTAINTY).drop("_score")
+    return docs.where(language.predicted_language(F.col("text"), model)["score"] >= LEAST_CERTAINTY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -162,5 +162,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter is ``und`` with score 0.  Columns of
     the same names are replaced.
     """
-    found = docs.withColumn("_found", predicted_language(F.col(text), model))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    found = predicted_language(F.col(text), model)
+    return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})

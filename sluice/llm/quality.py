@@ -108,13 +108,17 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
     return model._replace(curve=fit_curve(known[:, :2], known[:, 2]))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
-    """``docs`` with the probability that each text is good.
+def good_probability(text: Column, model: QualityModel) -> Column:
+    """The probability that a text is good.
 
     Whole texts are scored.  An empty or null text gets the score of the
-    shortest texts that both dictionaries compress alike.  A column of the same
-    name is replaced.
+    shortest texts that both dictionaries compress alike.
     """
     difference, short, offset = model.curve
-    odds = saved_by_good(F.col(text), model) * difference + shortness(F.col(text)) * short + offset
-    return docs.withColumn(score, 1 / (1 + F.exp(-odds)))
+    odds = saved_by_good(text, model) * difference + shortness(text) * short + offset
+    return 1 / (1 + F.exp(-odds))
+
+
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
+    """``docs`` with `good_probability` of each text; a column of the same name is replaced."""
+    return docs.withColumn(score, good_probability(F.col(text), model))

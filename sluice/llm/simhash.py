@@ -174,5 +174,6 @@ def keep_first_of_each(docs: DataFrame, words: int, distance: int, doc_id: str =
                                                            F.min(F.col("doc_id") > F.col("component_id")).alias("_drop"))
              .where("_drop or _rows > 1").checkpoint())
     once = docs.join(marks, docs[doc_id] == marks["_id"], "left_anti")
-    repeated = docs.join(marks.where("not _drop"), docs[doc_id] == F.col("_id"), "left_semi")
+    first = marks.where("not _drop")
+    repeated = docs.join(first, docs[doc_id] == first["_id"], "left_semi")
     return once.unionByName(repeated.dropDuplicates())
