@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.windows import window_run_id
 from sluice.operators import runlog as RL
-from sluice.plans import lifecycle, stage
+from sluice.plans import land, lifecycle, stage
 from sluice.queries.reports import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from sluice.session import scratch_root, use_utc
 from sluice.sources import tables
 from sluice.sources.schemas import RUN_RESULT_COLUMNS, STAGED_COLUMNS
-from sluice.sources.warehouse import Warehouse
+from sluice.sources.warehouse import SQL_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -164,3 +166,22 @@ def recall_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = recalled.agg(F.count("*").alias("batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
     log.info("recalled %d rows of %d batches that never committed", total["rows"], total["batches"])
     return wh.read("production").select(*STAGED_COLUMNS)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, window_start: dt.datetime = DEFAULT_WINDOW_START) -> DataFrame:
+    """Land, stage and publish all windows, stage one again, and count what SQL users see by table and window."""
+    wh = new_warehouse(spark, "sql")
+    wh.register_tables()
+    wh.append_raw(tables.raw_events(spark, tables_dir), land.DEFAULT_CHUNK_ROWS)
+    raw = wh.raw_envelopes()
+    job = stage.StagingJob(spark, raw, wh)
+    job.run(stage.specs_from_frame(lifecycle.window_starts_of(RL.window_row_counts(raw))))
+    lifecycle.promote(spark, wh, wh.read("run_stats"))
+    job.run([stage.window_spec(window_start)])
+    counts = []
+    for table, name in SQL_NAMES.items():
+        rows = spark.table(name)
+        run_id = window_run_id("loaded_at") if table == "raw_events" else F.col("job_run_id")
+        counts.append(rows.groupBy(run_id.alias("job_run_id")).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("production" if table == "production" else name).alias("table_name"), "job_run_id", "rows"))
+    return reduce(DataFrame.unionByName, counts)

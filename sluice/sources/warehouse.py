@@ -58,6 +58,16 @@ PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
 }
 
 
+# Names under which SQL users find the tables.
+SQL_NAMES = {
+    "raw_events": "raw.raw_events",
+    "staging": "raw.stg_events",
+    "quarantine": "quarantine.raw_events",
+    "run_stats": "statistics.stg_events",
+    "production": "production.stg_events",
+}
+
+
 RUN_ID_PATTERN = re.compile(r"^w\d{12}$")
 
 
@@ -78,6 +88,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._sql_names: dict[str, str] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -155,6 +166,29 @@ class Warehouse:
         prefix = "job_run_id="
         return sorted(n[len(prefix):] for n in self._children(self.path(table)) if n.startswith(prefix))
 
+    # ------------------------------------------------------------ SQL
+    def register_tables(self, names: dict[str, str] = SQL_NAMES) -> None:
+        """Let SQL users read this warehouse's tables as ``database.table``.
+
+        The names stand for the folders that `read` reads, so both always hold
+        the same rows.  A name that another warehouse had moves here; its
+        files stay.  This object refreshes a name after each of its writes.  Other
+        sessions keep a table's file list for ``spark.sql.metadataCacheTTLSeconds``.
+        """
+        self.ensure_tables(tuple(names))
+        for table, name in names.items():
+            database = name.split(".")[0]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_databases/{database}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table].fields)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{self.path(table)}'")
+        self._sql_names = dict(names)
+
+    def _written(self, table: str) -> None:
+        """Show a write to SQL readers of this session."""
+        if table in self._sql_names:
+            self.spark.catalog.refreshTable(self._sql_names[table])
+
     # ------------------------------------------------------------ writes
     def replace_partition(self, table: str, job_run_id: str, rows: DataFrame, sort_by: str) -> None:
         """Make partition ``job_run_id`` of ``table`` hold exactly ``rows``.
@@ -165,6 +199,7 @@ class Warehouse:
         cols = [c for c in TABLE_SCHEMAS[table].fieldNames() if c != "job_run_id"]
         (rows.select(*cols).sortWithinPartitions(sort_by)
          .write.mode("overwrite").parquet(self.partition_path(table, job_run_id)))
+        self._written(table)
 
     def replace_partitions(self, table: str, rows: DataFrame, empty_run_ids: list[str], sort_by: str) -> None:
         """Replace many window partitions in one job.
@@ -195,6 +230,7 @@ class Warehouse:
         dropped = [r for r in run_ids if r in present]
         for run_id in dropped:
             self._delete_dir(self.partition_path(table, run_id))
+        self._written(table)
         return dropped
 
     def drop_partition(self, table: str, job_run_id: str) -> bool:
@@ -209,6 +245,7 @@ class Warehouse:
         month = F.date_format("window_start", "yyyyMM").cast("int").alias("window_month")
         (rows.select(*cols, month).coalesce(1).write.mode("append")
          .partitionBy("window_month").parquet(f"{self.path('run_stats')}/attempt={attempt}"))
+        self._written("run_stats")
         return attempt
 
     def read_attempts(self, attempts: list[str]) -> DataFrame:
@@ -232,6 +269,7 @@ class Warehouse:
          .hint("rebalance", "load_month").sortWithinPartitions("loaded_at", "batch_id")
          .write.mode("append").option("maxRecordsPerFile", chunk_rows)
          .partitionBy("load_month").parquet(f"{self.path('raw_events')}/load={key}"))
+        self._written("raw_events")
         return key
 
     def append_raw_batch(self, envelopes: DataFrame, batch_id: str, load_month: int, chunk_rows: int) -> None:
@@ -241,6 +279,7 @@ class Warehouse:
         target = f"{self.path('raw_events')}/load={batch_id}/load_month={load_month}"
         (envelopes.select(*ENVELOPE.fieldNames())
          .write.mode("append").option("maxRecordsPerFile", chunk_rows).parquet(target))
+        self._written("raw_events")
 
     def write_ledger_rows(self, rows: DataFrame) -> None:
         """Append ledger entries (a reservation, a final state or an import) as one new entry folder."""
@@ -262,3 +301,4 @@ class Warehouse:
         cols = TABLE_SCHEMAS[table].fieldNames()
         (rows.select(*cols).hint("rebalance", "job_run_id")
          .write.mode("append").partitionBy("job_run_id").parquet(self.path(table)))
+        self._written(table)

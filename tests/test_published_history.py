@@ -10,6 +10,7 @@ import pytest
 
 from sluice.operators import reports as R
 from sluice.operators import staging as S
+from sluice.plans import stage
 from sluice.queries import jobs, reports
 from sluice.sources import tables
 from sluice.sources.schemas import ENVELOPE, LOAD_LEDGER, STAGED_COLUMNS
@@ -141,3 +142,17 @@ def test_roll_out_contract(spark, odd):
         elif window in passed:
             want += rows[window]
     assert gained and bag(jobs.roll_out_contract(spark, odd).collect()) == bag(want)
+
+
+def test_registered_tables_show_what_the_jobs_left(spark, odd):
+    rows, passed = published_at_first(spark, odd)
+    again = stage.window_spec(reports.DEFAULT_WINDOW_START).job_run_id
+    stats = {r["job_run_id"]: r for r in reports.run_stats(spark, odd).collect()}
+    want = {("raw.raw_events", w): r["rows_read"] for w, r in stats.items()}
+    want |= {("statistics.stg_events", w): 1 for w in stats}
+    want["statistics.stg_events", again] = 1 + (again in stats)
+    want |= {("quarantine.raw_events", w): r["rows_quarantined"] for w, r in stats.items() if r["rows_quarantined"]}
+    want |= {("production", w): len(rows[w]) for w in passed}
+    want |= {("raw.stg_events", w): len(r) for w, r in rows.items() if r and (w not in passed or w == again)}
+    got = jobs.register_tables(spark, odd).collect()
+    assert bag(got) == bag((*k, n) for k, n in want.items())
