@@ -26,7 +26,7 @@ BLOCK = 1024
 DICTIONARY_BYTES = 1 << 16
 #: Length at which a text counts as half short.
 SHORT_BYTES = 64
-#: Labelled documents of each class whose blocks train a dictionary, and documents that fit the curve.
+#: Labelled documents of each class whose blocks train a dictionary, and different texts that fit the curve.
 DICTIONARY_DOCS = 10_000
 CURVE_DOCS = 20_000
 
@@ -84,7 +84,7 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
 
     The model is fitted on the driver to a sample: a block of each of up to
     ``DICTIONARY_DOCS`` documents a class, and the features of up to
-    ``CURVE_DOCS``.  Documents are drawn by the hash of their text.  Without
+    ``CURVE_DOCS`` different texts.  Both are drawn by the hash of the text.  Without
     examples of both classes the model gives every text a score of one half.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
@@ -103,8 +103,13 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
         except zstandard.ZstdError:  # too few samples to choose from: all of them are the dictionary
             dictionaries.append(b"".join(parts)[:DICTIONARY_BYTES].ljust(8, b" "))
     model = QualityModel(*dictionaries)
-    sample = rows.orderBy(F.xxhash64("draw")).limit(CURVE_DOCS)
-    known = np.array(sample.select(saved_by_good(F.col("text"), model), shortness(F.col("text")), "label").collect(), float)
+    # The lots are drawn among hashes alone, so that no text is sorted or compressed before it is chosen.
+    lot = F.xxhash64("draw")
+    last = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(CURVE_DOCS).agg(F.max("lot")).first()[0]
+    features = rows.where(lot <= last).select(
+        "draw", saved_by_good(F.col("text"), model).alias("saved"), shortness(F.col("text")).alias("short"), "label")
+    known = np.array(features.dropDuplicates(["draw", "label"]).drop("draw").collect(), float)
+    known = known[np.lexsort(known.T)]  # the same sums in every run
     return model._replace(curve=fit_curve(known[:, :2], known[:, 2]))
 
 
