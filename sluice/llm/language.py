@@ -3,15 +3,17 @@
 Texts become TF-IDF vectors of hashed n-grams of one to three characters:
 an n-gram's share of the text times how rare it is among documents.  Document
 frequencies are counted over all documents that may be learned from.  A
-multinomial logistic regression is trained on a sample by
+multinomial logistic regression is trained on a sample of every language by
 follow-the-regularised-leader steps; its elastic-net penalty sets most weights
 to exactly zero.  Last, one temperature is fitted on held-back documents of the
-sample, so that a score is the share of such predictions that are right.
+sample, each language weighted by its share of all texts, so that a score is
+the share of such predictions that are right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 #: Characters whose n-grams are looked up at once.
 CHUNK_CHARS = 1 << 16
-#: Labelled documents that are learned from, and characters of each.
+#: Different texts that are learned from, shared among the languages; how many of each language are drawn
+#: even if that makes more in all; and characters of each text.
 TRAINING_DOCS = 8_000
+LEAST_DOCS = 200
 TRAINING_CHARS = 2_000
 #: Step size, its smoothing, and the two elastic-net penalties.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.02, 0.01
@@ -80,31 +84,54 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
+def docs_per_language(counts: Iterable[int]) -> int:
+    """The most texts to take of each language; what small languages leave of ``TRAINING_DOCS`` goes to larger ones."""
+    counts, left = sorted(counts), TRAINING_DOCS
+    for i, count in enumerate(counts):
+        share = left // (len(counts) - i)
+        if count > share:
+            return max(share, LEAST_DOCS)
+        left -= count
+    return max(TRAINING_DOCS, LEAST_DOCS)
+
+
 def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Fit a model to the rows that have a language and a text with letters.
 
     Frequencies cover all rows with a text; weights are fitted on the driver to
-    up to ``TRAINING_DOCS`` documents, drawn by the hash of their text, and to a
-    passage of up to ``TRAINING_CHARS`` characters of each.  Without such rows
-    the model knows no language and leaves every text undetermined.
+    a passage of up to ``TRAINING_CHARS`` characters of each text in a sample.
+    The sample has all different texts of a language or, of larger ones, about
+    `docs_per_language`, drawn by the hash of the text.  Without such rows the
+    model knows no language and leaves every text undetermined.
     """
     total, found = document_frequencies(docs, text)
     rarity = np.log((1 + total) / (1 + found)) + 1
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where(
         "length(text) > 0 and lang is not null").withColumn("draw", F.xxhash64("text"))
-    at = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1) + 1
-    drawn = (rows.select("draw", "lang", F.substring("text", at.cast("int"), F.lit(TRAINING_CHARS)).alias("text"))
-             .orderBy("draw", "lang").limit(TRAINING_DOCS).collect())
+    texts = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
+    most = docs_per_language(texts.values())
+    # Hashes are spread evenly, so a language's share of their range holds that share of its texts.
+    last = docs.sparkSession.createDataFrame(
+        [(language, 2**64 * min(most, n) // n - 2**63 - 1) for language, n in texts.items()], "lang string, last long")
+    lot = F.xxhash64("draw")
+    at = F.pmod(lot, F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1) + 1
+    drawn = (rows.join(F.broadcast(last), "lang").where("draw <= last")
+             .select(lot.alias("lot"), "lang", F.substring("text", at.cast("int"), F.lit(TRAINING_CHARS)).alias("text"))
+             .dropDuplicates(["lot", "lang"]).collect())
+    drawn.sort(key=lambda r: (r["lot"], r["lang"]))  # languages mixed, and the same order in every run
     sample = [(r["lang"], np.unique(np.concatenate([*gram_buckets(r["text"])]), return_counts=True))
               for r in drawn if has_letter(r["text"])]
     if not sample:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted({language for language, _ in sample})
     index = {language: i for i, language in enumerate(languages)}
-    examples = [(index[language], np.r_[buckets, BUCKETS], np.r_[counts / counts.sum() * rarity[buckets], 1.0])
-                for language, (buckets, counts) in sample]
-    held_back = examples[::5] if len(examples) >= 50 else examples
-    learned = [e for i, e in enumerate(examples) if i % 5] if len(examples) >= 50 else examples
+    learned, held_back, seen = [], [], Counter()
+    for language, (buckets, counts) in sample:
+        seen[language] += 1  # every fifth of each language is held back, so none is left out of learning
+        (learned if seen[language] % 5 else held_back).append(
+            (index[language], np.r_[buckets, BUCKETS], np.r_[counts / counts.sum() * rarity[buckets], 1.0]))
+    if len(held_back) < 10:
+        learned = held_back = learned + held_back
 
     # Per weight: the leader's sum of adjusted gradients and the sum of their squares.
     z, squares = np.zeros((2, BUCKETS + 1, len(languages)))
@@ -125,8 +152,10 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     weights = leader(np.arange(BUCKETS + 1))
     scores = np.stack([np.einsum("i,ij->j", x, weights[at]) for _, at, x in held_back])
     truths = np.array([truth for truth, _, _ in held_back])
+    shares = np.array([texts[language] for language in languages])[truths] / np.bincount(truths)[truths]
     sharpness = np.geomspace(0.1, 30, 200)  # one over the temperature
-    losses = [-np.log(softmax(scores * s)[np.arange(len(truths)), truths] + 1e-12).mean() for s in sharpness]
+    losses = [-np.average(np.log(softmax(scores * s)[np.arange(len(truths)), truths] + 1e-12), weights=shares)
+              for s in sharpness]
     weights *= sharpness[int(np.argmin(losses))]
     return LanguageModel(languages, (weights[:-1] * rarity[:, None]).astype(np.float32), weights[-1])
 

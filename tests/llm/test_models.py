@@ -58,6 +58,27 @@ def test_language(spark, documents):
     assert odd == {(1, "und", True), (2, "und", True), (3, "und", True), (None, "x", False)}
 
 
+def test_language_rare_among_many_and_among_copies(spark, monkeypatch):
+    # Made-up texts: two common languages, one with few texts, and one text copied over and over.
+    monkeypatch.setattr(language, "TRAINING_DOCS", 200)
+    monkeypatch.setattr(language, "LEAST_DOCS", 20)
+    pick = random.Random(3)
+    rows = [(made_up("xy"[i % 2], pick, 30), "xy"[i % 2]) for i in range(6000)]
+    rare = [(" ".join(pick.choice(["ψυχή", "λόγος", "θάλασσα", "ήλιος"]) for _ in range(30)), "z") for _ in range(12)]
+    docs = spark.createDataFrame(rows + rare + rows[:1] * 3000, "text string, lang string").repartition(4)
+    model = language.train_language(docs)
+    assert model.languages == ["x", "y", "z"]
+    found = language.identify_languages(spark.createDataFrame(rare + rows[:100], docs.schema), model)
+    assert found.where("lang != lang_pred").count() == 0
+
+
+def test_texts_per_language():
+    assert language.docs_per_language([10**6] * 4) == language.TRAINING_DOCS // 4
+    assert language.docs_per_language([10**6, 2_000, 10**6]) == (language.TRAINING_DOCS - 2_000) // 2
+    assert language.docs_per_language([10**6] * 1000) == language.LEAST_DOCS
+    assert language.docs_per_language([5, 7]) >= 7
+
+
 def test_language_without_examples(spark, documents):
     model = language.train_language(documents.limit(0))
     assert {r["lang_pred"] for r in language.identify_languages(documents, model).collect()} == {"und"}
