@@ -6,7 +6,8 @@ lists are read in step from the end that adds most to its score.  What a
 vector can still reach lies between two bounds: the part already read plus, for
 its unread dimensions, the lists' last values or the values just read.  Vectors
 whose upper bound falls below the k-th best lower bound are out; reading stops
-when few are left, and only their scores are worked out.  The k-th best score
+when few are left, at the latest at the lists' ends, and only their scores are
+worked out.  The k-th best score
 of earlier blocks counts for the next ones too.
 
 Queries are taken in slices of bounded size, each sent to all tasks, and every
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 QUERIES_AT_ONCE = 20_000
 #: Vectors whose lists are sorted and read together.
 BLOCK = 8192
-#: Parts of a list after which the bounds are compared.
-STOPS = (1 / 64, 1 / 16, 1 / 4, 1 / 2)
+#: Parts of a list after which the bounds are compared; at its end they are the score itself.
+STOPS = (1 / 64, 1 / 16, 1 / 4, 1 / 2, 3 / 4, 7 / 8, 1)
 
 
 def fixed_point(vectors: DataFrame, scale: int, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
