@@ -26,7 +26,7 @@ BLOCK = 1024
 DICTIONARY_BYTES = 1 << 16
 #: Length at which a text counts as half short.
 SHORT_BYTES = 64
-#: Labelled documents of each class whose blocks train a dictionary, and different texts that fit the curve.
+#: Different texts of each class whose blocks train a dictionary, and different texts that fit the curve.
 DICTIONARY_DOCS = 10_000
 CURVE_DOCS = 20_000
 
@@ -83,7 +83,7 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
     """Fit a model to rows with a text and a label of 0 or 1; other rows are ignored.
 
     The model is fitted on the driver to a sample: a block of each of up to
-    ``DICTIONARY_DOCS`` documents a class, and the features of up to
+    ``DICTIONARY_DOCS`` different texts a class, and the features of up to
     ``CURVE_DOCS`` different texts.  Both are drawn by the hash of the text.  Without
     examples of both classes the model gives every text a score of one half.
     """
@@ -94,9 +94,14 @@ def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality
     blocks = rows.select("draw", "label", F.substring("text", at.cast("int"), F.lit(4 * BLOCK)).alias("block"))
     dictionaries = []
     for wanted in (1, 0):
-        drawn = blocks.where(F.col("label") == wanted).orderBy("draw").limit(DICTIONARY_DOCS).select("block").collect()
-        if not drawn:
+        # Copies count once; the last hash is found among hashes alone, so that no other text is moved.
+        last = (rows.where(F.col("label") == wanted).select("draw").distinct().orderBy("draw").limit(DICTIONARY_DOCS)
+                .agg(F.max("draw")).first()[0])
+        if last is None:
             return QualityModel(b" " * 8, b" " * 8, (0.0, 0.0, 0.0))
+        drawn = (blocks.where((F.col("label") == wanted) & (F.col("draw") <= last)).dropDuplicates(["draw"])
+                 .select("draw", "block").collect())
+        drawn.sort(key=lambda r: r["draw"])  # the same dictionary in every run
         parts = [data[i:i + BLOCK] for r in drawn for data in [r["block"].encode()] for i in range(0, len(data), BLOCK)]
         try:
             dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes())

@@ -43,6 +43,22 @@ def test_quality(spark, documents):
     assert quality.score_quality(documents.limit(0), model).count() == 0
 
 
+def test_quality_dictionaries_of_different_texts(spark, monkeypatch):
+    # Made-up texts; whichever of them has the lowest hash is copied more often than texts are drawn.
+    monkeypatch.setattr(quality, "DICTIONARY_DOCS", 20)
+    samples = []
+
+    def train(size, parts):
+        samples.append(parts)
+        raise quality.zstandard.ZstdError
+
+    monkeypatch.setattr(quality.zstandard, "train_dictionary", train)
+    texts = spark.createDataFrame([(f"text {i} " * 5, i % 2) for i in range(200)], "text string, quality int")
+    lowest = texts.groupBy("quality").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("text", "quality")
+    quality.train_quality(texts.union(lowest.crossJoin(spark.range(50)).drop("id")))
+    assert [(len(parts), len(set(parts))) for parts in samples] == [(20, 20), (20, 20)]
+
+
 def test_quality_without_examples(spark, documents):
     model = quality.train_quality(documents.where("quality = 1"))
     assert {r["score"] for r in quality.score_quality(odd_rows(spark), model).collect()} == {0.5}
