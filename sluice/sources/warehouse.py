@@ -282,9 +282,13 @@ class Warehouse:
         self._written("raw_events")
 
     def write_ledger_rows(self, rows: DataFrame) -> None:
-        """Append ledger entries (a reservation, a final state or an import) as one new entry folder."""
+        """Append a load's ledger entry (a reservation or a final state) as one file in a new entry folder."""
+        self.import_ledger(rows.coalesce(1))
+
+    def import_ledger(self, rows: DataFrame) -> None:
+        """Append an existing ledger as one new entry folder, written by as many tasks as ``rows`` has partitions."""
         self.require_root()
-        (rows.select(*LOAD_LEDGER.fieldNames()).coalesce(1)
+        (rows.select(*LOAD_LEDGER.fieldNames())
          .write.mode("append").parquet(f"{self.path('load_ledger')}/entry={uuid.uuid4().hex}"))
 
     def ledger_state(self) -> DataFrame:

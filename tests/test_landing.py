@@ -184,6 +184,17 @@ def test_landing_rejects_bad_chunk_size(spark, scratch):
                          chunk_rows=0)
 
 
+def test_imported_ledger_keeps_its_partitions(spark, tmp_path):
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    ledger = spark.range(40, numPartitions=4).select(
+        *[(F.col("id") if f.name == "load_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in LOAD_LEDGER])
+    wh.import_ledger(ledger)
+    assert len(list((tmp_path / "wh/load_ledger").glob("entry=*/*.parquet"))) == 4
+    wh.write_ledger_rows(ledger)
+    assert len(list((tmp_path / "wh/load_ledger").glob("entry=*/*.parquet"))) == 5
+    assert wh.read("load_ledger").count() == 80
+
+
 def test_failed_landing_keeps_the_mark(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     outbox = tables.outbox(spark, sf001)
