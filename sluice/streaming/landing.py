@@ -111,8 +111,9 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 def dedup_envelopes(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each distinct stored row once, however late its copies arrive."""
     # The state holds a 32-byte digest of each row, not its payload; lengths keep the columns apart.
-    text = F.concat(*(F.concat(F.length(c), F.lit(":"), c) for c in ("batch_id", "hashed_json", "data")),
-                    F.unix_micros("loaded_at").cast("string"))
+    # Each part of a value starts with a digit or a minus sign, so none looks like a null.
+    parts = [F.concat(F.length(c), F.lit(":"), c) for c in ("batch_id", "hashed_json", "data")]
+    text = F.concat(*(F.coalesce(p, F.lit("null")) for p in (*parts, F.unix_micros("loaded_at").cast("string"))))
     once = stream.withColumn("_digest", F.unhex(F.sha2(text.cast("binary"), 256))).dropDuplicates(["_digest"])
     writer = once.drop("_digest").writeStream.format("parquet").option("path", out_dir)
     return _start(writer.outputMode("append"), checkpoint, available_now)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+
 from pyspark.sql import functions as F
 
 from sluice.operators import staging as S
 from sluice.queries import reports
 from sluice.sources import tables
+from sluice.sources.schemas import ENVELOPE
 from sluice.sources.warehouse import Warehouse
 from sluice.streaming import landing as ST
 
@@ -63,6 +67,17 @@ def test_dedup_survives_restart(spark, sf001, tmp_path):
     assert _rows(got) == _rows(tables.raw_events(spark, sf001).distinct())
 
 
+def test_dedup_keeps_different_rows_with_nulls(spark, tmp_path):
+    # Made-up envelopes: every mix of nulls and values, each row twice.
+    choices = [(None, "null", ""), (None, "h"), (None, "{}"), (None, dt.datetime(2024, 1, 1))]
+    values = dict(zip(("batch_id", "hashed_json", "data", "loaded_at"), choices))
+    rows = list(itertools.product(*(values[c] for c in ENVELOPE.fieldNames())))
+    spark.createDataFrame(rows * 2, ENVELOPE).write.parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    ST.dedup_envelopes(ST.envelope_stream(spark, str(tmp_path / "in")), out, str(tmp_path / "ckpt")).awaitTermination()
+    assert _rows(spark.read.parquet(out)) == _rows(spark.createDataFrame(rows, ENVELOPE))
+
+
 def test_stream_staging_equals_batch_staging(spark, sf001, tmp_path):
     landing = str(tmp_path / "l3")
     _split(spark, sf001, landing)
