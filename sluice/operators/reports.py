@@ -328,10 +328,10 @@ def audit_window(validated: DataFrame, min_rows: int = 1, min_distinct_id_ratio:
                       null_ratio.alias("message_null_ratio"), passed.alias("passed"))
 
 
-def approx_distinct_ids_per_window(staged: DataFrame, rsd: float = 0.019) -> DataFrame:
-    """Staged rows and a HyperLogLog++ estimate of distinct ids per window."""
+def approx_distinct_ids_per_window(staged: DataFrame, buckets_log2: int = 12) -> DataFrame:
+    """Staged rows and an estimate of distinct ids per window, from a HyperLogLog sketch of ``2 ** buckets_log2`` buckets."""
     agg = staged.groupBy("job_run_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd).alias("est"))
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("id", buckets_log2)).alias("est"))
     bounded = F.least(F.col("rows"), F.greatest(F.col("est"), F.lit(1)))
     return agg.select("job_run_id", F.col("rows").cast("bigint"), bounded.cast("bigint").alias("approx_distinct_ids"))
 

@@ -251,7 +251,7 @@ class Warehouse:
     def read_attempts(self, attempts: list[str]) -> DataFrame:
         """The statistics rows of some attempts, read from their own folders only."""
         folders = [f"{self.path('run_stats')}/attempt={a}" for a in attempts]
-        return self.spark.read.schema(RUN_STATS).parquet(*folders)
+        return self.spark.read.schema(RUN_STATS).option("basePath", self.path("run_stats")).parquet(*folders)
 
     def append_raw(self, envelopes: DataFrame, chunk_rows: int, load: str | None = None) -> str:
         """Append envelopes under a folder of their own, files of at most ``chunk_rows``.

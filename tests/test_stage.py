@@ -303,3 +303,21 @@ def test_partition_paths_accept_only_window_run_ids(spark, scratch):
     with pytest.raises(ValueError):
         wh.drop_partitions("run_stats", ["w202606051150"])
     assert wh.drop_partitions("staging", ["w202606051150"]) == []
+
+
+def test_a_run_in_slices_equals_staging_one_by_one(spark, tmp_path, monkeypatch):
+    starts = [W1150 + dt.timedelta(minutes=10 * i) for i in (0, 1, 2, 5, 9, 10)]
+    rows = [r for i, s in enumerate(starts) for r in window_rows(i, 6 - i, s)]
+    raw = raw_frame(spark, rows)
+    single, sliced = [Warehouse.create(spark, str(tmp_path / name)) for name in ("single", "sliced")]
+    want = [stage.StagingJob(spark, raw, single).stage_window(s) for s in starts]
+    monkeypatch.setattr(stage, "SLICE_WINDOWS", 2)
+    monkeypatch.setattr(stage, "SLICE_INTERVALS", 1)
+    got = stage.StagingJob(spark, raw, sliced).run([stage.window_spec(s) for s in starts]).collect()
+    assert sorted(map(tuple, got)) == sorted(tuple(r.values()) for r in want)
+    assert sliced.read("run_stats").count() == len(starts)
+    for table in ("staging", "quarantine"):
+        assert len(set(sliced.window_partitions(table))) >= 5
+        columns = [c for c in single.read(table).columns if c not in ("processed_at", "quarantined_at")]
+        rows_of = [sorted(map(repr, wh.read(table).select(*columns).collect())) for wh in (single, sliced)]
+        assert rows_of[0] == rows_of[1]
