@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import chat, decontaminate, language, packing, quality, simhash, topk, urls, warc
+from sluice.llm import (
+    chat, decontaminate, language, maintext, packing, phrases, quality, ranking, simhash, topk, urls, warc,
+)
 from sluice.llm import token_counts as counts
 from sluice.session import checkpoint_dir, scratch_root
 
@@ -119,3 +121,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     titles = urls.word_counts(pages, F.regexp_extract("html", "(?i)<title[^>]*+>([^<]*+)", 1))
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return urls.judge_urls(pages.select("page_id", "url"), rules, titles).select("page_id", "host", "path", "rule", "verdict")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = phrases.collocations(table(spark, tables_dir, "documents"), least=30, top=2000)
+    return found.withColumnRenamed("part", "lang")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices and the like."""
+    found = maintext.main_texts(table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return ranking.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=50)
