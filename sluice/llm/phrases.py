@@ -7,12 +7,16 @@ its first word) have reached the threshold.  Every phrase is counted for one
 full cycle, which makes its count exact, wherever in the cycle it started.  A
 phrase that reaches the threshold has subphrases that do, so none is missed.
 
-Which phrases have reached the threshold is kept in a table of ``SLOTS`` bytes
-that holds the scan after which the first phrase of each slot did.  A shared
-slot only starts a phrase too early that would never reach the threshold.
+Which phrases have reached the threshold is kept in a table of at most
+``MOST_SLOTS`` bytes that holds the scan after which the first phrase of each slot
+did.  A shared slot only starts a phrase too early that would never reach the
+threshold.
 
 Texts are read once: they are stored as blocks of word numbers, each with its
-own list of words.  All counts stay in tables; the driver holds only the slots.
+own list of words.  During the cycles a phrase is a 64-bit key, and keys and
+counts travel packed, many to a row, as most phrases are rare.  A last scan
+counts those that reached the threshold by their words, which makes up for any
+two phrases with one key.  The driver holds only the slots.
 """
 
 from __future__ import annotations
@@ -30,18 +34,21 @@ from sluice.session import scratch_root
 
 LONGEST = 4
 SHARDS = 2
-SLOTS = 1 << 24
+LEAST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 27
 NEVER = 255
 #: Bytes of text in a block, and words counted at once; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
-COUNTED_WORDS = 1 << 21
+BLOCK_BYTES = 2 << 20
+COUNTED_WORDS = 1 << 20
+#: Phrases that a task merges before it passes them on, and those in a bucket, about.
+MERGED = 1 << 22
 #: No byte of UTF-8 text: it stands between pieces.
 GAP = b"\xff"
 #: A-Z in lower case, a space for a tab, and a gap for each character that ends a piece.
 FOLD = bytes.maketrans(bytes(range(65, 91)) + b"\t.,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + 10 * GAP)
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 BLOCKS = "shard int, part string, codes binary, words array<string>, size long"
-COUNTS = ", ".join(f"{w} long" for w in WORDS) + ", start int, n long"
+COUNTS = ", ".join(f"{w} long" for w in WORDS) + ", n long"
+PACKED = "bucket long, start int, longest boolean, keys binary, counts binary"
 
 
 def word_blocks(docs: DataFrame, text: str, part: Column, shards: int) -> DataFrame:
@@ -89,48 +96,106 @@ def slot(key: np.ndarray, slots: int) -> np.ndarray:
     return (key % np.uint64(slots)).astype(np.int64)
 
 
-def active_phrases(words: np.ndarray, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The phrases to count in one scan, length by length: where each first occurs, since which scan it is counted, how often it occurs."""
-    key, since = words, np.where(words == 0, NEVER, 0)
+def phrase_keys(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the keys of the phrases that start at each word, and whether they have no gap."""
+    key, whole = words, words != 0
     for length in range(1, LONGEST + 1):
         if length > 1:
             last = words[length - 1:]
-            within = since[:-1] != NEVER  # no gap in the phrase without its last word
-            level = np.where(since != NEVER, reached[slot(key, len(reached))], NEVER).astype(np.int64)
-            level = np.where(within & (last != 0), np.maximum(level[:-1], level[1:]), NEVER)
-            since = np.where(level == NEVER, NEVER, level + 1)
-            key = joined_key(key[:-1], last)
-        at = np.flatnonzero((since <= scan) & (scan < since + shards))
-        if len(at):
-            _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            yield at[first], since[at[first]], n, np.full(len(n), length)
-
-
-def count_scan(blocks: DataFrame, reached: np.ndarray, scan: int, shards: int) -> DataFrame:
-    """Counts of the phrases that are active in this scan, by task."""
-    levels, enough = blocks.sparkSession.sparkContext.broadcast(reached), COUNTED_WORDS
-
-    def count(words: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        line = np.concatenate([*words, np.zeros(LONGEST, np.uint64)])
-        for at, since, n, length in active_phrases(line, levels.value, scan, shards):
-            columns = [np.where(i < length, line[at + i], np.uint64(0)).view(np.int64) for i in range(LONGEST)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(since.astype(np.int32)), pa.array(n.astype(np.int64))],
-                                             [*WORDS, "start", "n"])
+            key, whole = joined_key(key[:-1], last), whole[:-1] & (last != 0)
+        yield length, key, whole
+
+
+def active_phrases(words: np.ndarray, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The phrases to count in one scan: their length, the scan since which they are counted, and their keys."""
+    level = None  # the scan after which the phrases one word shorter had reached the threshold
+    for length, key, whole in phrase_keys(words):
+        since = np.zeros(len(key), np.int16) if level is None else np.maximum(level[:-1], level[1:]) + np.int16(1)
+        for start in range(max(scan - shards + 1, 0), scan + 1):
+            if len(found := key[whole & (since == start)]):
+                yield length, start, found
+        level = np.where(whole, reached[slot(key, len(reached))], NEVER).astype(np.int16)
+
+
+def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, ascending, with the sum of its counts."""
+    key, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    return key[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def block_words(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The word hashes of each block."""
+    for part, codes, words in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+        hashes = np.array([0, *(word_hash(part, w) for w in words.as_py())], np.uint64)
+        yield hashes[np.frombuffer(codes.as_buffer(), np.int32)]
+
+
+def lines(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[np.ndarray]:
+    """The words of all blocks in arrays of about ``enough``, with gaps at the end."""
+    held, size = [], 0
+    for batch in batches:
+        for words in block_words(batch):
+            held.append(words)
+            size += len(words)
+            if size >= enough:
+                yield np.concatenate([*held, np.zeros(LONGEST, np.uint64)])
+                held, size = [], 0
+    if held:
+        yield np.concatenate([*held, np.zeros(LONGEST, np.uint64)])
+
+
+def count_scan(blocks: DataFrame, reached: np.ndarray, scan: int, shards: int, bucket_bits: int) -> DataFrame:
+    """Packed counts of the phrases that are active in this scan, by task."""
+    levels, enough, most = blocks.sparkSession.sparkContext.broadcast(reached), COUNTED_WORDS, MERGED
+
+    def rows(held: dict) -> Iterator[pa.RecordBatch]:
+        for (start, longest), parts in held.items():
+            keys, counts = merged(*zip(*parts))
+            buckets = (keys >> np.uint64(64 - bucket_bits)).astype(np.int64) if bucket_bits else np.zeros(len(keys), np.int64)
+            cuts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]])
+            for lo, hi in zip(cuts, np.r_[cuts[1:], len(keys)]):
+                yield packed_row(int(buckets[lo]), start, longest, keys[lo:hi], counts[lo:hi])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part, codes, words in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                hashes = np.array([0, *(word_hash(part, w) for w in words.as_py())], np.uint64)
-                held.append(hashes[np.frombuffer(codes.as_buffer(), np.int32)])
-                size += len(held[-1])
-                if size >= enough:
-                    yield from count(held)
-                    held, size = [], 0
-        if held:
-            yield from count(held)
+        held, size = {}, 0
+        for line in lines(batches, enough):
+            for length, start, keys in active_phrases(line, levels.value, scan, shards):
+                keys, counts = np.unique(keys, return_counts=True)
+                held.setdefault((start, length == LONGEST), []).append((keys, counts))
+                size += len(keys)
+            if size >= most:
+                yield from rows(held)
+                held, size = {}, 0
+        yield from rows(held)
+
+    return blocks.where(F.col("shard") == scan % shards).select("part", "codes", "words").mapInArrow(read, PACKED)
+
+
+def packed_row(bucket: int, start: int, longest: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int64()), pa.array([start], pa.int32()), pa.array([longest]),
+         pa.array([keys.tobytes()], pa.binary()), pa.array([counts.astype(np.int64).tobytes()], pa.binary())],
+        ["bucket", "start", "longest", "keys", "counts"])
+
+
+def unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), kind) for v in column]
+
+
+def merge_counts(counts: DataFrame, least: int, scan: int, shards: int) -> DataFrame:
+    """One packed row for each bucket; of phrases that end their cycle with this scan, only the frequent ones stay."""
+
+    def merge(group: pa.Table) -> pa.Table:
+        keys, n = merged(unpacked(group["keys"], np.uint64), unpacked(group["counts"], np.int64))
+        start = group["start"][0].as_py()
+        if start + shards - 1 == scan:
+            keys, n = keys[n >= least], n[n >= least]
+        return pa.Table.from_batches([packed_row(group["bucket"][0].as_py(), start, group["longest"][0].as_py(), keys, n)])
 
-    return blocks.where(F.col("shard") == scan % shards).select("part", "codes", "words").mapInArrow(read, COUNTS)
+    return counts.groupBy("bucket", "start", "longest").applyInArrow(merge, PACKED)
 
 
 def word_hash(part: str, word: str) -> int:
@@ -138,49 +203,65 @@ def word_hash(part: str, word: str) -> int:
     return xxh64_intdigest(f"{part}\0{word}") or 1
 
 
-def reached_slots(counts: DataFrame, slots: int) -> np.ndarray:
-    """The slots of some phrases, gathered as bitmaps of a fixed size."""
+def frequent_slots(counts: DataFrame, least: int, slots: int) -> np.ndarray:
+    """The slots of the frequent phrases among packed counts, gathered as bitmaps of a fixed size."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [batch.column(i).to_numpy().view(np.uint64) for i in range(LONGEST)]
-            key = words[0]
-            for word in words[1:]:
-                key = np.where(word == 0, key, joined_key(key, word))
-            yield pa.RecordBatch.from_arrays([pa.array(slot(key, slots) + 1)], ["slot"])  # bitmaps count from 1
+            for keys, n in zip(unpacked(batch.column(0), np.uint64), unpacked(batch.column(1), np.int64)):
+                # Bitmaps count from 1.
+                yield pa.RecordBatch.from_arrays([pa.array(slot(keys[n >= least], slots) + 1)], ["slot"])
 
-    maps = counts.select(*WORDS).mapInArrow(read, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+    maps = counts.select("keys", "counts").mapInArrow(read, "slot long").groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
     found = [np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")) + (r["bucket"] - 1) * 32768
              for r in maps]
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def frequent_phrases(blocks: DataFrame, least: int, shards: int, folder: str) -> DataFrame:
-    """(w1..w4, n) of every phrase of up to four words that occurs at least ``least`` times in its part."""
+def candidate_slots(blocks: DataFrame, least: int, shards: int, folder: str) -> np.ndarray:
+    """Marks the slots of all phrases of up to four words that occur at least ``least`` times in their part."""
     spark = blocks.sparkSession
-    reached = np.full(SLOTS, NEVER, np.uint8)
-    finished, carried, scan, quiet = [], None, 0, 0
+    words = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    slots = min(max(1 << (int(words) // 8).bit_length(), LEAST_SLOTS), MOST_SLOTS)
+    bucket_bits = (int(words) // MERGED).bit_length()
+    reached, longest = np.full(slots, NEVER, np.uint8), np.zeros(slots, bool)
+    carried, scan, quiet = None, 0, 0
     while quiet < shards or scan < shards:
-        counts = count_scan(blocks, reached, scan, shards)
+        counts = count_scan(blocks, reached, scan, shards, bucket_bits)
         if carried is not None:
             counts = counts.unionByName(carried)
         target = f"{folder}/scan-{scan}"
-        counts.groupBy(*WORDS).agg(F.min("start").alias("start"), F.sum("n").alias("n")).write.parquet(target)
-        counts = spark.read.schema(COUNTS).parquet(target)
-        frequent = counts.where(F.col("n") >= least)
-        slots = reached_slots(frequent.where(F.col(WORDS[-1]) == 0), len(reached))
-        new = slots[reached[slots] == NEVER]
+        merge_counts(counts, least, scan, shards).write.parquet(target)
+        counts = spark.read.schema(PACKED).parquet(target)
+        found = frequent_slots(counts.where("not longest"), least, slots)
+        new = found[reached[found] == NEVER]
         reached[new] = scan
+        longest[frequent_slots(counts.where("longest"), least, slots)] = True
         quiet = 0 if len(new) else quiet + 1
-        last_scan = F.col("start") + shards - 1
-        finished.append(frequent.where(last_scan == scan).select(*WORDS, "n"))
-        carried = counts.where(last_scan > scan)
+        carried = counts.where(F.col("start") + shards - 1 > scan)
         scan += 1
-    found = finished[0]
-    for more in finished[1:]:
-        found = found.unionByName(more)
-    return found
+    return (reached != NEVER) | longest
+
+
+def frequent_phrases(blocks: DataFrame, least: int, shards: int, folder: str) -> DataFrame:
+    """(w1..w4, n) of every phrase of up to four words that occurs at least ``least`` times in its part."""
+    marked = blocks.sparkSession.sparkContext.broadcast(np.packbits(candidate_slots(blocks, least, shards, folder)))
+    enough = COUNTED_WORDS
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(marked.value).astype(bool)
+        for line in lines(batches, enough):
+            for length, key, whole in phrase_keys(line):
+                at = np.flatnonzero(whole)
+                at = at[wanted[slot(key[at], len(wanted))]]
+                _, first, n = np.unique(key[at], return_index=True, return_counts=True)
+                at = at[first]
+                columns = [line[at + i].view(np.int64) if i < length else np.zeros(len(at), np.int64) for i in range(LONGEST)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n.astype(np.int64))], [*WORDS, "n"])
+
+    counts = blocks.select("part", "codes", "words").mapInArrow(read, COUNTS)
+    return counts.groupBy(*WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def part_of(words: list[Column], start: int, end: int) -> list[Column]:
@@ -235,8 +316,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text: str =
     name = F.coalesce(F.col(part).cast("string"), F.lit(unknown))
     (word_blocks(docs, text, name, shards).write.option("compression", "zstd").partitionBy("shard").parquet(f"{folder}/blocks"))
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
-    frequent = frequent_phrases(blocks, least, shards, folder)
-    scored_phrases(frequent).write.parquet(f"{folder}/scored")
+    frequent_phrases(blocks, least, shards, folder).write.parquet(f"{folder}/frequent")
+    scored_phrases(spark.read.schema(COUNTS).parquet(f"{folder}/frequent")).write.parquet(f"{folder}/scored")
     scored = spark.read.schema(", ".join(f"{w} long" for w in WORDS) + ", a long, l long, r long, score long").parquet(f"{folder}/scored")
 
     number = F.udf(lambda p, w: word_hash(p, w) - (1 << 64 if word_hash(p, w) >> 63 else 0), "long")

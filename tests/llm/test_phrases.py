@@ -36,11 +36,12 @@ def plain(rows, least, top):
     return sorted(result)
 
 
-@pytest.mark.parametrize("shards, block, slots", [(1, 1 << 22, 1 << 24), (2, 300, 1 << 24), (3, 50, 1 << 16)])
+@pytest.mark.parametrize("shards, block, slots", [(1, 1 << 22, 1 << 20), (2, 300, 1 << 20), (3, 50, 1 << 12)])
 def test_equals_counting_everything(spark, monkeypatch, shards, block, slots):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block)
     monkeypatch.setattr(phrases, "COUNTED_WORDS", block)
-    monkeypatch.setattr(phrases, "SLOTS", slots)
+    monkeypatch.setattr(phrases, "MERGED", block)
+    monkeypatch.setattr(phrases, "LEAST_SLOTS", slots)
     rng = random.Random(shards)
     words = ["New", "new", "york", "ÉTÉ", "city", "(of", "a-b", "x\x00y", "\x1c", "日本", *(f"w{i}" for i in range(12))]
     fixed = ["new york city", "the United States of america", "a a a a a", "b\tb  b", "one, two"]
