@@ -199,8 +199,13 @@ def merge_counts(counts: DataFrame, least: int, scan: int, shards: int) -> DataF
 
 
 def word_hash(part: str, word: str) -> int:
-    """The number of a word of one part of the corpus, never 0."""
-    return xxh64_intdigest(f"{part}\0{word}") or 1
+    """The number of a word of one part of the corpus, as `word_number` gives it; 0 is a gap."""
+    return xxh64_intdigest(f"{part}\0{word}", 42) or 1
+
+
+def word_number(part: Column, word: Column) -> Column:
+    number = F.xxhash64(F.concat(part, F.lit("\0"), word))
+    return F.when(number == 0, 1).otherwise(number)
 
 
 def frequent_slots(counts: DataFrame, least: int, slots: int) -> np.ndarray:
@@ -320,10 +325,10 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text: str =
     scored_phrases(spark.read.schema(COUNTS).parquet(f"{folder}/frequent")).write.parquet(f"{folder}/scored")
     scored = spark.read.schema(", ".join(f"{w} long" for w in WORDS) + ", a long, l long, r long, score long").parquet(f"{folder}/scored")
 
-    number = F.udf(lambda p, w: word_hash(p, w) - (1 << 64 if word_hash(p, w) >> 63 else 0), "long")
     wanted = scored.select(F.explode(F.array(*WORDS)).alias("word")).where("word != 0").distinct()
-    names = blocks.select("part", F.explode("words").alias("text")).distinct().withColumn("word", number("part", "text"))
-    names = names.join(wanted, "word", "left_semi").select("word", "part", "text")
+    names = blocks.select("part", F.explode("words").alias("text")).withColumn("word", word_number(F.col("part"), F.col("text")))
+    names.join(wanted, "word", "left_semi").distinct().select("word", "part", "text").write.parquet(f"{folder}/names")
+    names = spark.read.schema("word long, part string, text string").parquet(f"{folder}/names")
     phrases = scored
     for i, w in enumerate(WORDS):
         own = names.select(F.col("word").alias(w), F.col("text").alias(f"t{i}"), *[F.col("part")] * (i == 0))
