@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.dropping import split_by_marks
+from sluice.session import checkpoint_dir
+
 UPPER = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
 #: ASCII characters that separate words: all but digits and letters.
 SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
@@ -109,9 +112,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int, doc_id: st
 def remove_documents(docs: DataFrame, benchmark: DataFrame, length: int, share: float = 0.0, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """``docs`` without those of which more than ``share`` of the words are benchmark text."""
+    checkpoint_dir(docs.sparkSession)
     bad = contamination(docs, benchmark, length, doc_id, text, positions=True).where(
-        F.col("n_hit") > F.col("n_words") * share).select(F.col("doc_id").alias("_id"), "_text")
-    return docs.join(bad, docs[doc_id].eqNullSafe(bad["_id"]) & (F.xxhash64(docs[text]) == bad["_text"]), "left_anti")
+        F.col("n_hit") > F.col("n_words") * share).select(F.col("doc_id").alias("_id"), "_text").checkpoint()
+    clean, others = split_by_marks(docs, F.xxhash64(text), bad.select(F.col("_text").alias("_key")))
+    same = others[doc_id].eqNullSafe(bad["_id"]) & (F.xxhash64(others[text]) == bad["_text"])
+    return clean.union(others.join(bad, same, "left_anti"))
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

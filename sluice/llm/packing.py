@@ -36,8 +36,9 @@ from sluice.session import checkpoint_dir
 CLASSES = 256
 #: Relative distance to the dual bound at which column generation stops.
 GAP = 0.001
-#: Distinct space-separated units whose ids a worker remembers before it starts afresh.
+#: Distinct space-separated units whose ids a worker remembers before it starts afresh, and their greatest length.
 REMEMBERED = 300_000
+REMEMBERED_CHARS = 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -73,9 +74,11 @@ class TokenEncoder(dict):
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, unit: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[unit] = ids = self.encode(" " + unit)
+        ids = self.encode(" " + unit)
+        if len(unit) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[unit] = ids
         return ids
 
     def ids(self, text: str) -> bytes:

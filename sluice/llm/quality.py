@@ -13,6 +13,7 @@ few words, so the curve also learns how far a short text may lack a difference.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +22,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import checkpoint_dir
+
 #: Bytes compressed at once.
 BLOCK = 1024
 DICTIONARY_BYTES = 1 << 16
 #: Length at which a text counts as half short.
 SHORT_BYTES = 64
-#: Different texts of each class whose blocks train a dictionary, and different texts that fit the curve.
+#: Different texts of each class that train a dictionary, their bytes together, and different texts that fit the curve.
 DICTIONARY_DOCS = 10_000
+SAMPLE_BYTES = 16 << 20
 CURVE_DOCS = 20_000
 
 
@@ -79,43 +83,63 @@ def fit_curve(features: np.ndarray, label: np.ndarray) -> tuple[float, ...]:
     return tuple((weights / scale).tolist())
 
 
-def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit a model to rows with a text and a label of 0 or 1; other rows are ignored.
+def train_quality(docs: DataFrame, labels: DataFrame | None = None, text: str = "text", label: str = "quality",
+                  doc_id: str = "doc_id") -> QualityModel:
+    """Fit a model to texts labelled 0 or 1; other rows are ignored.
 
-    The model is fitted on the driver to a sample: a block of each of up to
-    ``DICTIONARY_DOCS`` different texts a class, and the features of up to
-    ``CURVE_DOCS`` different texts.  Both are drawn by the hash of the text.  Without
-    examples of both classes the model gives every text a score of one half.
+    The labels are a column of ``docs`` or, with ``doc_id``, of ``labels``.  The
+    model is fitted on the driver to a sample of whole texts, drawn by their
+    hashes: up to ``DICTIONARY_DOCS`` different ones a class, of ``SAMPLE_BYTES``
+    together, train a dictionary, and the features of up to ``CURVE_DOCS`` others
+    fit the curve.  A class with too few texts for both uses them twice.
+    Without examples of both classes the model gives every text a score of one half.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        "length(text) > 0 and label in (0, 1)").withColumn("draw", F.xxhash64("text"))
-    # A block from anywhere in the text, four times the size that is compressed at once.
-    at = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - 4 * BLOCK, F.lit(0)) + 1) + 1
-    blocks = rows.select("draw", "label", F.substring("text", at.cast("int"), F.lit(4 * BLOCK)).alias("block"))
-    dictionaries = []
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.where(F.length(text) > 0)
+    draw, size = F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size")
+    # Only hashes and labels are joined and drawn from; no text is moved before it is chosen.
+    if labels is None:
+        known = texts.select(draw, size, F.col(label).cast("int").alias("label"))
+    else:
+        known = texts.select(F.col(doc_id).alias("_id"), draw, size).join(
+            labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("label")), "_id").drop("_id")
+    known = known.where("label in (0, 1)").groupBy("draw", "label").agg(F.max("size").alias("size")).checkpoint()
+    for_curve = F.pmod("draw", F.lit(2)) == 1
+
+    chosen: dict[int, list[int]] = {}
     for wanted in (1, 0):
-        # Copies count once; the last hash is found among hashes alone, so that no other text is moved.
-        last = (rows.where(F.col("label") == wanted).select("draw").distinct().orderBy("draw").limit(DICTIONARY_DOCS)
-                .agg(F.max("draw")).first()[0])
-        if last is None:
+        rows = known.where(F.col("label") == wanted)
+        drawn = (rows.where(~for_curve).orderBy("draw").limit(DICTIONARY_DOCS).collect()
+                 or rows.orderBy("draw").limit(DICTIONARY_DOCS).collect())
+        if not drawn:
             return QualityModel(b" " * 8, b" " * 8, (0.0, 0.0, 0.0))
-        drawn = (blocks.where((F.col("label") == wanted) & (F.col("draw") <= last)).dropDuplicates(["draw"])
-                 .select("draw", "block").collect())
-        drawn.sort(key=lambda r: r["draw"])  # the same dictionary in every run
-        parts = [data[i:i + BLOCK] for r in drawn for data in [r["block"].encode()] for i in range(0, len(data), BLOCK)]
+        upto = accumulate(r["size"] for r in drawn)
+        chosen[wanted] = [r["draw"] for r, total in zip(drawn, upto) if total <= SAMPLE_BYTES] or [drawn[0]["draw"]]
+
+    def drawn_texts(draws: DataFrame) -> DataFrame:
+        return texts.select(draw, F.col(text).alias("text")).join(F.broadcast(draws), "draw")
+
+    draws = docs.sparkSession.createDataFrame([(d, c) for c, ds in chosen.items() for d in ds], "draw long, label int")
+    sample = sorted(drawn_texts(draws).dropDuplicates(["draw", "label"]).collect(), key=lambda r: r["draw"])
+    dictionaries = []
+    for wanted in (1, 0):
+        parts = [data[i:i + BLOCK] for r in sample if r["label"] == wanted
+                 for data in [r["text"].encode()] for i in range(0, len(data), BLOCK)]
         try:
             dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes())
         except zstandard.ZstdError:  # too few samples to choose from: all of them are the dictionary
             dictionaries.append(b"".join(parts)[:DICTIONARY_BYTES].ljust(8, b" "))
     model = QualityModel(*dictionaries)
-    # The lots are drawn among hashes alone, so that no text is sorted or compressed before it is chosen.
+
+    if known.where(for_curve).select("label").distinct().count() < 2:
+        for_curve = F.lit(True)
     lot = F.xxhash64("draw")
-    last = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(CURVE_DOCS).agg(F.max("lot")).first()[0]
-    features = rows.where(lot <= last).select(
-        "draw", saved_by_good(F.col("text"), model).alias("saved"), shortness(F.col("text")).alias("short"), "label")
-    known = np.array(features.dropDuplicates(["draw", "label"]).drop("draw").collect(), float)
-    known = known[np.lexsort(known.T)]  # the same sums in every run
-    return model._replace(curve=fit_curve(known[:, :2], known[:, 2]))
+    draws = known.where(for_curve).select("draw", "label").orderBy(lot, "label").limit(CURVE_DOCS)
+    features = drawn_texts(draws).dropDuplicates(["draw", "label"]).select(
+        saved_by_good(F.col("text"), model), shortness(F.col("text")), "label")
+    values = np.array(features.collect(), float)
+    values = values[np.lexsort(values.T)]  # the same sums in every run
+    return model._replace(curve=fit_curve(values[:, :2], values[:, 2]))
 
 
 def good_probability(text: Column, model: QualityModel) -> Column:

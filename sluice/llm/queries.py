@@ -76,8 +76,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A model of the labelled documents, without the fifth of them that is held back."""
-    known = labels.where(bucket_of(F.col("doc_id"), 5) != 0).select(F.col("doc_id").alias("_id"), "quality")
-    return quality.train_quality(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")))
+    return quality.train_quality(docs, labels.where(bucket_of(F.col("doc_id"), 5) != 0))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

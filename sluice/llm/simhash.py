@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from sluice.llm.dropping import split_by_marks
 from sluice.operators.components import connected_components
 from sluice.session import checkpoint_dir
 
@@ -173,7 +174,8 @@ def keep_first_of_each(docs: DataFrame, words: int, distance: int, doc_id: str =
     marks = (found.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"),
                                                            F.min(F.col("doc_id") > F.col("component_id")).alias("_drop"))
              .where("_drop or _rows > 1").checkpoint())
-    once = docs.join(marks, docs[doc_id] == marks["_id"], "left_anti")
+    unmarked, others = split_by_marks(docs, F.xxhash64(doc_id), marks.select(F.xxhash64("_id").alias("_key")))
+    once = others.join(marks, others[doc_id].eqNullSafe(marks["_id"]), "left_anti")
     first = marks.where("not _drop")
-    repeated = docs.join(first, docs[doc_id] == first["_id"], "left_semi")
-    return once.unionByName(repeated.dropDuplicates())
+    repeated = others.join(first, others[doc_id] == first["_id"], "left_semi")
+    return unmarked.union(once).union(repeated.dropDuplicates())

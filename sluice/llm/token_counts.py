@@ -38,8 +38,9 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 #: Characters of a text that one chunk holds.
 CHUNK_CHARS = 1 << 16
-#: Distinct units, words and states that a worker remembers before it starts afresh.
+#: Distinct units, words and states that a worker remembers before it starts afresh, and the greatest length of a unit or word.
 REMEMBERED = 300_000
+REMEMBERED_CHARS = 64
 
 
 class WordTransducer:
@@ -155,7 +156,9 @@ class TokenCounter(dict):
             for word in words:
                 known = self.words.get(word)
                 if known is None:
-                    known = self.words[word] = self.transducer.count(word)
+                    known = self.transducer.count(word)
+                    if len(word) <= REMEMBERED_CHARS:
+                        self.words[word] = known
                 total += known
         if len(self) >= REMEMBERED:
             self.clear()
@@ -163,7 +166,8 @@ class TokenCounter(dict):
             self.words.clear()
         if len(self.transducer.edges) >= REMEMBERED:
             self.transducer.restart()
-        self[unit] = total
+        if len(unit) <= REMEMBERED_CHARS:
+            self[unit] = total
         return total
 
     def chunk(self, text: str) -> ChunkMap:

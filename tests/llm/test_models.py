@@ -59,6 +59,23 @@ def test_quality_dictionaries_of_different_texts(spark, monkeypatch):
     assert [(len(parts), len(set(parts))) for parts in samples] == [(20, 20), (20, 20)]
 
 
+def test_quality_score_follows_from_the_saved_bytes(spark, documents):
+    model = quality.train_quality(documents)
+    rows = quality.score_quality(documents.where("doc_id < 40"), model).collect()
+    good, bad = (quality.zstandard.ZstdCompressor(level=3, dict_data=quality.zstandard.ZstdCompressionDict(d), write_content_size=False,
+                                                  write_dict_id=False) for d in (model.good, model.bad))
+    for r in rows:
+        data = r["text"].encode()
+        saved = sum(len(bad.compress(data[i:i + 1024])) - len(good.compress(data[i:i + 1024])) for i in range(0, len(data), 1024))
+        odds = saved / len(data) * model.curve[0] + 64 / (64 + len(data)) * model.curve[1] + model.curve[2]
+        assert r["score"] == pytest.approx(1 / (1 + 2.718281828459045 ** -odds))
+
+
+def test_quality_labels_in_their_own_table(spark, documents):
+    labels = documents.select("doc_id", "quality")
+    assert quality.train_quality(documents.drop("quality"), labels) == quality.train_quality(documents)
+
+
 def test_quality_without_examples(spark, documents):
     model = quality.train_quality(documents.where("quality = 1"))
     assert {r["score"] for r in quality.score_quality(odd_rows(spark), model).collect()} == {0.5}
