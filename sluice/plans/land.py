@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions import jsontext, windows
 from sluice.operators import defects as D
 from sluice.operators import landing as L
 from sluice.sources.schemas import ENVELOPE_COLUMNS, LOAD_LEDGER
@@ -71,18 +72,55 @@ def land_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame, batch_id:
     else:
         serialized = L.serialize_records(records)
     envelopes = L.pack_envelope(serialized, batch_id, loaded_at)
-    month = int(loaded_at.astimezone(dt.timezone.utc).strftime("%Y%m"))
     try:
-        wh.append_raw_batch(envelopes, batch_id, month, chunk_rows)
+        wh.append_raw_batch(envelopes, batch_id, chunk_rows)
     except Exception:
         wh.write_ledger_rows(_ledger_row(spark, **common, status="failed"))
         raise
     committed = dt.datetime.now(dt.timezone.utc)
     wh.write_ledger_rows(_ledger_row(spark, **common, status="committed", committed_at=committed))
-    landed = wh.read("raw_events", keep_partition_columns=True).where(F.col("load") == batch_id)
+    landed = wh.read("raw_events").where((F.col("batch_id") == batch_id) & (F.col("loaded_at") == F.lit(loaded_at)))
     return LandedBatch(load_id, batch_id, mark + 1, mark + n, n, landed.select(*ENVELOPE_COLUMNS))
 
 
+def land_schedule(spark: SparkSession, wh: Warehouse, outbox: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Land the outbox as one load for each window in which rows were created, at that window's end.
+
+    Equals landing the loads one after the other with `land_outbox`: as their
+    windows follow each other in time, ids in order of creation continue from
+    load to load.  So all loads are numbered, written and recorded together,
+    however many there are.  Returns outbox_id, id, batch_id, data, hashed_json
+    and loaded_at of every distinct outbox row.
+    """
+    wh.require_root()
+    mark, load_id = next_load(wh)
+    ranked = L.global_rank(L.distinct_outbox(outbox), ["created_at", "outbox_id"], "_rank")
+    loaded_at = windows.window_end(windows.window_start("created_at"))
+    event_ts = F.date_format(loaded_at, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")  # windows end on whole seconds
+    data = L.record_json(F.col("_rank") + mark, F.col("event_type"), event_ts, F.col("message"))
+    landed = ranked.select("outbox_id", (F.col("_rank") + mark).alias("id"), F.md5(F.concat(F.lit("outbox "), event_ts)).alias("batch_id"),
+                           data.alias("data"), loaded_at.alias("loaded_at")).withColumn(
+        "hashed_json", jsontext.content_hash("data")).checkpoint()
+    loads = landed.groupBy("batch_id", "loaded_at").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("rows_requested"))
+    loads = L.global_rank(loads, ["loaded_at"], "_load").withColumns({
+        "load_id": F.col("_load") + (load_id - 1), "chunk_size": F.lit(chunk_rows), "attempts": F.lit(1),
+        "loader_host": F.lit(socket.gethostname())}).checkpoint()
+
+    def record(status: str, committed_at: dt.datetime | None = None) -> None:
+        entries = loads.withColumns({"status": F.lit(status), "committed_at": F.lit(committed_at).cast("timestamp")})
+        wh.import_ledger(entries.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LEDGER]))
+
+    record("reserved")
+    try:
+        wh.append_raw(landed, chunk_rows)
+    except Exception:
+        record("failed")
+        raise
+    record("committed", dt.datetime.now(dt.timezone.utc))
+    return landed
+
+
 def append_envelopes(wh: Warehouse, envelopes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> int:
     """Append an envelope batch (files of at most ``chunk_rows``); returns rows appended.
 

@@ -21,6 +21,7 @@ from sluice.operators import runlog as RL
 from sluice.operators import staging as S
 from sluice.operators import validation as V
 from sluice.operators.repairs import undo_defects
+from sluice.plans import land, stage
 from sluice.sources.schemas import STAGED_COLUMNS, STAGING_TABLE
 from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse, checked_run_id
 
@@ -211,6 +212,25 @@ def roll_out_contract(spark: SparkSession, wh: Warehouse, contract_: V.Contract)
     promote(spark, wh, wh.read("run_stats"), max_message_null_ratio=1.0)
 
 
+def publish_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame) -> DataFrame:
+    """Land, stage, audit and publish the outbox; returns one row for each distinct outbox row with its outcome.
+
+    ``outcome`` is published, quarantined (``errors`` tells why) or, for a
+    window that failed its audit, staged.
+    """
+    landed = land.land_schedule(spark, wh, outbox).withColumn("job_run_id", windows.window_run_id("loaded_at"))
+    specs = stage.specs_from_frame(window_starts_of(landed))
+    stage.StagingJob(spark, wh.raw_envelopes(), wh).run(specs)
+    promote(spark, wh, wh.read("run_stats"))
+    key = ["job_run_id", "hashed_json"]
+    errors = F.from_json("validation_errors", "array<struct<type:string,loc:string>>")
+    found = [wh.read(table).select(*key, F.lit(outcome).alias("outcome"), text.alias("errors")).distinct() for table, outcome, text in (
+        ("production", "published", F.lit("")), ("staging", "staged", F.lit("")),
+        ("quarantine", "quarantined", F.array_join(F.transform(errors, lambda e: F.concat_ws(":", e["type"], e["loc"])), ",")))]
+    return landed.join(reduce(DataFrame.unionByName, found), key, "left").select(
+        "outbox_id", "id", "hashed_json", "job_run_id", "outcome", "errors")
+
+
 def recall_failed_loads(wh: Warehouse, ledger: DataFrame) -> DataFrame:
     """Take the rows of loads that never committed out of production.
 

@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.windows import window_run_id
@@ -21,7 +21,7 @@ from sluice.queries.reports import DEFAULT_AS_OF, DEFAULT_WINDOW_START
 from sluice.session import scratch_root, use_utc
 from sluice.sources import tables
 from sluice.sources.schemas import RUN_RESULT_COLUMNS, STAGED_COLUMNS
-from sluice.sources.warehouse import SQL_NAMES, Warehouse
+from sluice.sources.warehouse import MONTH_OF, SQL_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -168,6 +168,33 @@ def recall_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("production").select(*STAGED_COLUMNS)
 
 
+def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the outbox through scheduled loads, staging and audit into production; returns what became of each row."""
+    wh = new_warehouse(spark, "publish")
+    wh.import_ledger(tables.load_ledger(spark, tables_dir))
+    return lifecycle.publish_outbox(spark, wh, tables.outbox(spark, tables_dir))
+
+
+def compact_storage(spark: SparkSession, tables_dir: str, writers: int = 16) -> DataFrame:
+    """Merge what many writers appended to the landed rows, the ledger and the statistics; returns rows and files a month.
+
+    The tables are first filled by ``writers`` appends each, dealt by load or run.
+    """
+    wh = new_warehouse(spark, "compact")
+    raw, ledger, runs = (read(spark, tables_dir) for read in (tables.raw_events, tables.load_ledger, tables.run_log))
+    for i in range(writers):
+        def part(name: str) -> Column:
+            return F.pmod(F.xxhash64(name), F.lit(writers)) == i
+        wh.append_raw(raw.where(part("batch_id")), land.DEFAULT_CHUNK_ROWS)
+        wh.import_ledger(ledger.where(part("load_id")))
+        wh.append_stats(runs.where(part("job_run_id")))
+    for table in MONTH_OF:
+        wh.compact(table)
+    named = {"run_stats": "run_log"}
+    return reduce(DataFrame.unionByName, [
+        wh.stored_files(t).withColumn("table_name", F.lit(named.get(t, t))) for t in MONTH_OF])
+
+
 def register_tables(spark: SparkSession, tables_dir: str, window_start: dt.datetime = DEFAULT_WINDOW_START) -> DataFrame:
     """Land, stage and publish all windows, stage one again, and count what SQL users see by table and window."""
     wh = new_warehouse(spark, "sql")

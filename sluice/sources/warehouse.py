@@ -7,13 +7,12 @@ under it:
 =================  ==========================================  ==============
 table              layout                                      write mode
 =================  ==========================================  ==============
-raw_events         ``load=<L>/load_month=<yyyyMM>/``           append, one
-                                                               folder per load
+raw_events         ``load_month=<yyyyMM>/<load>/``             append
 staging            ``job_run_id=<J>/``                         replace window
 quarantine         ``job_run_id=<J>/``                         replace window
 production         ``job_run_id=<J>/``                         replace window
-run_stats          ``attempt=<uuid>/window_month=<yyyyMM>/``   append
-load_ledger        ``entry=<uuid>/``                           append, latest
+run_stats          ``window_month=<yyyyMM>/<attempt>/``        append
+load_ledger        ``loaded_month=<yyyyMM>/<entry>/``          append, latest
                                                                state per load
 =================  ==========================================  ==============
 
@@ -23,10 +22,20 @@ temporary output folder and lose nothing.  A window's partition is replaced
 by overwriting its own folder, which also clears it when the run has no
 rows; a partition-wide dynamic overwrite would leave such a window's old
 rows in place.
+
+Appends are written to a hidden folder first and moved under their months when
+complete.  `Warehouse.compact` merges a month's appends into few files: it
+writes them to a hidden folder of the month and then adds a numbered note to the
+table's ``_merges`` folder that says which appends they stand for.  Readers follow
+the latest note, so they see either the old files or the new ones, and appends
+that the note doesn't name are read beside them.  The merged appends stay where
+they are, for readers that had already begun; SQL names, which stand for the
+plain folders, read the same rows from them.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -49,13 +58,17 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 # Folder-level partition columns of each table, outermost first.
 PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
-    "raw_events": [("load", T.StringType()), ("load_month", T.IntegerType())],
+    "raw_events": [("load_month", T.IntegerType())],
     "staging": [("job_run_id", T.StringType())],
     "quarantine": [("job_run_id", T.StringType())],
     "production": [("job_run_id", T.StringType())],
-    "run_stats": [("attempt", T.StringType()), ("window_month", T.IntegerType())],
-    "load_ledger": [("entry", T.StringType())],
+    "run_stats": [("window_month", T.IntegerType())],
+    "load_ledger": [("loaded_month", T.IntegerType())],
 }
+# The time that decides the month of a row of an appended table.
+MONTH_OF = {"raw_events": "loaded_at", "run_stats": "window_start", "load_ledger": "loaded_at"}
+# Rows of a merged file, about.
+MERGED_FILE_ROWS = 200_000
 
 
 # Names under which SQL users find the tables.
@@ -115,6 +128,11 @@ class Warehouse:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p) and fs.delete(p, True))
 
+    def _move(self, source: str, target: str) -> None:
+        fs, p = self._fs_path(source)
+        if self.exists(target) or not fs.rename(p, self._fs_path(target)[1]):
+            raise FileExistsError(f"cannot move {source} to {target}")
+
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
@@ -151,8 +169,11 @@ class Warehouse:
         cols = schema.fieldNames() if keep_partition_columns else TABLE_SCHEMAS[table].fieldNames()
         if not self.exists(self.path(table)):
             return self.spark.createDataFrame([], schema).select(*cols)
-        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        return df.select(*cols)
+        return self._stored(table).select(*cols)
+
+    def _stored(self, table: str) -> DataFrame:
+        """The files that readers of an existing table see."""
+        return self.spark.read.schema(self.schema(table)).option("basePath", self.path(table)).parquet(*self._folders(table))
 
     def raw_envelopes(self) -> DataFrame:
         """The raw table with its ``load_month`` partition column, so window reads prune by month."""
@@ -237,49 +258,50 @@ class Warehouse:
         """Delete one window partition; an absent partition is not an error."""
         return bool(self.drop_partitions(table, [job_run_id]))
 
+    def _append(self, table: str, rows: DataFrame, key: str, file_rows: int = 0) -> None:
+        """Append rows as folder ``key`` under their months; each month's rows appear at once, when all are written."""
+        self.require_root()
+        month, incoming = PARTITIONS[table][0][0], f"{self.path(table)}/_incoming/{uuid.uuid4().hex}"
+        (rows.select(*TABLE_SCHEMAS[table].fieldNames(), F.date_format(MONTH_OF[table], "yyyyMM").cast("int").alias(month))
+         .write.option("maxRecordsPerFile", file_rows).partitionBy(month).parquet(incoming))
+        for name in self._children(incoming):
+            target = f"{self.path(table)}/{name}/{key}"
+            if self.exists(target):  # a load that is repeated under its own name
+                target = f"{self.path(table)}/{name}/{key}-{uuid.uuid4().hex}"
+            self._mkdirs(f"{self.path(table)}/{name}")
+            self._move(f"{incoming}/{name}", target)
+        self._delete_dir(incoming)
+        self._written(table)
+
     def append_stats(self, rows: DataFrame) -> str:
         """Append statistics rows under a folder of their own; returns the attempt id."""
-        self.require_root()
         attempt = uuid.uuid4().hex
-        cols = RUN_STATS.fieldNames()
-        month = F.date_format("window_start", "yyyyMM").cast("int").alias("window_month")
-        (rows.select(*cols, month).coalesce(1).write.mode("append")
-         .partitionBy("window_month").parquet(f"{self.path('run_stats')}/attempt={attempt}"))
-        self._written("run_stats")
+        self._append("run_stats", rows.coalesce(1), attempt)
         return attempt
 
     def read_attempts(self, attempts: list[str]) -> DataFrame:
         """The statistics rows of some attempts, read from their own folders only."""
-        folders = [f"{self.path('run_stats')}/attempt={a}" for a in attempts]
-        return self.spark.read.schema(RUN_STATS).option("basePath", self.path("run_stats")).parquet(*folders)
+        folders = [f"{self.path('run_stats')}/window_month=*/{a}" for a in attempts]
+        return (self.spark.read.schema(self.schema("run_stats")).option("basePath", self.path("run_stats")).parquet(*folders)
+                .select(*RUN_STATS.fieldNames()))
 
     def append_raw(self, envelopes: DataFrame, chunk_rows: int, load: str | None = None) -> str:
-        """Append envelopes under a folder of their own, files of at most ``chunk_rows``.
+        """Append envelopes under folder ``load`` (a new name when not given), in files of at most ``chunk_rows``.
 
-        The folder is ``load=<load>`` (a new id when not given), split by load
-        month inside, so simultaneous appends never share an output folder.
-        Returns the load folder's key.
+        Returns the folder's name.
         """
         if chunk_rows <= 0:
             raise ValueError("chunk size must be positive")
-        self.require_root()
         key = load or f"append-{uuid.uuid4().hex}"
-        month = F.date_format("loaded_at", "yyyyMM").cast("int").alias("load_month")
-        (envelopes.select(*ENVELOPE.fieldNames(), month)
-         .hint("rebalance", "load_month").sortWithinPartitions("loaded_at", "batch_id")
-         .write.mode("append").option("maxRecordsPerFile", chunk_rows)
-         .partitionBy("load_month").parquet(f"{self.path('raw_events')}/load={key}"))
-        self._written("raw_events")
+        rows = envelopes.withColumn("_month", F.date_format("loaded_at", "yyyyMM")).hint("rebalance", "_month")
+        self._append("raw_events", rows.sortWithinPartitions("_month", "loaded_at", "batch_id"), key, chunk_rows)
         return key
 
-    def append_raw_batch(self, envelopes: DataFrame, batch_id: str, load_month: int, chunk_rows: int) -> None:
+    def append_raw_batch(self, envelopes: DataFrame, batch_id: str, chunk_rows: int) -> None:
         """Append one load's envelopes into that load's own folder."""
         if chunk_rows <= 0:
             raise ValueError("chunk size must be positive")
-        target = f"{self.path('raw_events')}/load={batch_id}/load_month={load_month}"
-        (envelopes.select(*ENVELOPE.fieldNames())
-         .write.mode("append").option("maxRecordsPerFile", chunk_rows).parquet(target))
-        self._written("raw_events")
+        self._append("raw_events", envelopes, batch_id, chunk_rows)
 
     def write_ledger_rows(self, rows: DataFrame) -> None:
         """Append a load's ledger entry (a reservation or a final state) as one file in a new entry folder."""
@@ -287,9 +309,78 @@ class Warehouse:
 
     def import_ledger(self, rows: DataFrame) -> None:
         """Append an existing ledger as one new entry folder, written by as many tasks as ``rows`` has partitions."""
-        self.require_root()
-        (rows.select(*LOAD_LEDGER.fieldNames())
-         .write.mode("append").parquet(f"{self.path('load_ledger')}/entry={uuid.uuid4().hex}"))
+        self._append("load_ledger", rows, uuid.uuid4().hex)
+
+    # ------------------------------------------------------------ merged appends
+    def _merges(self, table: str) -> dict[str, dict]:
+        """For each merged month folder: the hidden folder that holds its merged rows, and the appends it stands for."""
+        notes = f"{self.path(table)}/_merges"
+        fs, p = self._fs_path(notes)
+        versions = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+        versions = [v for v in versions if v.endswith(".json") and not v.startswith((".", "_"))]
+        if not versions:
+            return {}
+        return json.loads("".join(r[0] for r in self.spark.read.text(f"{notes}/{versions[-1]}", wholetext=True).collect()))
+
+    def _folders(self, table: str) -> list[str]:
+        """The folders that readers of a table read."""
+        merges = self._merges(table) if table in MONTH_OF else {}
+        if not merges:
+            return [self.path(table)]
+        folders = []
+        for month in self._children(self.path(table)):
+            folder = f"{self.path(table)}/{month}"
+            if month in merges:
+                names = set(merges[month]["appends"])
+                folders.append(f"{folder}/{merges[month]['folder']}")
+                folders += [f"{folder}/{n}" for n in self._children(folder) if not n.startswith("_") and n not in names]
+            elif not month.startswith("_"):
+                folders.append(folder)
+        return folders
+
+    def compact(self, table: str, file_rows: int = MERGED_FILE_ROWS) -> list[str]:
+        """Merge each month's appends into files of about ``file_rows`` rows; returns the month folders merged.
+
+        No row changes.  A run that stops before its note leaves only a hidden
+        folder behind, and the next run starts that month anew.  One run at a
+        time may compact a table; appends and readers may go on meanwhile.
+        """
+        merged = []
+        for month in sorted(m for m in self._children(self.path(table)) if not m.startswith("_")):
+            merges, folder = self._merges(table), f"{self.path(table)}/{month}"
+            appends = sorted(n for n in self._children(folder) if not n.startswith("_"))
+            before = merges.get(month, {"folder": None, "appends": []})
+            added = sorted(set(appends) - set(before["appends"]))
+            if not added:
+                continue
+            source = [f"{folder}/{n}" for n in [*[before["folder"]] * bool(before["folder"]), *added]]
+            rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*source)
+            files, target = -(-rows.count() // file_rows), f"_merged-{uuid.uuid4().hex}"
+            # Ranges of time keep window reads to few files; the other columns split a time that many rows share.
+            order = [MONTH_OF[table], *[c for c in ("hashed_json", "load_id", "created_at") if c in rows.columns]]
+            rows.repartitionByRange(max(files, 1), *order).sortWithinPartitions(*order).write.parquet(f"{folder}/{target}")
+            merges[month] = {"folder": target, "appends": appends}
+            self._note_merges(table, merges)
+            merged.append(month)
+        return merged
+
+    def _note_merges(self, table: str, merges: dict[str, dict]) -> None:
+        """Make readers follow ``merges`` from now on: the note is written under a hidden name and then renamed."""
+        notes = f"{self.path(table)}/_merges"
+        fs, p = self._fs_path(notes)
+        fs.mkdirs(p)
+        version = len([s for s in fs.listStatus(p) if s.getPath().getName().endswith(".json")])
+        hidden, final = f"{notes}/_{uuid.uuid4().hex}", f"{notes}/{version:010d}.json"
+        stream = fs.create(self._fs_path(hidden)[1])
+        stream.write(bytearray(json.dumps(merges).encode()))
+        stream.close()
+        self._move(hidden, final)
+
+    def stored_files(self, table: str) -> DataFrame:
+        """table_name, month (its first day), rows and files that hold them, for each month of an appended table."""
+        rows = self._stored(table).select(F.trunc(MONTH_OF[table], "month").alias("month"), F.col("_metadata.file_path").alias("file"))
+        return rows.groupBy("month", "file").agg(F.count("*").alias("n")).groupBy("month").agg(
+            F.sum("n").alias("rows"), F.count("*").alias("files")).select(F.lit(table).alias("table_name"), "month", "rows", "files")
 
     def ledger_state(self) -> DataFrame:
         """The current entry of every load run: a final status wins over its reservation."""

@@ -189,9 +189,9 @@ def test_imported_ledger_keeps_its_partitions(spark, tmp_path):
     ledger = spark.range(40, numPartitions=4).select(
         *[(F.col("id") if f.name == "load_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in LOAD_LEDGER])
     wh.import_ledger(ledger)
-    assert len(list((tmp_path / "wh/load_ledger").glob("entry=*/*.parquet"))) == 4
+    assert len(list((tmp_path / "wh/load_ledger").glob("loaded_month=*/*/*.parquet"))) == 4
     wh.write_ledger_rows(ledger)
-    assert len(list((tmp_path / "wh/load_ledger").glob("entry=*/*.parquet"))) == 5
+    assert len(list((tmp_path / "wh/load_ledger").glob("loaded_month=*/*/*.parquet"))) == 5
     assert wh.read("load_ledger").count() == 80
 
 
