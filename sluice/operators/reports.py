@@ -111,33 +111,32 @@ def late_loads(ledger: DataFrame) -> DataFrame:
                     "committed_at", lateness.alias("lateness_seconds")))
 
 
-def id_reuse_report(ledger: DataFrame, bucket_size: int | None = None) -> DataFrame:
+def id_reuse_report(ledger: DataFrame) -> DataFrame:
     """Pairs of load runs whose reserved id ranges overlap.
 
-    A range join: the id line is cut into buckets about as long as a typical
-    range (the median length, unless ``bucket_size`` is given), each run is
-    listed under the buckets its range touches, runs meet only within shared
-    buckets, and a pair is kept only in the bucket that holds the start of its
-    overlap, so each pair appears once.  With buckets sized to the ranges, a
-    bucket holds a handful of runs, so candidate pairs stay close to the true
-    overlaps.
+    A range join: each range has a level, the power of two that is at least
+    its length, and lies in one or two buckets of that size.  Of two ranges, the
+    shorter looks the longer up at the longer one's level, where it lies in one
+    or two buckets as well, so a huge range costs no more than a small one.  A
+    pair is kept only in the bucket that holds the start of its overlap.
     """
-    runs = ledger.select("load_id", "status", "first_id", "last_id").where(
-        F.col("first_id") <= F.col("last_id"))
-    if bucket_size is None:
-        median = runs.agg(F.percentile_approx(F.col("last_id") - F.col("first_id") + 1, 0.5)).collect()[0][0]
-        bucket_size = max(1, int(median or 1))
-    bucket = F.explode(F.sequence(F.floor(F.col("first_id") / bucket_size),
-                                  F.floor(F.col("last_id") / bucket_size))).alias("bucket")
-    a = runs.select(*[F.col(c).alias(f"{c}_a") for c in runs.columns], bucket)
-    b = runs.select(*[F.col(c).alias(f"{c}_b") for c in runs.columns], bucket)
-    pairs = a.join(b, "bucket").where(
-        (F.col("load_id_a") < F.col("load_id_b"))
-        & (F.col("first_id_a") <= F.col("last_id_b")) & (F.col("first_id_b") <= F.col("last_id_a")))
-    overlap_first = F.greatest("first_id_a", "first_id_b")
-    return pairs.where(F.floor(overlap_first / bucket_size) == F.col("bucket")).select(
-        "load_id_a", "load_id_b", "status_a", "status_b",
-        overlap_first.alias("overlap_first"), F.least("last_id_a", "last_id_b").alias("overlap_last"))
+    runs = ledger.select("load_id", "status", "first_id", "last_id").where(F.col("first_id") <= F.col("last_id")).withColumn(
+        "level", F.length(F.bin(F.col("last_id") - F.col("first_id"))))
+    levels = sorted(r["level"] for r in runs.select("level").distinct().collect())  # at most 64
+
+    longer = runs.select(*[F.col(c).alias(f"{c}_b") for c in runs.columns], F.col("level").alias("at")).withColumn(
+        "bucket", F.explode(F.array_distinct(F.array(F.expr("shiftright(first_id_b, at)"), F.expr("shiftright(last_id_b, at)")))))
+    shorter = runs.select(*[F.col(c).alias(f"{c}_a") for c in runs.columns],
+                          F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("at")).where("at >= level_a").withColumn(
+        "bucket", F.explode(F.array_distinct(F.array(F.expr("shiftright(first_id_a, at)"), F.expr("shiftright(last_id_a, at)")))))
+    pairs = shorter.join(longer, ["at", "bucket"]).where(
+        "(level_a < level_b or load_id_a < load_id_b) and first_id_a <= last_id_b and first_id_b <= last_id_a"
+        " and shiftright(greatest(first_id_a, first_id_b), at) = bucket")
+    turned = F.col("load_id_a") > F.col("load_id_b")
+    ends = [F.when(turned, F.col(f"{c}_{y}")).otherwise(F.col(f"{c}_{x}")).alias(f"{c}_{x}")
+            for c in ("load_id", "status") for x, y in ("ab", "ba")]
+    return pairs.select(*ends, F.greatest("first_id_a", "first_id_b").alias("overlap_first"),
+                        F.least("last_id_a", "last_id_b").alias("overlap_last"))
 
 
 # ------------------------------------------------------------ validation based

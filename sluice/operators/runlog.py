@@ -156,6 +156,12 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
         "request_id", windows.run_id("window_start").alias("job_run_id"), "reason")
 
 
+def request_ranges(requests: DataFrame) -> DataFrame:
+    """Each distinct range of windows that valid requests name, with the number of requests for it."""
+    return _request_checks(requests).where(F.col("reason").isNull()).groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("requests"))
+
+
 def request_windows(requests: DataFrame) -> DataFrame:
     """Distinct aligned windows that valid requests cover, with demand per window."""
     valid = _request_checks(requests).where(F.col("reason").isNull())

@@ -231,6 +231,12 @@ def publish_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame) -> Dat
         "outbox_id", "id", "hashed_json", "job_run_id", "outcome", "errors")
 
 
+def uncommitted_batches(ledger: DataFrame) -> DataFrame:
+    """Batches that the ledger knows and of which no entry is committed."""
+    return ledger.groupBy("batch_id").agg(F.max(F.col("status") == "committed").alias("committed")).where(
+        "not committed").select("batch_id")
+
+
 def recall_failed_loads(wh: Warehouse, ledger: DataFrame) -> DataFrame:
     """Take the rows of loads that never committed out of production.
 
@@ -238,8 +244,7 @@ def recall_failed_loads(wh: Warehouse, ledger: DataFrame) -> DataFrame:
     committed.  Only partitions that hold such rows are replaced; one left
     without rows is dropped.  Returns the rows recalled from each batch.
     """
-    never = ledger.groupBy("batch_id").agg(F.max(F.col("status") == "committed").alias("committed")).where(
-        "not committed").select("batch_id")
+    never = uncommitted_batches(ledger)
     production = wh.read("production")
     recalled = production.join(never, "batch_id").groupBy("job_run_id", "batch_id").agg(
         F.count(F.lit(1)).alias("rows")).checkpoint()

@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.windows import window_run_id
+from sluice.operators import monitoring as M
+from sluice.operators import reports as R
 from sluice.operators import runlog as RL
 from sluice.plans import land, lifecycle, stage
-from sluice.queries.reports import DEFAULT_AS_OF, DEFAULT_WINDOW_START
+from sluice.plans.event_table import EventTable
+from sluice.queries.reports import DEFAULT_AS_OF, DEFAULT_WINDOW_START, staged_rows
 from sluice.session import scratch_root, use_utc
 from sluice.sources import tables
 from sluice.sources.schemas import RUN_RESULT_COLUMNS, STAGED_COLUMNS
@@ -175,6 +178,38 @@ def publish_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.publish_outbox(spark, wh, tables.outbox(spark, tables_dir))
 
 
+def maintain_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one row per event id while late batches arrive and failed loads are recalled; returns the final table.
+
+    First all windows are published without their late batches, then those
+    windows again with them, then all windows that hold recalled rows.
+    """
+    folder = scratch_root(spark, "event-table")
+    staged_rows(spark, tables_dir).write.parquet(f"{folder}/staged")
+    staged, ledger = spark.read.parquet(f"{folder}/staged"), tables.load_ledger(spark, tables_dir)
+    late, recalled = R.late_loads(ledger).select("batch_id").distinct(), lifecycle.uncommitted_batches(ledger)
+    table = EventTable(spark, folder)
+    windows = staged.select("job_run_id").distinct()
+    table.update("published", windows, staged.join(late, "batch_id", "left_anti"))
+    for name, batches, rows in (("late", late, staged), ("recalled", recalled, staged.join(recalled, "batch_id", "left_anti"))):
+        table.update(name, staged.join(batches, "batch_id", "left_semi").select("job_run_id").distinct(), rows)
+    return table.read()
+
+
+def audit_backfill_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit every requested range of windows as one dataset, from stored summaries of its windows."""
+    wh = new_warehouse(spark, "ranges")
+    wh.replace_partitions("summaries", M.window_summaries(staged_rows(spark, tables_dir)), [], "job_run_id")
+    return M.audit_ranges(wh.read("summaries"), RL.request_ranges(tables.run_requests(spark, tables_dir)))
+
+
+def message_length_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's message lengths moved from the day before, from stored summaries of the days."""
+    folder = scratch_root(spark, "lengths")
+    M.message_lengths(staged_rows(spark, tables_dir)).write.partitionBy("day").parquet(folder)
+    return M.length_drift(spark.read.schema("day date, length int, n long").parquet(folder))
+
+
 def compact_storage(spark: SparkSession, tables_dir: str, writers: int = 16) -> DataFrame:
     """Merge what many writers appended to the landed rows, the ledger and the statistics; returns rows and files a month.
 

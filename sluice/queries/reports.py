@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from sluice.functions import windows
 from sluice.operators import components as C
+from sluice.operators import monitoring as M
 from sluice.operators import reports as R
 from sluice.operators import runlog as RL
 from sluice.operators import staging as S
 from sluice.operators import validation as V
-from sluice.session import use_utc
+from sluice.session import checkpoint_dir, use_utc
 from sluice.sources import tables
 
 UTC = dt.timezone.utc
@@ -374,3 +375,27 @@ def invalid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orchestrator requests with a missing end, an empty range or bounds off the grid."""
     use_utc(spark)
     return RL.invalid_requests(tables.run_requests(spark, tables_dir))
+
+
+# ------------------------------------------------------------- landing and staging over time
+
+def trace_load_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and batch, the last staging run that missed it and the first that read it."""
+    return M.load_pickup(_raw(spark, tables_dir), tables.load_ledger(spark, tables_dir), tables.run_log(spark, tables_dir))
+
+
+def loader_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of work of each loader host and the idle time before them."""
+    use_utc(spark)
+    return M.loader_sessions(tables.load_ledger(spark, tables_dir))
+
+
+def unusual_window_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows beside the week before them, flagged if they hold far more or fewer rows."""
+    return M.unusual_volumes(_raw(spark, tables_dir))
+
+
+def defect_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Defects that occur together in one payload more often than by chance."""
+    checkpoint_dir(spark)
+    return M.defect_combinations(_validated(spark, tables_dir))

@@ -82,3 +82,10 @@ TABLES: dict[str, T.StructType] = {
     "event_contracts": EVENT_CONTRACTS,
     "events": EVENTS,
 }
+
+# What audits of ranges of windows need of each window.
+WINDOW_SUMMARIES = T.StructType([
+    T.StructField("job_run_id", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("id_sketch", T.BinaryType()),
+])

@@ -11,6 +11,7 @@ raw_events         ``load_month=<yyyyMM>/<load>/``             append
 staging            ``job_run_id=<J>/``                         replace window
 quarantine         ``job_run_id=<J>/``                         replace window
 production         ``job_run_id=<J>/``                         replace window
+summaries          ``job_run_id=<J>/``                         replace window
 run_stats          ``window_month=<yyyyMM>/<attempt>/``        append
 load_ledger        ``loaded_month=<yyyyMM>/<entry>/``          append, latest
                                                                state per load
@@ -44,15 +45,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.sources.schemas import (
-    ENVELOPE, LOAD_LEDGER, QUARANTINE_TABLE, RUN_STATS, STAGING_TABLE,
+    ENVELOPE, LOAD_LEDGER, QUARANTINE_TABLE, RUN_STATS, STAGING_TABLE, WINDOW_SUMMARIES,
 )
 
-WINDOW_TABLES = ("staging", "quarantine", "production")
+WINDOW_TABLES = ("staging", "quarantine", "production", "summaries")
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "raw_events": ENVELOPE,
     "staging": STAGING_TABLE,
     "quarantine": QUARANTINE_TABLE,
     "production": STAGING_TABLE,
+    "summaries": WINDOW_SUMMARIES,
     "run_stats": RUN_STATS,
     "load_ledger": LOAD_LEDGER,
 }
@@ -62,6 +64,7 @@ PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
     "staging": [("job_run_id", T.StringType())],
     "quarantine": [("job_run_id", T.StringType())],
     "production": [("job_run_id", T.StringType())],
+    "summaries": [("job_run_id", T.StringType())],
     "run_stats": [("window_month", T.IntegerType())],
     "load_ledger": [("loaded_month", T.IntegerType())],
 }

@@ -116,7 +116,14 @@ def dedup_envelopes(stream: DataFrame, out_dir: str, checkpoint: str, available_
     text = F.concat(*(F.coalesce(p, F.lit("null")) for p in (*parts, F.unix_micros("loaded_at").cast("string"))))
     once = stream.withColumn("_digest", F.unhex(F.sha2(text.cast("binary"), 256))).dropDuplicates(["_digest"])
     writer = once.drop("_digest").writeStream.format("parquet").option("path", out_dir)
-    return _start(writer.outputMode("append"), checkpoint, available_now)
+    # The digests of all rows ever seen must not have to fit in memory; a query keeps the store it started with.
+    conf, key = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _start(writer.outputMode("append"), checkpoint, available_now)
+    finally:
+        conf.set(key, before)
 
 
 def stage_windows(stream: DataFrame, read_raw: Callable[[], DataFrame], warehouse: Warehouse, checkpoint: str,

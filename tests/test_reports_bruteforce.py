@@ -299,17 +299,18 @@ def test_daily_rollup_and_publish(spark, data_root, folder):
     assert got == want
 
 
-@pytest.mark.parametrize("bucket", [None, 1, 3, 1 << 16])
-def test_id_reuse_report_matches_all_pairs(spark, bucket):
+@pytest.mark.parametrize("stretch", [1, 3, 1 << 16, 1 << 50])
+def test_id_reuse_report_matches_all_pairs(spark, stretch):
     from sluice.operators import reports as R
     from sluice.sources.schemas import LOAD_LEDGER
     # Ledger rows made up for the test: chained, nested, touching, empty and reused ranges.
     ranges = [(1, 1, 100), (2, 50, 60), (3, 100, 100), (4, 101, 200), (5, 150, 149), (6, 1, 300),
               (7, 300, 310), (8, 311, 400), (9, 90, 120), (10, 120, 120)]
+    ranges = [(i, f * stretch, l * stretch) for i, f, l in ranges] + [(11, 0, 2**62), (12, 5, 6)]
     rows = [(i, "b", f, l, l - f + 1, 10, None, None, 1, "failed" if i % 3 == 0 else "committed", "h")
             for i, f, l in ranges]
     got = {(r["load_id_a"], r["load_id_b"]): (r["overlap_first"], r["overlap_last"])
-           for r in R.id_reuse_report(spark.createDataFrame(rows, LOAD_LEDGER), bucket).collect()}
+           for r in R.id_reuse_report(spark.createDataFrame(rows, LOAD_LEDGER)).collect()}
     want = {}
     for i, fa, la in ranges:
         for j, fb, lb in ranges:
