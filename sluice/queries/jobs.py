@@ -165,9 +165,9 @@ def recall_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all windows, then take out the rows of loads that never committed; returns production."""
     wh = new_warehouse(spark, "recall")
     _publish_everything(spark, tables_dir, wh)
-    recalled = lifecycle.recall_failed_loads(wh, tables.load_ledger(spark, tables_dir))
-    total = recalled.agg(F.count("*").alias("batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")).first()
-    log.info("recalled %d rows of %d batches that never committed", total["rows"], total["batches"])
+    report = f"{wh.root}/recalled_batches"
+    lifecycle.recall_failed_loads(wh, tables.load_ledger(spark, tables_dir)).write.parquet(report)
+    log.info("rows recalled from each batch that never committed: %s", report)
     return wh.read("production").select(*STAGED_COLUMNS)
 
 
