@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +43,10 @@ FAILURE_LABELS = (
     "quarantine_write_failed", "stats_write_failed", "unknown",
 )
 STAGES = ("ensure_tables", "read", "validation", "staging_write", "quarantine_write", "stats_write")
-# A run works through its windows in slices of at most a month of windows and so many separate load-time ranges.
+# A run works through its windows in slices of at most a month of windows.
 SLICE_WINDOWS = 4_320
-SLICE_INTERVALS = 256
+# A slice's scan is narrowed to at most so many load-time ranges.
+SCAN_RANGES = 64
 
 
 def range_months(start: dt.datetime, end: dt.datetime) -> list[int]:
@@ -74,17 +77,16 @@ def window_spec(window_start: dt.datetime) -> WindowSpec:
 
 
 def slices(specs: list[WindowSpec]) -> list[list[WindowSpec]]:
-    """``specs`` (in time order) in parts that one scan and one persisted result can hold."""
-    parts: list[list[WindowSpec]] = []
-    intervals = 0
-    for spec in specs:
-        gap = not parts or parts[-1][-1].window_end != spec.window_start
-        if not parts or len(parts[-1]) >= SLICE_WINDOWS or (gap and intervals >= SLICE_INTERVALS):
-            parts.append([])
-            intervals = 0
-        intervals += gap or not parts[-1]
-        parts[-1].append(spec)
-    return parts
+    """``specs`` in parts that one persisted result can hold."""
+    return [specs[i:i + SLICE_WINDOWS] for i in range(0, len(specs), SLICE_WINDOWS)]
+
+
+def scan_ranges(specs: list[WindowSpec]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """At most ``SCAN_RANGES`` load-time ranges that cover ``specs`` (in time order), parted at their widest gaps."""
+    gaps = [(b.window_start - a.window_end, i) for i, (a, b) in enumerate(zip(specs, specs[1:]), 1)
+            if b.window_start > a.window_end]
+    cuts = [0, *sorted(i for _, i in sorted(gaps, reverse=True)[:SCAN_RANGES - 1]), len(specs)]
+    return [(specs[i].window_start, specs[j - 1].window_end) for i, j in zip(cuts, cuts[1:])]
 
 
 def utc_now() -> dt.datetime:
@@ -112,27 +114,24 @@ class StagingJob:
     def _read(self, specs: list[WindowSpec]) -> DataFrame:
         """The envelope rows of ``specs``, tagged with their window.
 
-        Adjacent windows are merged into load-time intervals and the
-        intervals become range predicates that reach the Parquet scan, so a
-        restage of scattered windows reads only their row groups.  A raw table that carries its ``load_month``
-        partition column is also pruned by month.
+        Load-time ranges around the windows become predicates that reach the
+        Parquet scan, so a restage of scattered windows reads only their row
+        groups.  A raw table that carries its ``load_month`` partition column
+        is also pruned by month.  Where the ranges hold windows that were not
+        asked for, a join with the slice's windows drops their rows.
         """
-        intervals: list[list[dt.datetime]] = []
-        for spec in specs:
-            if intervals and intervals[-1][1] == spec.window_start:
-                intervals[-1][1] = spec.window_end
-            else:
-                intervals.append([spec.window_start, spec.window_end])
+        ranges = scan_ranges(specs)
         ts = F.col("loaded_at")
-        cond = None
-        for lo, hi in intervals:
-            part = (ts >= F.lit(lo)) & (ts < F.lit(hi))
-            cond = part if cond is None else cond | part
-        rows = self.raw.where(cond)
+        rows = self.raw.where(reduce(or_, [(ts >= F.lit(lo)) & (ts < F.lit(hi)) for lo, hi in ranges]))
         if "load_month" in self.raw.columns:
-            months = sorted({m for lo, hi in intervals for m in range_months(lo, hi)})
+            months = sorted({m for lo, hi in ranges for m in range_months(lo, hi)})
             rows = rows.where(F.col("load_month").isin(months))
-        return S.with_window(rows.select(*ENVELOPE_COLUMNS))
+        tagged = S.with_window(rows.select(*ENVELOPE_COLUMNS))
+        if sum((hi - lo for lo, hi in ranges), dt.timedelta()) == len(specs) * windows.WINDOW:
+            return tagged
+        # At most SLICE_WINDOWS short rows.
+        wanted = F.broadcast(self._windows_frame(specs).select("window_start"))
+        return tagged.join(wanted, "window_start", "left_semi")
 
     def _window_stats(self, windows_df: DataFrame, per_window: DataFrame) -> DataFrame:
         """One statistics row per requested window; windows without rows get zeros."""

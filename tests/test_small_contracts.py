@@ -46,12 +46,17 @@ def test_error_locations_as_text_or_list(spark):
 
 def test_slices_hold_every_window_once(monkeypatch):
     monkeypatch.setattr(stage, "SLICE_WINDOWS", 5)
-    monkeypatch.setattr(stage, "SLICE_INTERVALS", 2)
+    monkeypatch.setattr(stage, "SCAN_RANGES", 3)
     start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     specs = [stage.window_spec(start + dt.timedelta(minutes=10 * i)) for i in [*range(12), 20, 30, 40, 41, 50]]
     parts = stage.slices(specs)
     assert [s for part in parts for s in part] == specs
-    assert [len(p) for p in parts] == [5, 5, 3, 3, 1]
+    assert [len(p) for p in parts] == [5, 5, 5, 2]
+    for part in [*parts, specs]:
+        ranges = stage.scan_ranges(part)
+        assert len(ranges) <= 3 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+        assert all(any(lo <= s.window_start and s.window_end <= hi for lo, hi in ranges) for s in part)
+    assert stage.scan_ranges(parts[0]) == [(specs[0].window_start, specs[4].window_end)]
 
 
 def test_large_contracts_are_read_whole(spark):

@@ -308,11 +308,13 @@ def test_partition_paths_accept_only_window_run_ids(spark, scratch):
 def test_a_run_in_slices_equals_staging_one_by_one(spark, tmp_path, monkeypatch):
     starts = [W1150 + dt.timedelta(minutes=10 * i) for i in (0, 1, 2, 5, 9, 10)]
     rows = [r for i, s in enumerate(starts) for r in window_rows(i, 6 - i, s)]
+    # Windows between those asked for, whose rows must not be staged.
+    rows += [r for i in (3, 7) for r in window_rows(2, 2, W1150 + dt.timedelta(minutes=10 * i))]
     raw = raw_frame(spark, rows)
     single, sliced = [Warehouse.create(spark, str(tmp_path / name)) for name in ("single", "sliced")]
     want = [stage.StagingJob(spark, raw, single).stage_window(s) for s in starts]
-    monkeypatch.setattr(stage, "SLICE_WINDOWS", 2)
-    monkeypatch.setattr(stage, "SLICE_INTERVALS", 1)
+    monkeypatch.setattr(stage, "SLICE_WINDOWS", 4)
+    monkeypatch.setattr(stage, "SCAN_RANGES", 1)
     got = stage.StagingJob(spark, raw, sliced).run([stage.window_spec(s) for s in starts]).collect()
     assert sorted(map(tuple, got)) == sorted(tuple(r.values()) for r in want)
     assert sliced.read("run_stats").count() == len(starts)
