@@ -1,6 +1,6 @@
-"""Streaming queries over the landing table, run until the available input is done.
+"""Streaming queries over the landed rows and the load ledger, run until the available input is done.
 
-Each function streams ``raw_events`` from the folder of tables (only that
+Each function streams one table from the folder of tables (only that
 table's files), processes everything available, stops, and returns the
 final result read back from the sink.  Checkpoints and sinks live in a new
 folder under the session's checkpoint folder.
@@ -15,11 +15,12 @@ from sluice.queries.jobs import new_warehouse
 from sluice.session import scratch_root, use_utc
 from sluice.sources.tables import table_path
 from sluice.streaming import landing as ST
+from sluice.streaming import overdue
 
 
-def _source(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+def _source(spark: SparkSession, tables_dir: str, table: str = "raw_events") -> tuple[str, str | None]:
     """The folder to stream and, where the table is one file in it, that file's name."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "raw_events"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
     return (path.toString(), None) if status.isDirectory() else (path.getParent().toString(), path.getName())
 
@@ -57,3 +58,11 @@ def stream_stage_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = _source(spark, tables_dir)
     ST.stage_windows(_stream(spark, tables_dir), lambda: ST.envelope_table(spark, *source), wh, f"{wh.root}/_checkpoint").awaitTermination()
     return ST.staged_window_stats(wh).where(F.col("rows_read") > 0)
+
+
+def stream_overdue_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed loads whose host committed nothing within the hour after them, from the ledger as a stream."""
+    use_utc(spark)
+    root = scratch_root(spark, "stream-overdue")
+    overdue.watch_loads(overdue.ledger_stream(spark, *_source(spark, tables_dir, "load_ledger")), root).awaitTermination()
+    return overdue.read_alerts(spark, root)
