@@ -60,11 +60,12 @@ def audit_staged(staged: DataFrame, min_rows: int = 1, min_distinct_id_ratio: fl
     return agg.select("job_run_id", passed.alias("passed"))
 
 
-def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, **audit) -> list[str]:
+def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, release: str | None = None, **audit) -> list[str]:
     """Publish staged windows whose latest run succeeded and whose audit passed.
 
     Copies their staged rows into production (replacing those windows'
-    production partitions), then drops them from staging.  Returns the run
+    production partitions or, as a named ``release``, keeping them for a
+    rollback), then drops them from staging.  Returns the run
     ids promoted.  The list of promoted run ids is control data (one short
     string per window) and comes to the driver to drive the partition drops.
     """
@@ -79,7 +80,10 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, **audit) ->
     wanted = spark.createDataFrame([(j,) for j in promoted], "job_run_id string")
     rows = staged.join(wanted, "job_run_id", "left_semi")
     wh.ensure_tables(("production",))
-    wh.replace_partitions("production", rows, [], sort_by="id")
+    if release:
+        wh.publish_release(release, rows)
+    else:
+        wh.replace_partitions("production", rows, [], sort_by="id")
     wh.drop_partitions("staging", promoted)
     return promoted
 
@@ -201,15 +205,35 @@ def repair_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
                             *outcome_columns(), *values)
 
 
-def roll_out_contract(spark: SparkSession, wh: Warehouse, contract_: V.Contract) -> None:
+def roll_out_contract(spark: SparkSession, wh: Warehouse, contract_: V.Contract, release: str | None = None) -> None:
     """Apply a corrected contract to what is quarantined, and publish the windows that gain rows.
 
     A gaining window is published whole, with the rows it had.  If the gained
     rows repeat too many ids it waits in staging, and production keeps what it
     has.  Whether messages may be null is the contract's matter, not the audit's.
+    Under the name of a ``release`` it can be rolled back.
     """
     redrive(spark, wh, contract_)
-    promote(spark, wh, wh.read("run_stats"), max_message_null_ratio=1.0)
+    promote(spark, wh, wh.read("run_stats"), release, max_message_null_ratio=1.0)
+
+
+def roll_back(spark: SparkSession, wh: Warehouse, raw: DataFrame, release: str, since: dt.datetime,
+              contract_: V.Contract = V.EVENTS_V1) -> None:
+    """Show production's windows from ``since`` on as they were before ``release``.
+
+    The windows are staged again from ``raw`` under the contract from before, which
+    puts the rows that leave production back into quarantine.  Those that have an
+    earlier version to show are not left in staging; the others wait there
+    again.  Readers see the change last and at once, so a rollback that stopped
+    can be repeated, and repeating a whole one changes nothing.
+    """
+    first = windows.derive_run_id(since)
+    released = {w: earlier for w, earlier in wh.released_windows(release).items() if w >= first}
+    if released:
+        starts = window_starts_of(spark.createDataFrame([(w,) for w in released], "job_run_id string"))
+        stage.StagingJob(spark, raw, wh, contract_).run(stage.specs_from_frame(starts))
+        wh.drop_partitions("staging", [w for w, earlier in released.items() if earlier])
+        wh.withdraw_release(release, list(released))
 
 
 def publish_outbox(spark: SparkSession, wh: Warehouse, outbox: DataFrame) -> DataFrame:

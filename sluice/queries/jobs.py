@@ -27,6 +27,7 @@ from sluice.sources.schemas import RUN_RESULT_COLUMNS, STAGED_COLUMNS
 from sluice.sources.warehouse import MONTH_OF, SQL_NAMES, Warehouse
 
 log = logging.getLogger(__name__)
+ROLLBACK_SINCE = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -161,6 +162,17 @@ def roll_out_contract(spark: SparkSession, tables_dir: str, contract_id: str = "
     return wh.read("production").select(*STAGED_COLUMNS)
 
 
+def rollback_publication(spark: SparkSession, tables_dir: str, since: dt.datetime = ROLLBACK_SINCE,
+                         contract_id: str = "events_v2") -> DataFrame:
+    """Publish all windows, roll out a corrected contract and take it back from ``since`` on; returns production."""
+    wh = new_warehouse(spark, "rollback")
+    _publish_everything(spark, tables_dir, wh)
+    contract = lifecycle.contract(tables.event_contracts(spark, tables_dir), contract_id)
+    lifecycle.roll_out_contract(spark, wh, contract, release=contract_id)
+    lifecycle.roll_back(spark, wh, tables.spread(tables.raw_events(spark, tables_dir)), contract_id, since)
+    return wh.read("production").select(*STAGED_COLUMNS)
+
+
 def recall_failed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish all windows, then take out the rows of loads that never committed; returns production."""
     wh = new_warehouse(spark, "recall")

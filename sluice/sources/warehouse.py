@@ -11,6 +11,7 @@ raw_events         ``load_month=<yyyyMM>/<load>/``             append
 staging            ``job_run_id=<J>/``                         replace window
 quarantine         ``job_run_id=<J>/``                         replace window
 production         ``job_run_id=<J>/``                         replace window
+releases           ``version=<V>/job_run_id=<J>/``             new version
 summaries          ``job_run_id=<J>/``                         replace window
 run_stats          ``window_month=<yyyyMM>/<attempt>/``        append
 load_ledger        ``loaded_month=<yyyyMM>/<entry>/``          append, latest
@@ -32,6 +33,12 @@ the latest note, so they see either the old files or the new ones, and appends
 that the note doesn't name are read beside them.  The merged appends stay where
 they are, for readers that had already begun; SQL names, which stand for the
 plain folders, read the same rows from them.
+
+Windows of production can also be published as a named release.  Its rows are
+written beside what readers see, and one note then shows all its windows at
+once.  The versions below stay, so `Warehouse.withdraw_release` can show them
+again.  Replacing or dropping a window in production itself ends its releases.
+SQL names don't show releases.
 """
 
 from __future__ import annotations
@@ -54,6 +61,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "staging": STAGING_TABLE,
     "quarantine": QUARANTINE_TABLE,
     "production": STAGING_TABLE,
+    "releases": STAGING_TABLE,
     "summaries": WINDOW_SUMMARIES,
     "run_stats": RUN_STATS,
     "load_ledger": LOAD_LEDGER,
@@ -64,6 +72,7 @@ PARTITIONS: dict[str, list[tuple[str, T.DataType]]] = {
     "staging": [("job_run_id", T.StringType())],
     "quarantine": [("job_run_id", T.StringType())],
     "production": [("job_run_id", T.StringType())],
+    "releases": [("version", T.StringType()), ("job_run_id", T.StringType())],
     "summaries": [("job_run_id", T.StringType())],
     "run_stats": [("window_month", T.IntegerType())],
     "load_ledger": [("loaded_month", T.IntegerType())],
@@ -172,7 +181,8 @@ class Warehouse:
         cols = schema.fieldNames() if keep_partition_columns else TABLE_SCHEMAS[table].fieldNames()
         if not self.exists(self.path(table)):
             return self.spark.createDataFrame([], schema).select(*cols)
-        return self._stored(table).select(*cols)
+        rows = self._stored(table).select(*cols)
+        return self._with_releases(rows) if table == "production" else rows
 
     def _stored(self, table: str) -> DataFrame:
         """The files that readers of an existing table see."""
@@ -223,6 +233,7 @@ class Warehouse:
         cols = [c for c in TABLE_SCHEMAS[table].fieldNames() if c != "job_run_id"]
         (rows.select(*cols).sortWithinPartitions(sort_by)
          .write.mode("overwrite").parquet(self.partition_path(table, job_run_id)))
+        self._end_releases(table, [job_run_id])
         self._written(table)
 
     def replace_partitions(self, table: str, rows: DataFrame, empty_run_ids: list[str], sort_by: str) -> None:
@@ -234,11 +245,14 @@ class Warehouse:
         partitions present in the data.
         """
         cols = TABLE_SCHEMAS[table].fieldNames()
+        released = table == "production" and self._merges("releases")
+        replaced = [r["job_run_id"] for r in rows.select("job_run_id").distinct().collect()] if released else []
         # REBALANCE lets adaptive execution split a hot window over several
         # tasks and files instead of sending it to one task.
         (rows.select(*cols).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", sort_by)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("job_run_id").parquet(self.path(table)))
+        self._end_releases(table, replaced)
         self.drop_partitions(table, empty_run_ids)
 
     def drop_partitions(self, table: str, run_ids: list[str]) -> list[str]:
@@ -254,6 +268,7 @@ class Warehouse:
         dropped = [r for r in run_ids if r in present]
         for run_id in dropped:
             self._delete_dir(self.partition_path(table, run_id))
+        self._end_releases(table, run_ids)
         self._written(table)
         return dropped
 
@@ -261,6 +276,48 @@ class Warehouse:
         """Delete one window partition; an absent partition is not an error."""
         return bool(self.drop_partitions(table, [job_run_id]))
 
+    # ------------------------------------------------------------ releases
+    def publish_release(self, release: str, rows: DataFrame) -> None:
+        """Show ``rows`` as the new version of their windows in production, all at once, and keep the versions before."""
+        self.ensure_tables(("production",))
+        version = uuid.uuid4().hex
+        (rows.select(*STAGING_TABLE.fieldNames()).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", "id")
+         .write.partitionBy("job_run_id").parquet(f"{self.path('releases')}/version={version}"))
+        windows = [n.removeprefix("job_run_id=") for n in self._children(f"{self.path('releases')}/version={version}")]
+        versions = self._merges("releases")
+        self._note_merges("releases", versions | {w: [*versions.get(w, []), [release, version]] for w in windows})
+
+    def released_windows(self, release: str) -> dict[str, bool]:
+        """The windows that have a version of ``release``, and whether production has another version of each."""
+        plain = set(self.window_partitions("production"))
+        return {w: w in plain or any(name != release for name, _ in versions)
+                for w, versions in self._merges("releases").items() if any(name == release for name, _ in versions)}
+
+    def withdraw_release(self, release: str, run_ids: list[str]) -> None:
+        """Show the versions that these windows had without ``release``, all at once; a window without one disappears."""
+        versions = self._merges("releases")
+        left = {w: [v for v in versions[w] if v[0] != release] for w in run_ids if w in versions}
+        if left:
+            self._note_merges("releases", {w: v for w, v in (versions | left).items() if v})
+
+    def _end_releases(self, table: str, run_ids: list[str]) -> None:
+        """Let readers see these windows' own partitions in production again."""
+        versions = self._merges("releases") if table == "production" and run_ids else {}
+        if versions.keys() & set(run_ids):
+            self._note_merges("releases", {w: v for w, v in versions.items() if w not in run_ids})
+
+    def _with_releases(self, rows: DataFrame) -> DataFrame:
+        """Rows of production, with the latest released version of each window in place of its own partition."""
+        latest = [(w, v[-1][1]) for w, v in self._merges("releases").items()]
+        if not latest:
+            return rows
+        # One short row for each window: some 50,000 a year.
+        shown = F.broadcast(self.spark.createDataFrame(latest, "job_run_id string, version string"))
+        released = self.spark.read.schema(self.schema("releases")).parquet(self.path("releases"))
+        return rows.join(shown, "job_run_id", "left_anti").select(*rows.columns).unionByName(
+            released.join(shown, ["job_run_id", "version"], "left_semi").select(*rows.columns))
+
+    # ------------------------------------------------------------ appends
     def _append(self, table: str, rows: DataFrame, key: str, file_rows: int = 0) -> None:
         """Append rows as folder ``key`` under their months; each month's rows appear at once, when all are written."""
         self.require_root()
@@ -315,8 +372,13 @@ class Warehouse:
         self._append("load_ledger", rows, uuid.uuid4().hex)
 
     # ------------------------------------------------------------ merged appends
-    def _merges(self, table: str) -> dict[str, dict]:
-        """For each merged month folder: the hidden folder that holds its merged rows, and the appends it stands for."""
+    def _merges(self, table: str) -> dict:
+        """The latest note of a table.
+
+        For an appended table: for each merged month folder, the hidden folder that
+        holds its merged rows, and the appends it stands for.  For releases: for
+        each window, the name and version of its releases, the latest last.
+        """
         notes = f"{self.path(table)}/_merges"
         fs, p = self._fs_path(notes)
         versions = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import dataclasses
 import datetime as dt
 import json
 
@@ -10,10 +11,12 @@ import pytest
 
 from sluice.operators import reports as R
 from sluice.operators import staging as S
-from sluice.plans import stage
+from sluice.operators import validation as V
+from sluice.plans import lifecycle, stage
 from sluice.queries import jobs, reports
 from sluice.sources import tables
 from sluice.sources.schemas import ENVELOPE, LOAD_LEDGER, STAGED_COLUMNS
+from sluice.sources.warehouse import Warehouse
 
 import python_oracle as ref
 
@@ -126,22 +129,61 @@ def test_recall_failed_loads(spark, odd):
     assert bag(jobs.recall_failed_loads(spark, odd).collect()) == bag(want)
 
 
-def test_roll_out_contract(spark, odd):
-    rows, passed = published_at_first(spark, odd)
+def rolled_out(spark, path):
+    """Published rows by window before a roll-out of the second contract, and after it."""
+    rows, passed = published_at_first(spark, path)
     gained = collections.defaultdict(list)
-    for r in reports.quarantine_dedup(spark, odd).collect():
+    for r in reports.quarantine_dedup(spark, path).collect():
         if ref.validate(r["data"], ref.EVENTS_V2)[0]:
             v = json.loads(r["data"])
             gained[r["job_run_id"]].append((v["id"], v["event_type"], v["event_ts"], v["message"], r["hashed_json"],
                                             r["batch_id"], r["loaded_at"], r["job_run_id"]))
-    want = []
+    assert gained
+    after = {}
     for window in rows.keys() | gained.keys():
         both = rows[window] + gained[window]
         if len({r[0] for r in both}) >= 0.9 * len(both):
-            want += both
+            after[window] = both
         elif window in passed:
-            want += rows[window]
-    assert gained and bag(jobs.roll_out_contract(spark, odd).collect()) == bag(want)
+            after[window] = rows[window]
+    return {w: rows[w] for w in passed}, after
+
+
+def test_roll_out_contract(spark, odd):
+    _, after = rolled_out(spark, odd)
+    assert bag(jobs.roll_out_contract(spark, odd).collect()) == bag(sum(after.values(), []))
+
+
+def test_rollback_publication(spark, odd):
+    before, after = rolled_out(spark, odd)
+    first = stage.window_spec(jobs.ROLLBACK_SINCE).job_run_id
+    assert any(w >= first and w not in before for w in after) and any(w < first and before.get(w) != after[w] for w in after)
+    want = [r for w in before.keys() | after.keys() for r in (before if w >= first else after).get(w, [])]
+    assert bag(jobs.rollback_publication(spark, odd).collect()) == bag(want)
+
+
+def test_rollbacks_can_be_repeated_and_rolled_out_again(spark, tmp_path):
+    # Made-up windows: one gains a row, one has only rows that the first contract rejects, one is older than the rollback.
+    starts = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)]
+    event = lambda i, message: json.dumps({"id": i, "event_type": "a", "event_ts": "t", "message": message})
+    payloads = [(event(1, "m"), starts[0]), (event(2, None), starts[0]), (event(3, "m"), starts[1]), (event(4, None), starts[1]),
+                (event(5, None), starts[2])]
+    raw = spark.createDataFrame([("b", d, f"h{i}", t) for i, (d, t) in enumerate(payloads)], ENVELOPE)
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    stage.StagingJob(spark, raw, wh).run([stage.window_spec(t) for t in starts])
+    lifecycle.promote(spark, wh, wh.read("run_stats"))
+    ids = lambda table, column="hashed_json": sorted(r[column] for r in wh.read(table).collect())
+    contract = V.Contract("second", tuple(dataclasses.replace(f, nullable=f.name == "message") for f in V.EVENTS_V1.fields))
+    assert ids("production", "id") == [1, 3]
+    for _ in range(2):
+        lifecycle.roll_out_contract(spark, wh, contract, release="second")
+        assert ids("production", "id") == [1, 2, 3, 4, 5] and ids("quarantine") == []
+        for _ in range(2):
+            lifecycle.roll_back(spark, wh, raw, "second", starts[1])
+            assert ids("production", "id") == [1, 2, 3] and ids("quarantine") == ["h3", "h4"] and ids("staging") == []
+    # A window that is published anew shows its new rows, not a release.
+    wh.replace_partitions("production", wh.read("production").where("id = 1").checkpoint(), [], "id")
+    assert ids("production", "id") == [1, 3]
 
 
 def test_registered_tables_show_what_the_jobs_left(spark, odd):
