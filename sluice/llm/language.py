@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 #: Characters whose n-grams are looked up at once.
 CHUNK_CHARS = 1 << 16
-#: Different texts that are learned from, shared among the languages; how many of each language are drawn
-#: even if that makes more in all; and characters of each text.
+#: Different texts that are learned from, shared among the languages; and how many of each language are drawn
+#: even if that makes more in all.
 TRAINING_DOCS = 8_000
 LEAST_DOCS = 200
-TRAINING_CHARS = 2_000
 #: Step size, its smoothing, and the two elastic-net penalties.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.02, 0.01
 EPOCHS = 2
@@ -79,6 +78,18 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.n
     return int(found[-1]), found[:-1]
 
 
+def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From lot, lang and text: lot, lang, and how often the whole text has each of its buckets; none without letters."""
+    for batch in batches:
+        for lot, lang, text in zip(*batch.columns):
+            if has_letter(str(text)):
+                found = sum(np.bincount(buckets, minlength=BUCKETS) for buckets in gram_buckets(str(text)))
+                used = np.flatnonzero(found)
+                yield pa.RecordBatch.from_pydict({
+                    "lot": pa.array([lot.as_py()], pa.int64()), "lang": pa.array([lang.as_py()], pa.string()),
+                    "buckets": pa.array([used], pa.list_(pa.int32())), "counts": pa.array([found[used]], pa.list_(pa.int32()))})
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return powers / powers.sum(axis=-1, keepdims=True)
@@ -99,7 +110,7 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     """Fit a model to the rows that have a language and a text with letters.
 
     Frequencies cover all rows with a text; weights are fitted on the driver to
-    a passage of up to ``TRAINING_CHARS`` characters of each text in a sample.
+    the n-gram counts of whole texts in a sample.
     The sample has all different texts of a language or, of larger ones, about
     `docs_per_language`, drawn by the hash of the text.  Without such rows the
     model knows no language and leaves every text undetermined.
@@ -114,13 +125,11 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     last = docs.sparkSession.createDataFrame(
         [(language, 2**64 * min(most, n) // n - 2**63 - 1) for language, n in texts.items()], "lang string, last long")
     lot = F.xxhash64("draw")
-    at = F.pmod(lot, F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1) + 1
-    drawn = (rows.join(F.broadcast(last), "lang").where("draw <= last")
-             .select(lot.alias("lot"), "lang", F.substring("text", at.cast("int"), F.lit(TRAINING_CHARS)).alias("text"))
-             .dropDuplicates(["lot", "lang"]).collect())
-    drawn.sort(key=lambda r: (r["lot"], r["lang"]))  # languages mixed, and the same order in every run
-    sample = [(r["lang"], np.unique(np.concatenate([*gram_buckets(r["text"])]), return_counts=True))
-              for r in drawn if has_letter(r["text"])]
+    drawn = (rows.join(F.broadcast(last), "lang").where("draw <= last").select(lot.alias("lot"), "lang", "text")
+             .dropDuplicates(["lot", "lang"]).mapInArrow(gram_counts, "lot long, lang string, buckets array<int>, counts array<int>")
+             .toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")]))  # languages mixed, and the same order in every run
+    sample = [(language.as_py(), (buckets.values.to_numpy(), counts.values.to_numpy()))
+              for language, buckets, counts in zip(*map(drawn.column, ("lang", "buckets", "counts")))]
     if not sample:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted({language for language, _ in sample})

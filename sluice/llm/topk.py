@@ -11,7 +11,8 @@ worked out.  The k-th best score
 of earlier blocks counts for the next ones too.
 
 Queries are taken in slices of bounded size, each sent to all tasks, and every
-task returns its k best for each query.
+task returns its k best for each query.  Where there are several slices, the
+results of one are written before the next is sent.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice.session import checkpoint_dir
+
 #: Queries compared with all vectors in one pass; a slice is sent to every executor.
 QUERIES_AT_ONCE = 20_000
 #: Vectors whose lists are sorted and read together.
@@ -98,14 +102,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     best = None
     for i in range(slices):
         asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(slices)) == i).toArrow()
-        found = _nearest(spark, asked, vectors, k)
+        found, sent = _nearest(spark, asked, vectors, k)
+        if slices > 1:
+            checkpoint_dir(spark)
+            found = found.checkpoint()
+            sent.destroy()
         best = found if best is None else best.union(found)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
-def _nearest(spark, asked: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+def _nearest(spark: SparkSession, asked: pa.Table, vectors: DataFrame, k: int) -> tuple[DataFrame, Broadcast]:
+    """Each task's k best vectors for each query, and the queries as sent to the tasks."""
     ids = asked.column("vec_id").to_numpy()
     column = asked.column("v").combine_chunks()
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -137,4 +146,4 @@ def _nearest(spark, asked: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
     # Longer vectors than every query's only add zeros.
     cut = vectors.select("vec_id", F.slice("v", 1, max(width, 1)).alias("v")) if width else vectors.select(
         "vec_id", F.array().cast("array<long>").alias("v"))
-    return cut.mapInArrow(search, "query_id long, vec_id long, score long")
+    return cut.mapInArrow(search, "query_id long, vec_id long, score long"), sent

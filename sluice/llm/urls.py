@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_WORD = 20
+#: A host label has at most 63 characters, so no word in one is longer.
+LONGEST_WORD = 63
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
