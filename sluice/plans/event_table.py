@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.reports import dedup_downstream
+from sluice.sources.folders import Folders
 from sluice.sources.schemas import STAGED_COLUMNS, STAGING_TABLE
 
 #: Ids in a range: 2 to the power of this.
@@ -24,21 +25,17 @@ RANGE_BITS = 16
 CHANGES = "id long, change string"
 
 
-class EventTable:
+class EventTable(Folders):
     """The table under ``root``, an existing folder of its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.rows, self.change_lists = f"{root}/rows", f"{root}/changes"
-
-    def _exists(self, path: str) -> bool:
-        p = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p))
+        super().__init__(spark, root)
+        self.rows, self.change_lists = f"{self.root}/rows", f"{self.root}/changes"
 
     def _stored(self) -> DataFrame:
         fields = ", ".join(f"{c} {STAGING_TABLE[c].dataType.simpleString()}" for c in STAGED_COLUMNS)
         schema = f"{fields}, id_range long"
-        return self.spark.read.schema(schema).parquet(self.rows) if self._exists(self.rows) else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.rows) if self.exists(self.rows) else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
         """One row for each event id."""
@@ -58,12 +55,11 @@ class EventTable:
         before = stored.join(touched, "id_range", "left_semi").where("id is not null")
         after = before.join(windows, "job_run_id", "left_anti").unionByName(new).checkpoint()
         done = f"{self.change_lists}/{name}/_SUCCESS"
-        if not self._exists(done):
-            self._changed_ids(before, after).write.mode("overwrite").parquet(f"{self.change_lists}/{name}")
+        if not self.exists(done):
+            self.replace_folder(self.change_lists, name, self._changed_ids(before, after).write)
         # A row without an id stands in every range, so that a range left empty is replaced like the others.
         marks = touched.select(*[F.lit(None).cast(STAGING_TABLE[c].dataType).alias(c) for c in STAGED_COLUMNS], "id_range")
-        (after.unionByName(marks).hint("rebalance", "id_range").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(self.rows))
+        self.replace_partitions_of(self.rows, "id_range", after.unionByName(marks).hint("rebalance", "id_range").write)
 
     @staticmethod
     def _changed_ids(before: DataFrame, after: DataFrame) -> DataFrame:

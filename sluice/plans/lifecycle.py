@@ -1,8 +1,7 @@
 """After staging: promotion, dropping staged windows, swaps, expiry and redrive.
 
-Promotion copies a window's staged rows into production (never moving
-staging's files, since dropping a staged window deletes its files) and then
-drops the window from staging.  A window that is no longer staged is
+Promotion copies a window's staged rows into production and then drops the
+window from staging.  A window that is no longer staged is
 skipped, so promoting twice changes nothing and never clears production.
 """
 
@@ -129,10 +128,10 @@ def swap_partition(wh: Warehouse, table: str, run_id: str, rows: DataFrame, sort
 
 def expire_quarantine(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
                       retention_days: int = RL.QUARANTINE_RETENTION_DAYS) -> DataFrame:
-    """Delete quarantine partitions whose last write is ``retention_days`` old at ``as_of``.
+    """Drop quarantine partitions whose last write is ``retention_days`` old at ``as_of``.
 
     The per-partition result is checkpointed before any partition is
-    deleted, so it reports the state the decision was made on.
+    dropped, so it reports the state the decision was made on.
     """
     expiry = RL.quarantine_expiry(wh.read("quarantine"), windows.utc_instant(as_of), retention_days).checkpoint()
     expired = [r["job_run_id"] for r in expiry.where(F.col("expired")).select("job_run_id").collect()]

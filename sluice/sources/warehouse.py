@@ -21,9 +21,8 @@ load_ledger        ``loaded_month=<yyyyMM>/<entry>/``          append, latest
 Every write goes to a folder of its own (a window's partition, a load's
 batch, an attempt), so writers running side by side never share Spark's
 temporary output folder and lose nothing.  A window's partition is replaced
-by overwriting its own folder, which also clears it when the run has no
-rows; a partition-wide dynamic overwrite would leave such a window's old
-rows in place.
+as a whole, also by a run that has no rows for it.  Files that are replaced or
+dropped leave their table and are kept under ``_replaced`` (see `Folders`).
 
 Appends are written to a hidden folder first and moved under their months when
 complete.  `Warehouse.compact` merges a month's appends into few files: it
@@ -51,6 +50,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.sources.folders import Folders
 from sluice.sources.schemas import (
     ENVELOPE, LOAD_LEDGER, QUARANTINE_TABLE, RUN_STATS, STAGING_TABLE, WINDOW_SUMMARIES,
 )
@@ -107,12 +107,11 @@ class StorageRootMissing(FileNotFoundError):
     """The warehouse root does not exist; it is never created implicitly."""
 
 
-class Warehouse:
+class Warehouse(Folders):
     """Tables of one write-audit-publish deployment under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self._sql_names: dict[str, str] = {}
 
     @classmethod
@@ -122,35 +121,6 @@ class Warehouse:
         wh._mkdirs(wh.root)
         return wh
 
-    # ------------------------------------------------------------ file system
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def _mkdirs(self, path: str) -> None:
-        fs, p = self._fs_path(path)
-        fs.mkdirs(p)
-
-    def _delete_dir(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p) and fs.delete(p, True))
-
-    def _move(self, source: str, target: str) -> None:
-        fs, p = self._fs_path(source)
-        if self.exists(target) or not fs.rename(p, self._fs_path(target)[1]):
-            raise FileExistsError(f"cannot move {source} to {target}")
-
-    def _children(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
     # ------------------------------------------------------------ tables
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -227,53 +197,42 @@ class Warehouse:
     def replace_partition(self, table: str, job_run_id: str, rows: DataFrame, sort_by: str) -> None:
         """Make partition ``job_run_id`` of ``table`` hold exactly ``rows``.
 
-        The partition folder is overwritten as a whole, so it ends empty when
-        ``rows`` is empty.  Other partitions are not touched.
+        The partition ends empty when ``rows`` is empty.  Other partitions are not touched.
         """
         cols = [c for c in TABLE_SCHEMAS[table].fieldNames() if c != "job_run_id"]
-        (rows.select(*cols).sortWithinPartitions(sort_by)
-         .write.mode("overwrite").parquet(self.partition_path(table, job_run_id)))
+        self.replace_folder(self.path(table), f"job_run_id={checked_run_id(job_run_id)}",
+                            rows.select(*cols).sortWithinPartitions(sort_by).write)
         self._end_releases(table, [job_run_id])
         self._written(table)
 
     def replace_partitions(self, table: str, rows: DataFrame, empty_run_ids: list[str], sort_by: str) -> None:
         """Replace many window partitions in one job.
 
-        Windows with rows are replaced by a dynamic partition overwrite;
-        ``empty_run_ids`` (windows of this run without rows for ``table``) are
-        cleared separately, because a dynamic overwrite only touches
-        partitions present in the data.
+        ``empty_run_ids`` are windows of this run without rows for ``table``;
+        they are dropped.
         """
         cols = TABLE_SCHEMAS[table].fieldNames()
-        released = table == "production" and self._merges("releases")
-        replaced = [r["job_run_id"] for r in rows.select("job_run_id").distinct().collect()] if released else []
         # REBALANCE lets adaptive execution split a hot window over several
         # tasks and files instead of sending it to one task.
-        (rows.select(*cols).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", sort_by)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("job_run_id").parquet(self.path(table)))
-        self._end_releases(table, replaced)
+        replaced = self.replace_partitions_of(self.path(table), "job_run_id", (
+            rows.select(*cols).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", sort_by).write))
+        self._end_releases(table, [name.removeprefix("job_run_id=") for name in replaced])
         self.drop_partitions(table, empty_run_ids)
 
     def drop_partitions(self, table: str, run_ids: list[str]) -> list[str]:
-        """Delete the listed window partitions that exist (one listing, then one delete each).
-
-        Only ``job_run_id=<run id>`` folders of this warehouse's window tables
-        are ever deleted; run ids are checked before any path is built.
-        """
+        """Take the listed window partitions that exist out of their table; returns their run ids."""
         if table not in WINDOW_TABLES:
             raise ValueError(f"{table} is not a window-partitioned table")
         run_ids = [checked_run_id(r) for r in run_ids]
         present = set(self.window_partitions(table))
         dropped = [r for r in run_ids if r in present]
-        for run_id in dropped:
-            self._delete_dir(self.partition_path(table, run_id))
+        self.put_aside(self.path(table), [f"job_run_id={r}" for r in dropped])
         self._end_releases(table, run_ids)
         self._written(table)
         return dropped
 
     def drop_partition(self, table: str, job_run_id: str) -> bool:
-        """Delete one window partition; an absent partition is not an error."""
+        """Drop one window partition; an absent partition is not an error."""
         return bool(self.drop_partitions(table, [job_run_id]))
 
     # ------------------------------------------------------------ releases
@@ -321,7 +280,7 @@ class Warehouse:
     def _append(self, table: str, rows: DataFrame, key: str, file_rows: int = 0) -> None:
         """Append rows as folder ``key`` under their months; each month's rows appear at once, when all are written."""
         self.require_root()
-        month, incoming = PARTITIONS[table][0][0], f"{self.path(table)}/_incoming/{uuid.uuid4().hex}"
+        month, incoming = PARTITIONS[table][0][0], self.new_incoming(self.path(table))
         (rows.select(*TABLE_SCHEMAS[table].fieldNames(), F.date_format(MONTH_OF[table], "yyyyMM").cast("int").alias(month))
          .write.option("maxRecordsPerFile", file_rows).partitionBy(month).parquet(incoming))
         for name in self._children(incoming):
@@ -330,7 +289,7 @@ class Warehouse:
                 target = f"{self.path(table)}/{name}/{key}-{uuid.uuid4().hex}"
             self._mkdirs(f"{self.path(table)}/{name}")
             self._move(f"{incoming}/{name}", target)
-        self._delete_dir(incoming)
+        self._remove_incoming(incoming)
         self._written(table)
 
     def append_stats(self, rows: DataFrame) -> str:

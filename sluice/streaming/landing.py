@@ -35,6 +35,7 @@ from sluice.operators import runlog as RL
 from sluice.operators import staging as S
 from sluice.operators import validation as V
 from sluice.plans import stage
+from sluice.sources.folders import Folders
 from sluice.sources.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from sluice.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ def _counts(stream: DataFrame, contract: V.Contract) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    Folders(df.sparkSession, folder).replace_folder(folder, f"batch={batch_id}", df.write)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
