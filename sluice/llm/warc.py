@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -42,8 +43,8 @@ INDEX = "page_id long, bundle string, frame int, start long, length long"
 
 
 def filesystem(path: str) -> tuple[pa.fs.FileSystem, str]:
-    """The store of a path or URI such as file:, hdfs: or s3:."""
-    return pa.fs.FileSystem.from_uri(path)
+    """The store of a path or URI such as file:, hdfs: or s3a:."""
+    return pa.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))  # Spark's names for the same store
 
 
 def record(page_id: int, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -91,6 +92,22 @@ def test_language(spark, documents):
     assert odd == {(1, "und", True), (2, "und", True), (3, "und", True), (None, "x", False)}
 
 
+def test_language_score_follows_from_the_weights_of_all_grams(spark, documents):
+    model = language.train_language(documents)
+    rows = language.identify_languages(documents.where("doc_id < 40 and lang is not null"), model).collect()
+    for r in rows:
+        text, grams = r["text"].lower(), []
+        for size in (1, 2, 3):
+            for at in range(len(text) - size + 1):
+                code = 0
+                for c, factor in zip(text[at:at + size], (2654435761, 2246822519, 3266489917)):
+                    code = (code ^ ord(c)) * factor % 2**32
+                grams.append(code >> 17)
+        odds = [sum(float(model.weights[g, i]) for g in grams) / len(grams) + model.bias[i] for i in range(2)]
+        chance = 1 / (1 + math.exp(min(odds) - max(odds)))
+        assert (r["lang_pred"], r["score"]) == (model.languages[odds.index(max(odds))], pytest.approx(chance, abs=1e-6))
+
+
 def test_language_rare_among_many_and_among_copies(spark, monkeypatch):
     # Made-up texts: two common languages, one with few texts, and one text copied over and over.
     monkeypatch.setattr(language, "TRAINING_DOCS", 200)
