@@ -19,13 +19,20 @@ LEAST_CERTAINTY = 0.5
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are probably good text, judged by the labelled ones among them."""
+    """Documents that are probably good text, judged by the labelled ones among them.
+
+    Equal texts have equal scores, so copies stay or go together; null and
+    empty texts are scored like very short ones.
+    """
     model = queries.quality_model(docs, queries.table(spark, tables_dir, "labels"))
     return docs.where(quality.good_probability(F.col("text"), model) >= queries.LEAST_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in one of the corpus's languages; all, if no document names its language."""
+    """Documents in one of the corpus's languages; all, if no document names its language.
+
+    Texts that are null, empty or without a letter have no language and go.
+    """
     model = queries.language_model(docs)
     if not model.languages:
         return docs
@@ -33,17 +40,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words are duplicates of each other.
+    """
     return simhash.keep_first_of_each(docs, words=3, distance=3)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without ten words in a row of a benchmark item."""
+    """Documents without ten words in a row of a benchmark item; null and empty texts have none."""
     return decontaminate.remove_documents(docs, queries.table(spark, tables_dir, "benchmark"), length=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences."""
+    """The documents' tokens in training sequences; a null or empty text is its end mark alone."""
     return packing.pack_documents(docs, queries.vocabulary("byte_bpe_50k.json"), queries.SEQUENCE_TOKENS, end_id=1)
 
 
