@@ -20,6 +20,7 @@ from sluice.operators import reports as R
 from sluice.operators import runlog as RL
 from sluice.plans import land, lifecycle, stage
 from sluice.plans.event_table import EventTable
+from sluice.plans.purge import purge_warehouse
 from sluice.queries.reports import DEFAULT_AS_OF, DEFAULT_WINDOW_START, staged_rows
 from sluice.session import scratch_root, use_utc
 from sluice.sources import tables
@@ -242,6 +243,14 @@ def compact_storage(spark: SparkSession, tables_dir: str, writers: int = 16) ->
         wh.stored_files(t).withColumn("table_name", F.lit(named.get(t, t))) for t in MONTH_OF])
 
 
+def purge_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, stage and publish all windows, then take user ids out of every table; returns the landed rows."""
+    wh = new_warehouse(spark, "purge")
+    wh.append_raw(tables.raw_events(spark, tables_dir), land.DEFAULT_CHUNK_ROWS)
+    _publish_everything(spark, tables_dir, wh)
+    return purge_warehouse(wh, scratch_root(spark, "purged"), "user_id").read("raw_events")
+
+
 def register_tables(spark: SparkSession, tables_dir: str, window_start: dt.datetime = DEFAULT_WINDOW_START) -> DataFrame:
     """Land, stage and publish all windows, stage one again, and count what SQL users see by table and window."""
     wh = new_warehouse(spark, "sql")
