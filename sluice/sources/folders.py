@@ -10,9 +10,13 @@ that they replace.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+#: Folders that move side by side; a table can have tens of thousands.
+MOVES_AT_ONCE = 16
+
 
 class Folders:
     """Folders below ``root``."""
@@ -40,6 +44,18 @@ class Folders:
         if fs.exists(to) or not fs.rename(p, to):
             raise FileExistsError(f"cannot move {source} to {target}")
 
+    def _move_all(self, source: str, target: str, names: list[str]) -> None:
+        """Move folders from ``source`` to ``target``, where none of these names may exist."""
+        fs, p = self._fs_path(source)
+        there, to = set(self._children(target)), self._path_class(target)
+
+        def move(name: str) -> None:
+            if name in there or not fs.rename(self._path_class(p, name), self._path_class(to, name)):
+                raise FileExistsError(f"cannot move {source}/{name} to {target}/{name}")
+
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(move, names))
+
     def _children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
@@ -60,8 +76,7 @@ class Folders:
         if names:
             aside = f"{self.root}/_replaced/{uuid.uuid4().hex}{parent.removeprefix(self.root)}"
             self._mkdirs(aside)
-            for name in names:
-                self._move(f"{parent}/{name}", f"{aside}/{name}")
+            self._move_all(parent, aside, names)
 
     def replace_folder(self, parent: str, name: str, rows: DataFrameWriter) -> None:
         """Make ``rows`` the content of one folder."""
@@ -78,7 +93,6 @@ class Folders:
         self._mkdirs(parent)
         names, present = self._children(incoming), set(self._children(parent))
         self.put_aside(parent, [n for n in names if n in present])
-        for name in names:
-            self._move(f"{incoming}/{name}", f"{parent}/{name}")
+        self._move_all(incoming, parent, names)
         self._remove_incoming(incoming)
         return names

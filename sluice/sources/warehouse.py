@@ -50,6 +50,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.session import list_folders_in_few_tasks
 from sluice.sources.folders import Folders
 from sluice.sources.schemas import (
     ENVELOPE, LOAD_LEDGER, QUARANTINE_TABLE, RUN_STATS, STAGING_TABLE, WINDOW_SUMMARIES,
@@ -103,6 +104,15 @@ def checked_run_id(job_run_id: str) -> str:
     return job_run_id
 
 
+def by_window(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of a window brought together.
+
+    REBALANCE lets adaptive execution split a hot window over several tasks and
+    files instead of sending it to one task.
+    """
+    return rows.hint("rebalance", "job_run_id")
+
+
 class StorageRootMissing(FileNotFoundError):
     """The warehouse root does not exist; it is never created implicitly."""
 
@@ -112,6 +122,7 @@ class Warehouse(Folders):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
+        list_folders_in_few_tasks(spark)
         self._sql_names: dict[str, str] = {}
 
     @classmethod
@@ -189,9 +200,14 @@ class Warehouse(Folders):
         self._sql_names = dict(names)
 
     def _written(self, table: str) -> None:
-        """Show a write to SQL readers of this session."""
+        """Show a write to SQL readers of this session.
+
+        The session only forgets the table's files here and lists them when it is read:
+        with thousands of windows, a list after each write takes longer than the write.
+        """
         if table in self._sql_names:
-            self.spark.catalog.refreshTable(self._sql_names[table])
+            self.spark.sql(f"ALTER TABLE {self._sql_names[table]} SET LOCATION '{self.path(table)}'")
+            self.spark.catalog.refreshByPath(self.path(table))  # tables that were cached
 
     # ------------------------------------------------------------ writes
     def replace_partition(self, table: str, job_run_id: str, rows: DataFrame, sort_by: str) -> None:
@@ -205,17 +221,17 @@ class Warehouse(Folders):
         self._end_releases(table, [job_run_id])
         self._written(table)
 
-    def replace_partitions(self, table: str, rows: DataFrame, empty_run_ids: list[str], sort_by: str) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, empty_run_ids: list[str], sort_by: str,
+                           gathered: bool = False) -> None:
         """Replace many window partitions in one job.
 
         ``empty_run_ids`` are windows of this run without rows for ``table``;
-        they are dropped.
+        they are dropped.  ``gathered`` rows come window by window from another
+        table's partitions, so they are written by the tasks that read them.
         """
-        cols = TABLE_SCHEMAS[table].fieldNames()
-        # REBALANCE lets adaptive execution split a hot window over several
-        # tasks and files instead of sending it to one task.
+        rows = rows.select(*TABLE_SCHEMAS[table].fieldNames())
         replaced = self.replace_partitions_of(self.path(table), "job_run_id", (
-            rows.select(*cols).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", sort_by).write))
+            (rows if gathered else by_window(rows)).sortWithinPartitions("job_run_id", sort_by).write))
         self._end_releases(table, [name.removeprefix("job_run_id=") for name in replaced])
         self.drop_partitions(table, empty_run_ids)
 
@@ -237,10 +253,13 @@ class Warehouse(Folders):
 
     # ------------------------------------------------------------ releases
     def publish_release(self, release: str, rows: DataFrame) -> None:
-        """Show ``rows`` as the new version of their windows in production, all at once, and keep the versions before."""
+        """Show ``rows`` as the new version of their windows in production, all at once, and keep the versions before.
+
+        The rows come window by window from another table's partitions.
+        """
         self.ensure_tables(("production",))
         version = uuid.uuid4().hex
-        (rows.select(*STAGING_TABLE.fieldNames()).hint("rebalance", "job_run_id").sortWithinPartitions("job_run_id", "id")
+        (rows.select(*STAGING_TABLE.fieldNames()).sortWithinPartitions("job_run_id", "id")
          .write.partitionBy("job_run_id").parquet(f"{self.path('releases')}/version={version}"))
         windows = [n.removeprefix("job_run_id=") for n in self._children(f"{self.path('releases')}/version={version}")]
         versions = self._merges("releases")
