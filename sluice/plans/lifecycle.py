@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from sluice.operators import validation as V
 from sluice.operators.repairs import undo_defects
 from sluice.plans import land, stage
 from sluice.sources.schemas import STAGED_COLUMNS, STAGING_TABLE
-from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse, checked_run_id
+from sluice.sources.warehouse import TABLE_SCHEMAS, Warehouse, by_window, checked_run_id
 
 AUDIT_DEFAULTS = {"min_rows": 1, "min_distinct_id_ratio": 0.9, "max_message_null_ratio": 0.0}
 
@@ -77,12 +76,13 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, release: str
     if not promoted:
         return []
     wanted = spark.createDataFrame([(j,) for j in promoted], "job_run_id string")
-    rows = staged.join(wanted, "job_run_id", "left_semi")
+    # One short row for each window, so no staged row moves to be copied.
+    rows = staged.join(F.broadcast(wanted), "job_run_id", "left_semi")
     wh.ensure_tables(("production",))
     if release:
         wh.publish_release(release, rows)
     else:
-        wh.replace_partitions("production", rows, [], sort_by="id")
+        wh.replace_partitions("production", rows, [], sort_by="id", gathered=True)
     wh.drop_partitions("staging", promoted)
     return promoted
 
@@ -139,6 +139,12 @@ def expire_quarantine(spark: SparkSession, wh: Warehouse, as_of: dt.datetime,
     return expiry
 
 
+def row_digest() -> Column:
+    """What tells a staged row from all others, in 32 bytes."""
+    values = [F.unix_micros(c).alias(c) if c == "source_loaded_at" else F.col(c) for c in STAGED_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))  # null members are left out
+
+
 def settle_quarantine(spark: SparkSession, wh: Warehouse, validated: DataFrame, contract_: V.Contract) -> None:
     """Move quarantined envelopes that now pass to staging and keep the others with their new errors.
 
@@ -152,16 +158,15 @@ def settle_quarantine(spark: SparkSession, wh: Warehouse, validated: DataFrame,
     now = F.current_timestamp()
     passed = S.flatten_staging(validated, contract_).withColumn("processed_at", now).select(*STAGING_TABLE.fieldNames())
     wh.ensure_tables(("staging", "production"))
-    gaining = passed.select("job_run_id").distinct()
-    live = spark.createDataFrame([(r,) for r in wh.window_partitions("staging")], "job_run_id string")
+    # Both have one short row for each window.
+    gaining = F.broadcast(passed.select("job_run_id").distinct())
+    live = F.broadcast(spark.createDataFrame([(r,) for r in wh.window_partitions("staging")], "job_run_id string"))
     before = wh.read("staging").select(*passed.columns).unionByName(
         wh.read("production").select(*passed.columns).join(live, "job_run_id", "left_anti")).join(
         gaining, "job_run_id", "left_semi")
-    there = before.select(*[F.col(c).alias(f"_{c}") for c in STAGED_COLUMNS])
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STAGED_COLUMNS])
-    added = passed.join(there, same, "left_anti")
-    # Complete before any partition that it was read from is replaced.
-    wh.replace_partitions("staging", before.unionByName(added).checkpoint(), [], "id")
+    added = passed.withColumn("_row", row_digest()).join(before.select(row_digest().alias("_row")), "_row", "left_anti")
+    # Rows that a window had are written by the tasks that read them; only the added ones move.
+    wh.replace_partitions("staging", before.unionByName(by_window(added.drop("_row"))), [], "id", gathered=True)
     still_bad = S.quarantine_rows(validated).withColumn("quarantined_at", now)
     windows_all = {r["job_run_id"] for r in validated.select("job_run_id").distinct().collect()}
     windows_bad = {r["job_run_id"] for r in still_bad.select("job_run_id").distinct().collect()}
