@@ -192,7 +192,7 @@ class StagingJob:
             stats = self._materialize(self._window_stats(windows_df, self._counts_only(read, "rows_read")))
 
             stage = "validation"
-            validated = V.validate(rows, self.contract).persist(StorageLevel.MEMORY_AND_DISK)
+            validated = S.kept_payloads(V.validate(rows, self.contract)).persist(StorageLevel.MEMORY_AND_DISK)
             stats = self._materialize(self._window_stats(windows_df, S.run_stats(validated)))
 
             processed_at = self.clock()

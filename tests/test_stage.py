@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import runlog as RL
+from sluice.operators import staging as S
 from sluice.plans import lifecycle, stage
 from sluice.sources.schemas import ENVELOPE, RUN_STATS
 from sluice.sources.warehouse import StorageRootMissing, Warehouse
@@ -229,6 +230,26 @@ def test_promotion_respects_latest_status_and_is_repeatable(spark, scratch):
     assert sorted(tuple(r) for r in wh.read("production").drop("processed_at").collect()) == prod
 
 
+def test_promotion_copies_each_window_where_it_is_read(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    stage.StagingJob(spark, raw_frame(spark, window_rows(5, 0, W1150) + window_rows(4, 0, W1220)), wh).run(
+        [stage.window_spec(W1150), stage.window_spec(W1220)])
+    t = dt.datetime(2026, 6, 5, 13, tzinfo=UTC)
+    log = spark.createDataFrame([_run_log_row("w202606051150", W1150, "success", t), _run_log_row("w202606051220", W1220, "success", t)], RUN_STATS)
+    monkeypatch.setattr("sluice.sources.warehouse.by_window", lambda rows: pytest.fail("rows that lie by window are moved"))
+    assert lifecycle.promote(spark, wh, log) == ["w202606051150", "w202606051220"]
+    assert wh.read("production").count() == 9
+
+
+def test_each_payload_is_kept_in_one_form(spark):
+    validated = S.validated_envelopes(raw_frame(spark, window_rows(3, 2, W1150)))
+    kept = S.kept_payloads(validated)
+    assert kept.where("ok").count() == 3 and kept.where("not ok").count() == 2
+    assert kept.where("(data is null) = (payload is null) or ok = (payload is null)").count() == 0
+    for rows in (S.flatten_staging, S.quarantine_rows):
+        assert sorted(map(str, rows(kept).collect())) == sorted(map(str, rows(validated).collect()))
+
+
 def test_swap_partition_replaces_rows_through_the_catalog(spark, scratch):
     wh = Warehouse(spark, scratch)
     stage.StagingJob(spark, raw_frame(spark, window_rows(5, 0, W1150)), wh).stage_window(W1150)
