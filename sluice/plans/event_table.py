@@ -48,12 +48,14 @@ class EventTable(Folders):
     def update(self, name: str, windows: DataFrame, published: DataFrame) -> None:
         """Make ``published`` the rows of ``windows`` (column job_run_id), which may have none left."""
         stored = self._stored()
-        new = published.select(*STAGED_COLUMNS).join(windows.distinct(), "job_run_id", "left_semi").withColumn(
+        windows = F.broadcast(windows.distinct())  # one short row for each
+        new = published.select(*STAGED_COLUMNS).join(windows, "job_run_id", "left_semi").withColumn(
             "id_range", F.shiftright("id", RANGE_BITS))
         touched = (stored.join(windows, "job_run_id", "left_semi").select("id_range")
                    .union(new.select("id_range")).distinct().checkpoint())
-        before = stored.join(touched, "id_range", "left_semi").where("id is not null")
-        after = before.join(windows, "job_run_id", "left_anti").unionByName(new).checkpoint()
+        # A range stands for many thousand rows, so the stored rows stay where they are for this, too.
+        before = stored.join(F.broadcast(touched), "id_range", "left_semi").where("id is not null")
+        after = before.join(windows, "job_run_id", "left_anti").unionByName(new)
         done = f"{self.change_lists}/{name}/_SUCCESS"
         if not self.exists(done):
             self.replace_folder(self.change_lists, name, self._changed_ids(before, after).write)

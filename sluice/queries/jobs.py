@@ -197,15 +197,16 @@ def maintain_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     First all windows are published without their late batches, then those
     windows again with them, then all windows that hold recalled rows.
     """
-    folder = scratch_root(spark, "event-table")
-    staged_rows(spark, tables_dir).write.parquet(f"{folder}/staged")
-    staged, ledger = spark.read.parquet(f"{folder}/staged"), tables.load_ledger(spark, tables_dir)
+    folder, ledger = scratch_root(spark, "event-table"), tables.load_ledger(spark, tables_dir)
     late, recalled = R.late_loads(ledger).select("batch_id").distinct(), lifecycle.uncommitted_batches(ledger)
+    # Rows meet the ledger once and keep what it says of their batch.
+    marks = late.withColumn("late", F.lit(True)).join(recalled.withColumn("recalled", F.lit(True)), "batch_id", "full")
+    staged_rows(spark, tables_dir).join(marks, "batch_id", "left").fillna(False, ["late", "recalled"]).write.parquet(f"{folder}/staged")
+    staged = spark.read.parquet(f"{folder}/staged")
     table = EventTable(spark, folder)
-    windows = staged.select("job_run_id").distinct()
-    table.update("published", windows, staged.join(late, "batch_id", "left_anti"))
-    for name, batches, rows in (("late", late, staged), ("recalled", recalled, staged.join(recalled, "batch_id", "left_anti"))):
-        table.update(name, staged.join(batches, "batch_id", "left_semi").select("job_run_id").distinct(), rows)
+    table.update("published", staged.select("job_run_id"), staged.where("not late"))
+    for name, rows in (("late", staged), ("recalled", staged.where("not recalled"))):
+        table.update(name, staged.where(name).select("job_run_id"), rows)
     return table.read()
 
 
