@@ -326,8 +326,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, text: str =
     scored = spark.read.schema(", ".join(f"{w} long" for w in WORDS) + ", a long, l long, r long, score long").parquet(f"{folder}/scored")
 
     wanted = scored.select(F.explode(F.array(*WORDS)).alias("word")).where("word != 0").distinct()
-    names = blocks.select("part", F.explode("words").alias("text")).withColumn("word", word_number(F.col("part"), F.col("text")))
-    names.join(wanted, "word", "left_semi").distinct().select("word", "part", "text").write.parquet(f"{folder}/names")
+    # Blocks share most of their words: each is looked up once.
+    names = blocks.select("part", F.explode("words").alias("text")).distinct().withColumn("word", word_number(F.col("part"), F.col("text")))
+    names.join(wanted, "word", "left_semi").select("word", "part", "text").write.parquet(f"{folder}/names")
     names = spark.read.schema("word long, part string, text string").parquet(f"{folder}/names")
     phrases = scored
     for i, w in enumerate(WORDS):

@@ -58,3 +58,18 @@ def test_equals_counting_everything(spark, monkeypatch, shards, block, slots):
 def test_without_words(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
     assert phrases.collocations(spark.createDataFrame([(1, None, None, "", "")], DOCS)).count() == 0
+
+
+def test_looks_each_word_up_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 20)
+    docs = spark.createDataFrame([(i, "one two three", "en", "", "") for i in range(40)], DOCS)
+    join, looked_up = type(docs).join, []
+
+    def counted(self, other, on=None, how=None):
+        if (on, how) == ("word", "left_semi"):
+            looked_up.append(self.count())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    assert phrases.collocations(docs, least=5, top=10).count() == 1
+    assert looked_up == [3]
