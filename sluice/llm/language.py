@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,21 +128,26 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
     lot = F.xxhash64("draw")
     drawn = (rows.join(F.broadcast(last), "lang").where("draw <= last").select(lot.alias("lot"), "lang", "text")
              .dropDuplicates(["lot", "lang"]).mapInArrow(gram_counts, "lot long, lang string, buckets array<int>, counts array<int>")
-             .toArrow().sort_by([("lot", "ascending"), ("lang", "ascending")]))  # languages mixed, and the same order in every run
-    sample = [(language.as_py(), (buckets.values.to_numpy(), counts.values.to_numpy()))
-              for language, buckets, counts in zip(*map(drawn.column, ("lang", "buckets", "counts")))]
-    if not sample:
+             .toArrow())
+    # Languages mixed, and the same order in every run.
+    order = pc.sort_indices(drawn, [("lot", "ascending"), ("lang", "ascending")]).to_pylist()
+    language_of = drawn["lang"].to_pylist()
+    if not order:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    languages = sorted({language for language, _ in sample})
+    languages = sorted(set(language_of))
     index = {language: i for i, language in enumerate(languages)}
     learned, held_back, seen = [], [], Counter()
-    for language, (buckets, counts) in sample:
-        seen[language] += 1  # every fifth of each language is held back, so none is left out of learning
-        (learned if seen[language] % 5 else held_back).append(
-            (index[language], np.r_[buckets, BUCKETS], np.r_[counts / counts.sum() * rarity[buckets], 1.0]))
+    for row in order:
+        seen[language_of[row]] += 1  # every fifth of each language is held back, so none is left out of learning
+        (learned if seen[language_of[row]] % 5 else held_back).append(row)
     if len(held_back) < 10:
         learned = held_back = learned + held_back
 
+    def vector(row: int) -> tuple[int, np.ndarray, np.ndarray]:
+        """Language, buckets and values of a text; made when needed, since all at once take several times the counts' memory."""
+        buckets, counts = (drawn[name][row].values.to_numpy() for name in ("buckets", "counts"))
+        return index[language_of[row]], np.r_[buckets, BUCKETS], np.r_[counts / counts.sum() * rarity[buckets], 1.0]
+
     # Per weight: the leader's sum of adjusted gradients and the sum of their squares.
     z, squares = np.zeros((2, BUCKETS + 1, len(languages)))
 
@@ -150,7 +156,7 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
         return -shrunk / ((BETA + np.sqrt(squares[at])) / ALPHA + L2)
 
     for _ in range(EPOCHS):
-        for truth, at, x in learned:
+        for truth, at, x in map(vector, learned):
             weights = leader(at)
             error = softmax(np.einsum("i,ij->j", x, weights))  # in this thread: threaded products can block beside the JVM
             error[truth] -= 1
@@ -159,8 +165,8 @@ def train_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> L
             z[at] += gradient - (np.sqrt(after) - np.sqrt(squares[at])) / ALPHA * weights
             squares[at] = after
     weights = leader(np.arange(BUCKETS + 1))
-    scores = np.stack([np.einsum("i,ij->j", x, weights[at]) for _, at, x in held_back])
-    truths = np.array([truth for truth, _, _ in held_back])
+    scores = np.stack([np.einsum("i,ij->j", x, weights[at]) for _, at, x in map(vector, held_back)])
+    truths = np.array([index[language_of[row]] for row in held_back])
     shares = np.array([texts[language] for language in languages])[truths] / np.bincount(truths)[truths]
     sharpness = np.geomspace(0.1, 30, 200)  # one over the temperature
     losses = [-np.average(np.log(softmax(scores * s)[np.arange(len(truths)), truths] + 1e-12), weights=shares)

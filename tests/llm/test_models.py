@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,22 @@ def test_language_rare_among_many_and_among_copies(spark, monkeypatch):
     assert found.where("lang != lang_pred").count() == 0
 
 
+def test_language_learns_without_all_vectors_at_once(spark):
+    # Made-up texts of random characters: some 2.4 million n-grams to learn from, 8 bytes each as counts and 16 as vectors.
+    pick = random.Random(5)
+    rows = [("".join(chr(pick.randrange(0x4E00, 0x9FFF)) for _ in range(6000)), "xy"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string").cache()
+    docs.count()
+    tracemalloc.start()
+    try:
+        model = language.train_language(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.languages == ["x", "y"]
+    assert most < 33e6
+
+
 def test_texts_per_language():
     assert language.docs_per_language([10**6] * 4) == language.TRAINING_DOCS // 4
     assert language.docs_per_language([10**6, 2_000, 10**6]) == (language.TRAINING_DOCS - 2_000) // 2
