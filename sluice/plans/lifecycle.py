@@ -1,8 +1,8 @@
 """After staging: promotion, dropping staged windows, swaps, expiry and redrive.
 
-Promotion copies a window's staged rows into production and then drops the
-window from staging.  A window that is no longer staged is
-skipped, so promoting twice changes nothing and never clears production.
+Promotion takes a window's staged rows out of staging and into production.  A
+window that is no longer staged is skipped, so promoting twice changes nothing
+and never clears production.
 """
 
 from __future__ import annotations
@@ -61,10 +61,10 @@ def audit_staged(staged: DataFrame, min_rows: int = 1, min_distinct_id_ratio: fl
 def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, release: str | None = None, **audit) -> list[str]:
     """Publish staged windows whose latest run succeeded and whose audit passed.
 
-    Copies their staged rows into production (replacing those windows'
-    production partitions or, as a named ``release``, keeping them for a
-    rollback), then drops them from staging.  Returns the run
-    ids promoted.  The list of promoted run ids is control data (one short
+    Their staged partitions move into production and replace those windows'
+    partitions there.  As a named ``release`` their rows are copied instead, the
+    versions before stay for a rollback, and then the windows are dropped from
+    staging.  Returns the run ids promoted.  The list of promoted run ids is control data (one short
     string per window) and comes to the driver to drive the partition drops.
     """
     thresholds = {**AUDIT_DEFAULTS, **audit}
@@ -75,15 +75,14 @@ def promote(spark: SparkSession, wh: Warehouse, run_log: DataFrame, release: str
     promoted = sorted(r["job_run_id"] for r in published.collect() if r["job_run_id"] in staged_ids)
     if not promoted:
         return []
-    wanted = spark.createDataFrame([(j,) for j in promoted], "job_run_id string")
-    # One short row for each window, so no staged row moves to be copied.
-    rows = staged.join(F.broadcast(wanted), "job_run_id", "left_semi")
     wh.ensure_tables(("production",))
     if release:
-        wh.publish_release(release, rows)
+        wanted = spark.createDataFrame([(j,) for j in promoted], "job_run_id string")
+        # One short row for each window, so no staged row moves to be copied.
+        wh.publish_release(release, staged.join(F.broadcast(wanted), "job_run_id", "left_semi"))
+        wh.drop_partitions("staging", promoted)
     else:
-        wh.replace_partitions("production", rows, [], sort_by="id", gathered=True)
-    wh.drop_partitions("staging", promoted)
+        wh.move_partitions("staging", "production", promoted)
     return promoted
 
 

@@ -235,6 +235,19 @@ class Warehouse(Folders):
         self._end_releases(table, [name.removeprefix("job_run_id=") for name in replaced])
         self.drop_partitions(table, empty_run_ids)
 
+    def move_partitions(self, source: str, target: str, run_ids: list[str]) -> None:
+        """Take these windows' partitions out of ``source`` and make them those of ``target``, which has the same columns.
+
+        Only folders move, however many rows they hold.  A move that stopped can be
+        repeated for the windows that ``source`` still has.
+        """
+        names, present = [f"job_run_id={checked_run_id(r)}" for r in run_ids], set(self._children(self.path(target)))
+        self.put_aside(self.path(target), [n for n in names if n in present])
+        self._move_all(self.path(source), self.path(target), names)
+        self._end_releases(target, run_ids)
+        self._written(source)
+        self._written(target)
+
     def drop_partitions(self, table: str, run_ids: list[str]) -> list[str]:
         """Take the listed window partitions that exist out of their table; returns their run ids."""
         if table not in WINDOW_TABLES:

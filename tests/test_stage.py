@@ -241,6 +241,22 @@ def test_promotion_copies_each_window_where_it_is_read(spark, scratch, monkeypat
     assert wh.read("production").count() == 9
 
 
+def test_promotion_moves_files_instead_of_writing_them_again(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    log = spark.createDataFrame([_run_log_row("w202606051150", W1150, "success", dt.datetime(2026, 6, 5, 13, tzinfo=UTC))], RUN_STATS)
+
+    def files(table):
+        return {r["name"] for r in wh._stored(table).select("_metadata.file_name").toDF("name").collect()}
+
+    for rows in (5, 3):  # the second time, production has the window already
+        stage.StagingJob(spark, raw_frame(spark, window_rows(rows, 0, W1150)), wh).run([stage.window_spec(W1150)])
+        staged = files("staging")
+        assert lifecycle.promote(spark, wh, log) == ["w202606051150"]
+        assert files("production") == staged
+        assert wh.read("production").count() == rows
+        assert wh.window_partitions("staging") == []
+
+
 def test_each_payload_is_kept_in_one_form(spark):
     validated = S.validated_envelopes(raw_frame(spark, window_rows(3, 2, W1150)))
     kept = S.kept_payloads(validated)
