@@ -47,7 +47,7 @@ def purge_warehouse(wh: Warehouse, new_root: str, name: str) -> Warehouse:
     new.ensure_tables(("raw_events", "staging", "quarantine", "production", "summaries", "run_stats", "load_ledger"))
     purged = purge_member(wh.read("raw_events"), name)
     new.append_raw(purged, land.DEFAULT_CHUNK_ROWS)
-    hashes = renewed_hashes(purged)
+    hashes = renewed_hashes(purged).checkpoint()  # of changed payloads only; both tables need them
     for table in ("staging", "production"):
         rows = wh.read(table)
         same = [rows[c].eqNullSafe(hashes[f"_{c}"]) for c in ("hashed_json", "batch_id", "source_loaded_at", *PAYLOAD)]

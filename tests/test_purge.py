@@ -76,3 +76,18 @@ def test_all_tables(spark, data_root, folder, tmp_path):
         payloads = [r["data"] for r in new.read(table).collect()]
         assert payloads and not any('"user_id"' in p for p in payloads)
     assert new.read("run_stats").count() == old.read("run_stats").count()
+
+
+def test_new_hashes_are_made_once_for_all_tables(spark, tmp_path, monkeypatch):
+    old, plans = Warehouse.create(spark, str(tmp_path / "old")), {}
+    old.append_raw(spark.createDataFrame([("b", '{"id": 1, "user_id": 5}', "h", dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc))], ENVELOPE), 10)
+    write = Warehouse.import_table
+
+    def noted(wh, table, rows):
+        plans[table] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(wh, table, rows)
+
+    monkeypatch.setattr(Warehouse, "import_table", noted)
+    purge_warehouse(old, str(tmp_path / "new"), "user_id")
+    assert "cut(" in plans["quarantine"]
+    assert not any("cut(" in plans[table] for table in ("staging", "production"))
